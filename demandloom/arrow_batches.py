@@ -1,12 +1,12 @@
 """Running numpy over Arrow batches, for the few steps that SQL cannot express."""
 
 import sys
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 # Task code travels with the job, so executors don't need this package installed.
@@ -32,14 +32,44 @@ def map_batches(
     names = schema.names
 
     def process(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, batch_rows):
-                part = batch.slice(start, batch_rows)
-                yield pa.record_batch([*part.select(keep).columns, *compute(part)], names=names)
+        for batch in _at_most(batch_rows, batches):
+            yield pa.record_batch([*batch.select(keep).columns, *compute(batch)], names=names)
 
     return rows.select(*dict.fromkeys([*keep, *inputs])).mapInArrow(process, schema)
 
 
+def sum_batches(
+    rows: DataFrame,
+    compute: Callable[[pa.RecordBatch], np.ndarray],
+    shape: tuple[int, ...],
+    batch_rows: int = 2_000,
+) -> np.ndarray:
+    """The sum over all batches of the small array that `compute` reduces each of them to."""
+
+    def process(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        subtotal = sum(map(compute, _at_most(batch_rows, batches)), np.zeros(shape)).ravel()
+        yield pa.record_batch({"cell": np.arange(subtotal.size), "value": subtotal})
+
+    cells = rows.mapInArrow(process, "cell bigint, value double").groupBy("cell").sum("value")
+    total = np.zeros(shape)
+    for cell, value in cells.collect():
+        total.flat[cell] = value
+    return total
+
+
+def _at_most(n_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, n_rows):
+            yield batch.slice(start, n_rows)
+
+
+def small_table(spark: SparkSession, rows: Iterable[tuple], ddl: str) -> DataFrame:
+    """A few rows as a DataFrame. Passed as Arrow, they need no Python worker to be read."""
+    schema = StructType.fromDDL(ddl)
+    columns = [pa.array(column) for column in zip(*rows)]
+    return spark.createDataFrame(pa.table(columns, names=schema.names), schema)
+
+
 def list_rows(column: pa.Array) -> list[np.ndarray]:
     """The lists of a column as numpy arrays, with 0 for a null number."""
     values = column.flatten()

@@ -9,9 +9,11 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+from numpy.polynomial.legendre import leggauss
 
 # Up to this many features on a path, contributions are tabulated for every way a row can meet it.
 _MAX_TABULATED_FEATURES = 8
+_SHORT_PATH_RULE = leggauss(_MAX_TABULATED_FEATURES // 2)
 
 
 @dataclass(eq=False)
@@ -63,7 +65,8 @@ def shapley_shares(follows: np.ndarray, cover_shares: np.ndarray) -> np.ndarray:
     (Owen, "Multilinear extensions of games", 1972). The integrand is a polynomial, so Gaussian
     quadrature is exact.
     """
-    nodes, weights = np.polynomial.legendre.leggauss((len(cover_shares) + 1) // 2)
+    is_short = len(cover_shares) <= _MAX_TABULATED_FEATURES
+    nodes, weights = _SHORT_PATH_RULE if is_short else leggauss((len(cover_shares) + 1) // 2)
     gain = follows - cover_shares[:, None]
     integral = np.zeros_like(gain)
     for known, weight in zip((nodes + 1) / 2, weights / 2):

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 32 * 1024 * 1024
@@ -10,12 +10,6 @@ _ROW_OVERHEAD_BYTES = 32
 _LANE = "_lane"
 
 
-def parallelism(spark: SparkSession) -> int:
-    """How many tasks to spread work over when its cost doesn't show in its size."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
-
-
 def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Measure a join side, and mark it for broadcast only if it is small.
 
@@ -50,7 +44,7 @@ def salted_join(many: DataFrame, one: DataFrame, key: list[str], salt: str) -> D
     The column `salt` deals the light rows into lanes. A heavy row is copied only to the lanes
     that its key occupies, so ordinary keys pay nothing for the hot one.
     """
-    lanes = parallelism(many.sparkSession)
+    lanes = int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = many.withColumn(_LANE, F.pmod(F.xxhash64(salt), F.lit(lanes)))
     occupied = dealt.groupBy(key).agg(F.collect_set(_LANE).alias(_LANE))
     copies = one.join(occupied, key).withColumn(_LANE, F.explode(_LANE))

@@ -5,6 +5,7 @@ rows each time. Only the 7-row frame is evaluated here. The three weeks before i
 result, and the longer statistics are combined from those weekly summaries.
 """
 
+from collections.abc import Iterable
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -37,6 +38,15 @@ HISTORY_FEATURES = [
 
 _WEEKS_BACK = range(WARM_UP_ROWS // WEEK)
 
+# New columns by name. A layer can read the columns of the layers before it.
+Layer = dict[str, Column]
+
+
+def with_layers(rows: DataFrame, layers: Iterable[Layer]) -> DataFrame:
+    for layer in layers:
+        rows = rows.withColumns(layer)
+    return rows
+
 
 def with_history_features(days: DataFrame) -> DataFrame:
     """Add the history features to each row. Offsets count rows, and exclude the row itself.
@@ -67,31 +77,27 @@ def with_history_features(days: DataFrame) -> DataFrame:
             for name in summary
         },
     }
-    weeks = days.withColumns(from_rows).withColumns(whole_weeks_back)
     is_warm = add_up(_weeks("known")).eqNullSafe(WARM_UP_ROWS)
-    features = with_stock_ratios(_with_rolling_features(weeks), add_up(_weeks("stockouts")))
+    ratios = stock_ratios(add_up(_weeks("stockouts")))
+    features = with_layers(days, [from_rows, whole_weeks_back, *_rolling_layers(), ratios])
     return features.select(*days.columns, *HISTORY_FEATURES, is_warm.alias("is_warm"))
 
 
-def with_next_row_features(rows: DataFrame, recent_demand: str) -> DataFrame:
-    """Add the demand features of the row that would follow an array of 28 demands, newest first."""
-    recent = F.col(recent_demand)
+def next_row_layers(recent: Column) -> list[Layer]:
+    """The demand features of the row that would follow an array of 28 demands, newest first."""
     columns = {f"demand_lag_{lag}d": F.get(recent, lag - 1) for lag in LAGS}
     for back in _WEEKS_BACK:
         summary = _array_summary(F.slice(recent, WEEK * back + 1, WEEK))
         columns |= {_weekly(name, back): value for name, value in summary.items()}
-    features = _with_rolling_features(rows.withColumns(columns))
-    return features.select(*rows.columns, *LAG_FEATURES, *ROLLING_FEATURES, "demand_momentum")
+    return [columns, *_rolling_layers()]
 
 
-def with_stock_ratios(rows: DataFrame, recent_stockout_days: Column) -> DataFrame:
-    """Add the share of the previous 28 rows with a stockout, and the days that stock covers."""
-    return rows.withColumns(
-        {
-            "stockout_rate_28d": rounded_ratio(recent_stockout_days, F.lit(WARM_UP_ROWS), 3),
-            "stock_cover_7d": stock_cover(F.col("inventory_level"), F.col("demand_roll_mean_7d")),
-        }
-    )
+def stock_ratios(recent_stockout_days: Column) -> Layer:
+    """The share of the previous 28 rows with a stockout, and the days that stock covers."""
+    return {
+        "stockout_rate_28d": rounded_ratio(recent_stockout_days, F.lit(WARM_UP_ROWS), 3),
+        "stock_cover_7d": stock_cover(F.col("inventory_level"), F.col("demand_roll_mean_7d")),
+    }
 
 
 def _weekly(statistic: str, weeks_back: int) -> str:
@@ -114,7 +120,7 @@ def _array_summary(week: Column) -> dict[str, Column]:
     }
 
 
-def _with_rolling_features(weeks: DataFrame) -> DataFrame:
+def _rolling_layers() -> list[Layer]:
     columns = {}
     for span in SPANS:
         sums, lows, highs = _weeks("sum", span), _weeks("min", span), _weeks("max", span)
@@ -128,7 +134,7 @@ def _with_rolling_features(weeks: DataFrame) -> DataFrame:
     momentum = rounded_ratio(
         hundredths(F.col("demand_roll_mean_7d")), hundredths(F.col("demand_roll_mean_28d")), 3
     )
-    return weeks.withColumns(columns).withColumn("demand_momentum", momentum)
+    return [columns, {"demand_momentum": momentum}]
 
 
 def _sample_deviation(span: int) -> Column:

@@ -80,6 +80,24 @@ def densify(
     )
 
 
+def first_rows(days: DataFrame, count: int) -> DataFrame:
+    """The first rows by series and date. Finding their products first spares a wide full scan."""
+    last_product = days.select("sku_id").orderBy("sku_id").limit(count).agg(F.max("sku_id"))
+    leading = days.where(F.col("sku_id") <= last_product.scalar())
+    return leading.orderBy(*SERIES, DATE).limit(count)
+
+
+def calendar_coverage(panel: DataFrame) -> DataFrame:
+    """Per series, its first and last date, and the days between that it has and lacks."""
+    n_days = F.size(F.collect_set(DATE))
+    return panel.groupBy(SERIES).agg(
+        F.min(DATE).alias("first_date"),
+        F.max(DATE).alias("last_date"),
+        n_days.alias("n_days"),
+        (F.datediff(F.max(DATE), F.min(DATE)) + 1 - n_days).alias("missing_days"),
+    )
+
+
 def missing_day_runs(days: DataFrame) -> DataFrame:
     """Every run of absent days between two rows of a series."""
     return (

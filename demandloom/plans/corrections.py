@@ -6,25 +6,32 @@ Given the same `out_dir` again, they carry on from what is stored there.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandloom.columns import READINGS, SERIES_DAY
+from demandloom.columns import READINGS, SERIES, SERIES_DAY
 from demandloom.operators import corrections
-from demandloom.operators.features import build_features
+from demandloom.operators.joins import broadcast_if_small
+from demandloom.operators.rolling import with_history_features
+from demandloom.scratch import checkpointed
 from demandloom.sources.keyed_table import KeyedTable
 from demandloom.sources.outputs import OutputFolder, job_folder
 from demandloom.sources.tables import read_panel, read_table
 
 
-def merge_reports(panel: DataFrame, reports: DataFrame, folder: OutputFolder) -> KeyedTable:
-    """Store the panel unless it is stored already, and upsert the reports that are news to it."""
+def stored_panel(panel: DataFrame, folder: OutputFolder) -> KeyedTable:
+    """The table that takes the reports. On first use it is filled from `panel`."""
     initial = corrections.unreported_panel(panel)
     stored = KeyedTable(folder.subfolder("panel"), initial.schema, SERIES_DAY)
     if stored.version() is None:
         stored.create(initial)
+    return stored
+
+
+def merge_reports(stored: KeyedTable, reports: DataFrame, folder: OutputFolder) -> None:
+    """Upsert the reports that are news to the stored panel, and quarantine the unusable ones."""
     version = stored.version() + 1
     folder.write(f"quarantine/merge={version}", corrections.unusable_reports(reports))
-    winners = corrections.winning_reports(reports)
-    stored.upsert(version, corrections.panel_changes(winners, stored.read()))
-    return stored
+    winners = checkpointed(corrections.winning_reports(reports))
+    known = stored.read(matching=broadcast_if_small(winners.select(SERIES_DAY)))
+    stored.upsert(version, corrections.panel_changes(winners, known))
 
 
 def upsert_stock_reports(
@@ -32,8 +39,8 @@ def upsert_stock_reports(
 ) -> DataFrame:
     """Merge new, late and corrected reports into the stored panel, and say what each changed."""
     folder = job_folder(spark, "upsert_stock_reports", out_dir)
-    reports = read_table(spark, data_dir, "stock_reports")
-    stored = merge_reports(read_panel(spark, data_dir), reports, folder)
+    stored = stored_panel(read_panel(spark, data_dir), folder)
+    merge_reports(stored, read_table(spark, data_dir, "stock_reports"), folder)
     return stored.read().select(*SERIES_DAY, *READINGS, "report_id", "outcome")
 
 
@@ -46,14 +53,16 @@ def refresh_changed_features(
     stopped between the two tables catches up on the next run.
     """
     folder = job_folder(spark, "refresh_changed_features", out_dir)
-    panel = read_panel(spark, data_dir)
-    initial = build_features(panel, needed=[]).select(corrections.READING_FEATURE_COLUMNS)
+    stored = stored_panel(read_panel(spark, data_dir), folder)
+    unmerged = with_history_features(stored.read(before=1)).where("is_warm")
+    initial = unmerged.select(corrections.READING_FEATURE_COLUMNS)
     features = KeyedTable(folder.subfolder("features"), initial.schema, SERIES_DAY)
     if features.version() is None:
         features.create(initial)
 
-    stored = merge_reports(panel, read_table(spark, data_dir, "stock_reports"), folder)
+    merge_reports(stored, read_table(spark, data_dir, "stock_reports"), folder)
     changed_days = stored.changes_after(features.version()).where(F.col("outcome") != "unchanged")
-    changes = corrections.feature_changes(stored.read(), changed_days)
+    changed_series = broadcast_if_small(changed_days.select(SERIES).distinct())
+    changes = corrections.feature_changes(stored.read(matching=changed_series), changed_days)
     features.upsert(stored.version(), changes, delete_where="NOT is_warm")
     return features.read()

@@ -2,10 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from demandloom.columns import SERIES_DAY
+from demandloom.functions import metrics
 from demandloom.models import scoring
 from demandloom.models.saved_model import SavedModel
-from demandloom.operators.features import holdout_features
-from demandloom.operators.series import latest_date
+from demandloom.operators.explorer import one_series
+from demandloom.operators.features import build_features, holdout_features, latest_feature_date
+from demandloom.operators.series import distinct_days, latest_date
+from demandloom.operators.splits import HOLDOUT
 from demandloom.sources.outputs import job_folder
 from demandloom.sources.tables import read_panel, read_table
 
@@ -26,6 +30,24 @@ def score_saved_model(
     return job_folder(spark, "score_saved_model", out_dir).write("scored_holdout", scored)
 
 
+def forecast_series_view(
+    spark: SparkSession,
+    data_dir: str,
+    sku_id: str,
+    warehouse: str,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """One series' holdout: forecasts, errors, promotions and the seven-step model's last week."""
+    model = SavedModel.load(spark, model_dir or data_dir)
+    panel = read_panel(spark, data_dir)
+    features = build_features(one_series(panel, sku_id, warehouse))
+    holdout = features.where(HOLDOUT.of(latest_feature_date(panel)))
+    week = one_series(read_table(spark, data_dir, "week_forecasts"), sku_id, warehouse)
+    scored = scoring.score_days(model, holdout, "product_name", "promotion").drop("raw_pred")
+    with_errors = scored.withColumn("error", metrics.error("predicted"))
+    return with_errors.join(distinct_days(week, "multi_pred"), SERIES_DAY, "left")
+
+
 def boosting_curve(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The holdout error as trees are added, and where early stopping would cut the model."""
     curve = scoring.error_by_tree_count(*model_and_holdout(spark, data_dir, model_dir))

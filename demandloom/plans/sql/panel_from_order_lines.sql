@@ -4,7 +4,7 @@ WITH kept AS (
         p_type || if(p_size <= 25, '-S', '-L') AS sku_id,
         r_name AS warehouse,
         p_type AS category,
-        l_orderkey,
+        l_partkey,
         l_quantity,
         l_discount
     FROM lineitem
@@ -23,7 +23,7 @@ grid AS (SELECT * FROM calendar, (SELECT DISTINCT sku_id, warehouse, category FR
 SELECT
     grid.*,
     trunc(coalesce(sum(l_quantity), 0))::BIGINT AS demand_units,
-    count(l_orderkey) AS n_lines,
+    count(l_partkey) AS n_lines,
     coalesce(bool_or(l_discount >= 0.1), false)::INT AS promotion
 FROM grid
 LEFT JOIN kept USING (demand_date, sku_id, warehouse, category)

@@ -5,17 +5,27 @@ the input tables as views, and serve to check the jobs. `$name` includes another
 """
 
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 from string import Template
 
 _FOLDERS = ("plans/sql", "streaming/sql")
 
 
+def _sources() -> dict[str, Traversable]:
+    return {
+        source.name.removesuffix(".sql"): source
+        for folder in _FOLDERS
+        for source in files(__package__).joinpath(folder).iterdir()
+    }
+
+
+def defined_names() -> set[str]:
+    """The jobs that have a definition, and the parts that definitions share."""
+    return set(_sources())
+
+
 def sql_definition(name: str) -> str:
     """The statement in `<name>.sql`, with the definitions that it builds on written out."""
-    for folder in _FOLDERS:
-        source = files(__package__).joinpath(folder, f"{name}.sql")
-        if source.is_file():
-            template = Template(source.read_text(encoding="utf-8"))
-            included = {part: f"(\n{sql_definition(part)})" for part in template.get_identifiers()}
-            return template.substitute(included)
-    raise KeyError(f"no SQL definition is called {name!r}")
+    template = Template(_sources()[name].read_text(encoding="utf-8"))
+    included = {part: f"(\n{sql_definition(part)})" for part in template.get_identifiers()}
+    return template.substitute(included)

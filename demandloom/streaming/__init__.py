@@ -3,4 +3,6 @@
 A correction can be years late and must still count, so no watermark drops anything. What has to
 be remembered for that lies in stored tables or is bounded per series, never in state that grows
 with time. Arrival order, batch sizes, repeated deliveries and restarts don't change any result.
+
+A job works off the backlog and returns; given an interval `every`, it runs until it is stopped.
 """

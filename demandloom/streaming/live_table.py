@@ -43,9 +43,9 @@ class LiveTable(ABC):
             .start()
         )
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Process what has arrived since the last run, and return the result."""
-        self.follow(stream).awaitTermination()
+    def run(self, stream: DataFrame, every: str | None = None) -> DataFrame:
+        """Follow the stream from where the last run stopped, and return the result once it ends."""
+        self.follow(stream, every).awaitTermination()
         return self.read()
 
     def read(self) -> DataFrame:

@@ -7,7 +7,7 @@ from demandloom.columns import DATE, SERIES, SERIES_DAY
 from demandloom.operators import corrections
 from demandloom.operators.joins import latest_per_key
 from demandloom.operators.planning import policies_in_force
-from demandloom.operators.rolling import WARM_UP_ROWS, with_next_row_features
+from demandloom.operators.rolling import WARM_UP_ROWS, next_row_layers, with_layers
 from demandloom.scratch import checkpointed
 from demandloom.sources.outputs import OutputFolder, job_folder
 from demandloom.sources.tables import read_panel, stream_table
@@ -48,13 +48,13 @@ class NextDayFeatures(LiveTable):
             .agg(F.slice(newest_first, 1, WARM_UP_ROWS).alias("recent"))
             .withColumns(
                 {
-                    "demand": F.col("recent.demand_units"),
                     "forecast_date": F.date_add(F.get(f"recent.{DATE}", 0), 1),
                     "is_ready": F.size(F.array_compact("recent.demand_units")) == WARM_UP_ROWS,
                 }
             )
         )
-        self.result.upsert(batch_no, with_next_row_features(series, "demand"))
+        features = with_layers(series, next_row_layers(F.col("recent.demand_units")))
+        self.result.upsert(batch_no, features)
 
     def read(self) -> DataFrame:
         return self.result.read().where("is_ready").drop("is_ready", "recent")
@@ -92,17 +92,17 @@ class ReorderWatchlist(LiveTable):
 
 
 def stream_next_day_features(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep each series' lag and rolling features ready for tomorrow's forecast."""
     table = NextDayFeatures(job_folder(spark, "stream_next_day_features", out_dir))
-    return table.catch_up(stream_table(spark, data_dir, "stock_reports"))
+    return table.run(stream_table(spark, data_dir, "stock_reports"), every)
 
 
 def stream_reorder_watchlist(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep a list of the series that need reordering, by their latest reported stock."""
     folder = job_folder(spark, "stream_reorder_watchlist", out_dir)
     table = ReorderWatchlist(folder, read_panel(spark, data_dir))
-    return table.catch_up(stream_table(spark, data_dir, "stock_reports"))
+    return table.run(stream_table(spark, data_dir, "stock_reports"), every)

@@ -94,18 +94,18 @@ class ForecastAccuracy(LiveTable):
 
 
 def stream_category_demand(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep daily demand and stockouts per category current from the feed of reports."""
     folder = job_folder(spark, "stream_category_demand", out_dir)
     table = CategoryDemand(folder, read_table(spark, data_dir, "products"))
-    return table.catch_up(stream_table(spark, data_dir, "stock_reports"))
+    return table.run(stream_table(spark, data_dir, "stock_reports"), every)
 
 
 def stream_forecast_accuracy(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Track the published week's accuracy per warehouse as demand is reported and corrected."""
     folder = job_folder(spark, "stream_forecast_accuracy", out_dir)
     table = ForecastAccuracy(folder, read_table(spark, data_dir, "week_forecasts"))
-    return table.catch_up(stream_table(spark, data_dir, "stock_reports"))
+    return table.run(stream_table(spark, data_dir, "stock_reports"), every)

@@ -41,15 +41,17 @@ class LatestReadings(LiveTable):
         self.result.upsert(batch_no, corrections.winning_reports(batch))
 
 
-def stream_csv_drops(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_csv_drops(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Load CSV lines as they land, keeping one typed row per series day."""
     table = LoadedPanel(job_folder(spark, "stream_csv_drops", out_dir))
-    return table.catch_up(stream_table(spark, data_dir, "panel_lines"))
+    return table.run(stream_table(spark, data_dir, "panel_lines"), every)
 
 
 def stream_report_upserts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the latest readings of every series day from the feed of reports and corrections."""
     table = LatestReadings(job_folder(spark, "stream_report_upserts", out_dir))
-    return table.catch_up(stream_table(spark, data_dir, "stock_reports"))
+    return table.run(stream_table(spark, data_dir, "stock_reports"), every)
