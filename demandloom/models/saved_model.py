@@ -94,9 +94,10 @@ class SavedModel:
     def explain(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The `keep` columns, and `contributions` in feature order.
 
-        They lead from `base_value`, the model's mean output, to `raw_pred`.
+        They lead from `base_value`, the model's mean output, to `raw_pred`. `strongest_first`
+        lists their places by absolute size, ties in feature order.
         """
-        adds = "contributions array<double>, raw_pred double"
+        adds = "contributions array<double>, strongest_first array<int>, raw_pred double"
         explained = self._apply(rows, keep, adds, _contributions)
         return explained.withColumn("base_value", F.lit(self.forest.base_value))
 
@@ -129,7 +130,9 @@ def _stages(forest: Forest, batch: np.ndarray) -> list[pa.Array]:
 
 
 def _contributions(forest: Forest, batch: np.ndarray) -> list[pa.Array]:
-    return [list_column(forest.contributions(batch).T), *_predictions(forest, batch)]
+    contributions = np.ascontiguousarray(forest.contributions(batch).T)
+    order = np.argsort(-np.abs(contributions), kind="stable").astype(np.int32)
+    return [list_column(contributions), list_column(order), *_predictions(forest, batch)]
 
 
 def _as_numbers(column: pa.Array, vocabulary: list[str] | None) -> np.ndarray:
@@ -153,7 +156,8 @@ def _link_trees(
             return Leaf(node.leaf_value, node.cover)
         left_categories = None
         if node.feature in places:
-            left_categories = np.array([places[node.feature][value] for value in node.left_values])
+            left_categories = np.zeros(len(places[node.feature]) + 1, dtype=bool)
+            left_categories[[places[node.feature][value] for value in node.left_values]] = True
         left, right = link(by_key[node.left_key]), link(by_key[node.right_key])
         return Split(
             feature=features.names.index(node.feature),

@@ -1,20 +1,26 @@
 """Evaluating a tree ensemble on one batch of rows, inside a task.
 
 A batch is a matrix with one row per feature: NaN for a null, and for a categorical feature the
-value's place in the model's vocabulary.
+value's place in the model's vocabulary, or -1 if no split names it.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import batched
 
 import numpy as np
+import pandas as pd
 from numpy.polynomial.legendre import leggauss
 
 # Up to this many features on a path, contributions are tabulated for every way a row can meet it.
 _MAX_TABULATED_FEATURES = 8
 _SHORT_PATH_RULE = leggauss(_MAX_TABULATED_FEATURES // 2)
 
+# This many decisions and a row number fit one 64-bit key.
+_DECISIONS_PER_KEY = 32
+
 
 @dataclass(eq=False)
 class Leaf:
@@ -24,6 +30,8 @@ class Leaf:
 
 @dataclass(eq=False)
 class Split:
+    """A test of a `threshold`, or of `left_categories`: a flag per place, the last for place -1."""
+
     feature: int
     threshold: float
     left_categories: np.ndarray | None
@@ -35,7 +43,9 @@ class Split:
     def sends_left(self, batch: np.ndarray) -> np.ndarray:
         values = batch[self.feature]
         if self.left_categories is not None:
-            return np.isin(values, self.left_categories) | (np.isnan(values) & self.null_goes_left)
+            is_null = np.isnan(values)
+            listed = self.left_categories[np.where(is_null, -1, values).astype(np.intp)]
+            return listed | (is_null & self.null_goes_left)
         # Every comparison with NaN is false.
         return ~(values > self.threshold) if self.null_goes_left else values <= self.threshold
 
@@ -97,9 +107,13 @@ class Forest:
         """Exact path-dependent Shapley values, in the shape of the batch."""
         result = np.zeros_like(batch)
         for tree in self.trees:
-            for leaf, path in _leaf_paths(tree, batch, {}):
+            kind_of_row, examples = _rows_by_kind(tree, batch)
+            by_feature = defaultdict(float)
+            for leaf, path in _leaf_paths(tree, examples, {}):
                 for feature, values in zip(path, self._leaf_contributions(leaf, path)):
-                    result[feature] += values
+                    by_feature[feature] += values
+            for feature, values in by_feature.items():
+                result[feature] += values[kind_of_row]
         return result
 
     @cached_property
@@ -118,6 +132,22 @@ class Forest:
         return self._tables[leaf].take(ways, axis=1)
 
 
+def _splits(node: Split | Leaf) -> list[Split]:
+    return [] if isinstance(node, Leaf) else [node, *_splits(node.left), *_splits(node.right)]
+
+
+def _rows_by_kind(tree: Split | Leaf, batch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's kind, and a batch with one row of each. A tree's splits treat a kind alike."""
+    kinds = np.zeros(batch.shape[1], dtype=np.intp)
+    for splits in batched(_splits(tree), _DECISIONS_PER_KEY):
+        for split in splits:
+            kinds = 2 * kinds + split.sends_left(batch)
+        kinds, _ = pd.factorize(kinds)
+    examples = np.empty(kinds.max() + 1, dtype=np.intp)
+    examples[kinds] = np.arange(len(kinds))
+    return kinds, batch.take(examples, axis=1)
+
+
 # Per feature on a path: which rows pass all of its splits, and the share of training rows that did.
 _Path = dict[int, tuple[np.ndarray, float]]
 

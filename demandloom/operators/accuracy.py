@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from demandloom.columns import SERIES, SERIES_DAY
 from demandloom.functions import metrics
+from demandloom.functions.arithmetic import total
 from demandloom.functions.dates import days_since
 from demandloom.operators.explorer import series_histograms
-from demandloom.operators.joins import collect_bounded
+from demandloom.operators.joins import collect_bounded, with_null_row
 from demandloom.operators.profiles import sketch_quantiles
 from demandloom.operators.series import series_order
 
@@ -106,7 +107,7 @@ def _rolled_up(
         summed = {name: F.sum(f"{model}_{name}") for name in parts}
         figures.append(
             F.struct(
-                summed["n"].alias("n_rows"),
+                total(f"{model}_n").alias("n_rows"),
                 F.try_divide(summed["pct"], summed["n_pct"]).alias("mape"),
                 F.try_divide(summed["absolute"], summed["n"]).alias("mae"),
                 F.sqrt(F.try_divide(summed["squared"], summed["n"])).alias("rmse"),
@@ -114,7 +115,7 @@ def _rolled_up(
         )
     level = F.coalesce(*[F.when(F.grouping_id() == _grouping_id(name), name) for name in levels])
     return (
-        with_category(forecasts.groupBy(SERIES).agg(*sums), products)
+        with_null_row(with_category(forecasts.groupBy(SERIES).agg(*sums), products))
         .groupingSets([LEVELS[name] for name in levels], *_DIMENSIONS)
         .agg(level.alias("level"), *figures)
     )
@@ -148,13 +149,15 @@ def head_to_head(
     """Two models on the days both forecast. The challenger wins by more than `margin` of MAPE."""
     models = [challenger, incumbent]
     shared = forecasts.dropna(subset=["actual", *map(forecast_of, models)])
-    slices = _rolled_up(shared, products, models, [ALL, "sku", "category", "warehouse"])
+    n_rows = F.col(challenger)["n_rows"]
+    groups = _rolled_up(shared, products, models, [ALL, "sku", "category", "warehouse"])
+    slices = groups.where((n_rows > 0) | (F.col("level") == ALL))
     lead = F.col(incumbent)["mape"] - F.col(challenger)["mape"]
     return with_product_name(slices, products).select(
         "level",
         F.coalesce(*_DIMENSIONS, F.lit(ALL)).alias("slice"),
         "product_name",
-        F.col(challenger)["n_rows"].alias("n_rows"),
+        n_rows.alias("n_rows"),
         *[
             F.col(model)[metric].alias(f"{model}_{metric}")
             for model in models

@@ -2,12 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandloom.columns import DATE, SERIES, SERIES_DAY
 from demandloom.functions.arithmetic import total
+from demandloom.operators.ranking import with_rank
 from demandloom.operators.splits import TEST_WEEK
+from demandloom.scratch import checkpointed
 
 
 def summarise_panel(panel: DataFrame) -> DataFrame:
@@ -47,18 +49,17 @@ def product_dimension(panel: DataFrame) -> DataFrame:
 
     The rows with `version_no` 1 hold each product once, so they are safe to join.
     """
-    product = Window.partitionBy("sku_id")
-    appearance = product.orderBy("first_date", "product_name", "category")
-    versions = panel.groupBy("sku_id", "product_name", "category").agg(
-        F.min(DATE).alias("first_date"),
-        F.max(DATE).alias("last_date"),
-        F.count_distinct("warehouse").alias("n_warehouses"),
+    versions = checkpointed(
+        panel.groupBy("sku_id", "product_name", "category").agg(
+            F.min(DATE).alias("first_date"),
+            F.max(DATE).alias("last_date"),
+            F.count_distinct("warehouse").alias("n_warehouses"),
+        )
     )
-    return versions.select(
-        "sku_id",
-        F.row_number().over(appearance).alias("version_no"),
-        *versions.columns[1:],
-        F.count("*").over(product).alias("n_versions"),
+    numbered = with_rank(versions, ["first_date", "product_name", "category"], within=["sku_id"])
+    counts = versions.groupBy("sku_id").agg(F.count("*").alias("n_versions"))
+    return numbered.join(counts, "sku_id").select(
+        "sku_id", F.col("rank").cast("int").alias("version_no"), *versions.columns[1:], "n_versions"
     )
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField
 
 from demandloom.columns import DATE, SERIES_DAY
 from demandloom.functions.arithmetic import total
@@ -21,13 +21,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     before filtering on it: a pushed-down filter would split the line once per field.
     """
     line = F.col("line_text")
-    texts = {
-        _text(name): unquote(F.get("fields", place)) for place, name in enumerate(PANEL_COLUMNS)
-    }
-    values = {
-        field.name: parse_strictly(F.col(_text(field.name)), field.dataType)
-        for field in PANEL_SCHEMA
-    }
+    values = {field.name: parse_strictly(_text(field), field.dataType) for field in PANEL_SCHEMA}
     is_skipped = line.isNull() | (line == "") | line.rlike(_HEADER)
     status = (
         F.when(F.col("is_skipped"), "skipped")
@@ -36,7 +30,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
     return (
         lines.withColumns({"fields": split_fields(line), "is_skipped": is_skipped})
-        .withColumns(texts)
+        .withColumn("texts", F.transform("fields", unquote))
         .withColumns(values)
         .withColumn("reason", F.when(~F.col("is_skipped"), _first_fault()))
         .select(*lines.columns, status.alias("status"), "reason", *PANEL_COLUMNS)
@@ -72,8 +66,8 @@ def audit_files(classified: DataFrame) -> DataFrame:
     )
 
 
-def _text(column: str) -> str:
-    return f"{column}_text"
+def _text(field: StructField) -> Column:
+    return F.get("texts", PANEL_COLUMNS.index(field.name))
 
 
 def _first_fault() -> Column:
@@ -82,7 +76,7 @@ def _first_fault() -> Column:
         F.when(F.size("fields") != len(PANEL_COLUMNS), "wrong number of fields"),
     ]
     for field in PANEL_SCHEMA:
-        is_empty = F.col(_text(field.name)).isNull()
+        is_empty = _text(field).isNull()
         if field.name not in OPTIONAL_COLUMNS:
             faults.append(F.when(is_empty, f"missing {field.name}"))
         if field.dataType != StringType():

@@ -31,6 +31,11 @@ def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> list[Row]:
     return found
 
 
+def with_null_row(rows: DataFrame) -> DataFrame:
+    """Add a row of nulls. Aggregates ignore it, but it gives an empty table its groups."""
+    return rows.unionByName(rows.sparkSession.sql("SELECT 1").select(), allowMissingColumns=True)
+
+
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that is greatest by `order`. Each task reduces its own rows first."""
     others = [name for name in rows.columns if name not in key]

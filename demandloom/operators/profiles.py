@@ -5,13 +5,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from demandloom.operators.joins import with_null_row
 from demandloom.operators.ranking import with_running_total
 from demandloom.scratch import checkpointed
 
 QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
 
-# An approximate quantile is off by at most one part in this many of the rows.
-SKETCH_ACCURACY = 2000
+# The size of a KLL sketch. At 2000, a quantile's rank is within about 0.15% of the rows.
+SKETCH_SIZE = 2000
 
 
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -21,7 +22,7 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     counted, and a distributed running total gives each its position in the sorted column.
     """
     values = F.array([F.col(name).cast("double") for name in columns])
-    cells = rows.select(F.posexplode(values).alias("column_no", "value"))
+    cells = with_null_row(rows).select(F.posexplode(values).alias("column_no", "value"))
     counts = checkpointed(cells.groupBy("column_no", "value").agg(F.count("value").alias("n")))
     value, n = F.col("value"), F.col("n")
     moments = counts.groupBy("column_no").agg(
@@ -69,13 +70,14 @@ def sketch_quantiles(
         F.struct(
             F.lit(name).alias(label),
             F.count(value).alias("n_values"),
-            F.percentile_approx(value.cast("double"), list(levels.values()), SKETCH_ACCURACY).alias(
-                "quantiles"
-            ),
+            F.kll_sketch_agg_double(value.cast("double"), SKETCH_SIZE).alias("sketch"),
         )
         for name, value in values.items()
     ]
-    quantiles = [F.get("quantiles", place).alias(name) for place, name in enumerate(levels)]
+    quantiles = [
+        F.kll_sketch_get_quantile_double("sketch", F.lit(level)).alias(name)
+        for name, level in levels.items()
+    ]
     return (
         rows.groupBy(*by)
         .agg(F.array(summaries).alias("summaries"))

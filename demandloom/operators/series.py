@@ -81,10 +81,11 @@ def densify(
 
 
 def first_rows(days: DataFrame, count: int) -> DataFrame:
-    """The first rows by series and date. Finding their products first spares a wide full scan."""
-    last_product = days.select("sku_id").orderBy("sku_id").limit(count).agg(F.max("sku_id"))
-    leading = days.where(F.col("sku_id") <= last_product.scalar())
-    return leading.orderBy(*SERIES, DATE).limit(count)
+    """The first rows by series and date. Finding their keys first spares a full scan of the rest."""
+    keys = days.select(SERIES).orderBy(SERIES).take(count)
+    for name in SERIES:
+        days = days.where(F.col(name).isin({key[name] for key in keys}))
+    return days.orderBy(*SERIES, DATE).limit(count)
 
 
 def calendar_coverage(panel: DataFrame) -> DataFrame:

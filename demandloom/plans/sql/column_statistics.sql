@@ -9,5 +9,6 @@ SELECT
     quantile_cont(value, 0.5) AS median,
     quantile_cont(value, 0.75) AS q75,
     max(value) AS max_value
-FROM numbers UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
+FROM (SELECT numbers.* FROM range(1) LEFT JOIN numbers ON true)
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
 GROUP BY column_name

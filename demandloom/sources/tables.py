@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from demandloom.schemas import SCHEMAS
+from demandloom.sources.files import exists
 
 MAX_BYTES_PER_BATCH = 64 * 1024**3
 
@@ -22,6 +23,8 @@ def read_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream of the files that land in it. A backlog is taken in bounded batches."""
+    if not exists(spark, table_path(data_dir, name)):
+        raise FileNotFoundError(f"{table_path(data_dir, name)} doesn't exist")
     # A file stream refuses the plain path of a single file, but accepts a pattern matching it.
     pattern = table_path(data_dir, f"{{{name}}}")
     return (
