@@ -1,4 +1,4 @@
-"""The command line: `python -m demandloom JOB --data-dir DIR`, with a job's parameters as options."""
+"""The command line: `python -m demandloom JOB --data-dir DIR`. A job's parameters are options."""
 
 import argparse
 import importlib
@@ -44,7 +44,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in find_jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         command.add_argument("--show", type=int, default=20, help="rows of the result to print")
         for parameter in list(inspect.signature(job).parameters.values())[1:]:

@@ -41,7 +41,8 @@ class FeatureList:
     def of(cls, model_features: DataFrame) -> "FeatureList":
         rows = collect_bounded(model_features, MAX_FEATURES, "model features")
         rows.sort(key=lambda row: row.feature_no)
-        return cls([row.feature for row in rows], [row.feature for row in rows if row.is_categorical])
+        categorical = [row.feature for row in rows if row.is_categorical]
+        return cls([row.feature for row in rows], categorical)
 
     def require_in(self, rows: DataFrame) -> None:
         present = set(rows.columns)
@@ -76,14 +77,12 @@ class SavedModel:
     ) -> "SavedModel":
         features = FeatureList.of(model_features)
         nodes = collect_bounded(tree_nodes, MAX_NODES, "tree nodes")
-        vocabularies = {
-            name: sorted({value for node in nodes if node.feature == name for value in node.left_values})
-            for name in (features.categorical if codes is None else [])
-        }
+        listed = features.categorical if codes is None else []
+        vocabularies = {name: _values_named_by_splits(nodes, name) for name in listed}
         return cls(features, _link_trees(nodes, features, vocabularies), vocabularies, codes)
 
     def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The `keep` columns, the trees' sum `raw_pred`, and `predicted`, which is never negative."""
+        """The `keep` columns, the trees' sum `raw_pred`, and `predicted`: that, at least 0."""
         scored = self._apply(rows, keep, "raw_pred double", _predictions)
         return scored.withColumn("predicted", clip_at_zero("raw_pred"))
 
@@ -142,6 +141,11 @@ def _as_numbers(column: pa.Array, vocabulary: list[str] | None) -> np.ndarray:
     return column.to_numpy(zero_copy_only=False)
 
 
+def _values_named_by_splits(nodes: Sequence[Row], feature: str) -> list[str]:
+    splits = [node for node in nodes if node.feature == feature]
+    return sorted({value for split in splits for value in split.left_values})
+
+
 def _link_trees(
     nodes: Sequence[Row], features: FeatureList, vocabularies: Mapping[str, list[str]]
 ) -> Forest:

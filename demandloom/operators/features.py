@@ -20,6 +20,7 @@ from demandloom.operators.rolling import (
 from demandloom.operators.series import date_range, distinct_days, latest_date, series_order
 from demandloom.operators.splits import HOLDOUT, Ages
 from demandloom.schemas import PANEL_COLUMNS
+from demandloom.scratch import checkpointed
 
 BASIC_CALENDAR = ["day_of_week", "month", "quarter", "is_weekend", "year"]
 EXTENDED_CALENDAR = [
@@ -123,6 +124,6 @@ def with_warm_up(panel: DataFrame, first_day: Column) -> DataFrame:
         & (F.bit_count(F.bit_or(lead_in_bits)) < WARM_UP_ROWS)
     )
     coverage = panel.groupBy(SERIES).agg(is_interrupted.alias("is_interrupted"))
-    interrupted = broadcast_if_small(coverage.where("is_interrupted").select(SERIES))
+    interrupted = broadcast_if_small(checkpointed(coverage.where("is_interrupted").select(SERIES)))
     older = panel.where(F.col(DATE) < start).join(interrupted, SERIES, "left_semi")
     return panel.where(F.col(DATE) >= start).unionByName(older)

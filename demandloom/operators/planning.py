@@ -22,7 +22,9 @@ def with_base_units(series: DataFrame, products: DataFrame, warehouses: DataFram
     )
 
 
-def project_demand(planned_histories: DataFrame, first: date | None, last: date | None) -> DataFrame:
+def project_demand(
+    planned_histories: DataFrame, first: date | None, last: date | None
+) -> DataFrame:
     """Base demand times trend and season, for each day in a series' history."""
     n_days = F.datediff(date_literal(last), date_literal(first)) + 1
     return (

@@ -81,7 +81,7 @@ def densify(
 
 
 def first_rows(days: DataFrame, count: int) -> DataFrame:
-    """The first rows by series and date. Finding their keys first spares a full scan of the rest."""
+    """The first rows by series and date. Finding their keys first spares reading the rest."""
     keys = days.select(SERIES).orderBy(SERIES).take(count)
     for name in SERIES:
         days = days.where(F.col(name).isin({key[name] for key in keys}))

@@ -39,7 +39,9 @@ def explorer_page(features: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def performance_page(scored: DataFrame, week: DataFrame, latest: date | None) -> dict[str, DataFrame]:
+def performance_page(
+    scored: DataFrame, week: DataFrame, latest: date | None
+) -> dict[str, DataFrame]:
     last_week = scored.where(TEST_WEEK.of(latest)).join(week, SERIES_DAY)
     shared = last_week.dropna(subset=["actual", "multi_pred"])
     blended = with_blends(shared, {"gbt_multi": WITHOUT_SEASONAL})

@@ -7,7 +7,9 @@ WITH staged AS (
     WINDOW trees AS (PARTITION BY demand_date, sku_id, warehouse ORDER BY tree_no)
 ),
 curve AS MATERIALIZED (
-    SELECT n_trees, count(*) AS n_rows, sqrt(avg(error * error)) AS rmse FROM staged GROUP BY n_trees
+    SELECT n_trees, count(*) AS n_rows, sqrt(avg(error * error)) AS rmse
+    FROM staged
+    GROUP BY n_trees
 ),
 best_so_far AS (
     SELECT n_trees, arg_min(n_trees, (rmse, n_trees)) OVER (ORDER BY n_trees) AS best

@@ -37,7 +37,8 @@ SELECT
         WHEN is_sound
             AND regexp_full_match(f[1], '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND year(demand_date) >= 1
             AND sku_id || product_name || category || warehouse IS NOT NULL
-            AND (f[6] IS NULL OR regexp_full_match(f[6], '[0-9]+(\.[0-9]+)?') AND isfinite(unit_cost))
+            AND (f[6] IS NULL OR regexp_full_match(f[6], '[0-9]+(\.[0-9]+)?'))
+            AND (f[6] IS NULL OR isfinite(unit_cost))
             AND list_bool_and([regexp_full_match(field, '[0-9]+(\.0)?') FOR field IN f[7:14]])
             AND (f[7] IS NULL) = (shelf_life_days IS NULL)
             AND (f[11] IS NULL) = (demand_units IS NULL)

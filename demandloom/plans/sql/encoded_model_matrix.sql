@@ -7,7 +7,10 @@ cells AS MATERIALIZED (
     SELECT * FROM $feature_values
 ),
 codes AS (
-    SELECT feature, text_value, row_number() OVER (PARTITION BY feature ORDER BY text_value) - 1 AS code
+    SELECT
+        feature,
+        text_value,
+        row_number() OVER (PARTITION BY feature ORDER BY text_value) - 1 AS code
     FROM cells
     JOIN sided USING (demand_date, sku_id, warehouse)
     WHERE is_categorical AND split_name = 'train'

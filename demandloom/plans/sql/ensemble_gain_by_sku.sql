@@ -1,5 +1,7 @@
 WITH compared AS MATERIALIZED $ensemble_comparison,
-best_singles AS (SELECT * FROM compared WHERE NOT is_blend QUALIFY mape <= min(mape) OVER () + 1e-9),
+best_singles AS (
+    SELECT * FROM compared WHERE NOT is_blend QUALIFY mape <= min(mape) OVER () + 1e-9
+),
 chosen AS (
     SELECT (SELECT arg_min(model, list_no) FROM best_singles) AS best_single, model AS winner
     FROM compared

@@ -48,7 +48,9 @@ met AS (
     GROUP BY demand_date, sku_id, warehouse, leaf_key
 ),
 summed AS (
-    SELECT demand_date, sku_id, warehouse, s.feature, sum(shapley_share * leaf_value) AS contribution
+    SELECT
+        demand_date, sku_id, warehouse, s.feature,
+        sum(shapley_share * leaf_value) AS contribution
     FROM met
     JOIN leaf_shares AS s USING (leaf_key, followed)
     JOIN tree_nodes ON node_key = leaf_key

@@ -1,5 +1,8 @@
 WITH scored AS (
-    SELECT unnest(['gbt', 'seasonal']) AS model, actual, unnest([gbt_pred, seasonal_pred]) AS forecast
+    SELECT
+        unnest(['gbt', 'seasonal']) AS model,
+        actual,
+        unnest([gbt_pred, seasonal_pred]) AS forecast
     FROM $blend_weeks
     WHERE NOT is_test
 ),

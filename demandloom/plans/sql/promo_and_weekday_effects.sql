@@ -1,6 +1,7 @@
 WITH valued AS (
     SELECT demand_date, sku_id, warehouse, category, feature, feature_value
-    FROM $holdout_features UNPIVOT (feature_value FOR feature IN (promotion, day_of_week, is_weekend))
+    FROM $holdout_features
+        UNPIVOT (feature_value FOR feature IN (promotion, day_of_week, is_weekend))
 )
 SELECT
     category,

@@ -88,8 +88,8 @@ class ForecastAccuracy(LiveTable):
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         winners = corrections.winning_reports(batch).withColumnRenamed("demand_units", "actual")
         self.scored.upsert(batch_no, winners.join(self.forecasts, SERIES_DAY))
-        touched = self.scored.read(matching=broadcast_if_small(batch.select("warehouse").distinct()))
-        figures = accuracy_by(touched, "multi_pred", "warehouse")
+        touched = broadcast_if_small(batch.select("warehouse").distinct())
+        figures = accuracy_by(self.scored.read(matching=touched), "multi_pred", "warehouse")
         self.result.upsert(batch_no, figures, delete_where="n_rows = 0")
 
 

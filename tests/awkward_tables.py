@@ -57,12 +57,14 @@ CSV_LINES = [
     (line_with(13, "2"), "invalid promotion"),
 ]
 
+_SAME_FEATURE_AGAIN = ("demand_roll_mean_7d", 7.0, False, (6.2, 9), (15.3, 21))
+_BY_WAREHOUSE = ("warehouse", ["South"], False, (1.9, 3), (0.13, 30))
 TREES = [
     (
         "demand_roll_mean_7d",
         20.0,
         False,
-        ("demand_momentum", 1.0, True, (-3.1, 40), ("demand_roll_mean_7d", 7.0, False, (6.2, 9), (15.3, 21))),
+        ("demand_momentum", 1.0, True, (-3.1, 40), _SAME_FEATURE_AGAIN),
         ("promotion", 0.5, False, (31.7, 25), (47.9, 5)),
     ),
     ("sku_id", ["A", "é"], False, ("is_weekend", 0.5, False, (0.7, 30), (4.3, 12)), (-1.1, 58)),
@@ -72,7 +74,7 @@ TREES = [
         3.0,
         False,
         ("category", ["Sports"], True, (2.3, 7), ("unit_cost", 3.0, True, (-0.6, 20), (0.9, 13))),
-        ("day_of_week", 2.0, False, (-0.37, 27), ("warehouse", ["South"], False, (1.9, 3), (0.13, 30))),
+        ("day_of_week", 2.0, False, (-0.37, 27), _BY_WAREHOUSE),
     ),
 ]
 
@@ -98,7 +100,7 @@ def awkward_panel():
     with_extremes[70]["demand_units"] = 4_000_000_000
     rows = [
         *noisy(400, 25, "A", "North", product_name=[names[place // 80] for place in range(400)]),
-        *[row for place, row in enumerate(noisy(150, 9, "A", "South")) if place not in (40, 90, 91)],
+        *[row for no, row in enumerate(noisy(150, 9, "A", "South")) if no not in (40, 90, 91)],
         *with_nulls,
         *with_extremes,
         # Its warm-up rows lie many months before its recent ones.
@@ -149,14 +151,18 @@ def _forecasts(panel):
     chance = random.Random(3)
     days = {(row["demand_date"], row["sku_id"], row["warehouse"]): row for row in panel}
     holdout, week = [], []
+
+    def mostly(usual, rare):
+        return chance.choice([rare] + [usual] * 9)
+
     for (demand_date, sku_id, _), row in sorted(days.items()):
         actual = row["demand_units"]
-        near = [chance.choice([None] + [abs(actual or 0) * chance.uniform(0.6, 1.5)] * 9) for _ in "gsm"]
+        near = [mostly(abs(actual or 0) * chance.uniform(0.6, 1.5), None) for _ in range(3)]
         gbt, seasonal, multi = [float(actual)] * 3 if sku_id == "all" else near
         if demand_date > day(90):
             holdout.append(row | {"actual": actual, "gbt_pred": gbt, "seasonal_pred": seasonal})
         if day(7) < demand_date != day(2) or (sku_id == "😀" and demand_date > day(207)):
-            week.append(row | {"multi_pred": multi, "demand_units": chance.choice([actual] * 9 + [1])})
+            week.append(row | {"multi_pred": multi, "demand_units": mostly(actual, 1)})
     return {"holdout_forecasts": holdout + holdout[::9], "week_forecasts": week + week[::4]}
 
 
@@ -217,7 +223,9 @@ def _orders():
             (None, 1, 1.0, 0.0, early),
             (2, 3, 1.0, 0.0, early),
         ),
-        "part": _records("p_partkey p_type p_size", (1, "TIN ", 25), (2, "TIN ", 26), (3, "X", None)),
+        "part": _records(
+            "p_partkey p_type p_size", (1, "TIN ", 25), (2, "TIN ", 26), (3, "X", None)
+        ),
         "supplier": _records("s_suppkey s_nationkey", (1, 1), (2, 2), (3, None)),
         "nation": _records("n_nationkey n_regionkey", (1, 1), (2, 2)),
         "region": _records("r_regionkey r_name", (1, "EAST"), (2, "WEST")),

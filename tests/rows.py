@@ -49,11 +49,9 @@ def series(demands, sku_id="A", warehouse="North", age=0, **columns):
         **columns,
     }
     n_days = len(values["demand_units"])
-    return [
-        {"demand_date": day(age + n_days - 1 - place)}
-        | {name: value[place] if isinstance(value, list) else value for name, value in values.items()}
-        for place in range(n_days)
-    ]
+    values["demand_date"] = [day(age + back) for back in reversed(range(n_days))]
+    daily = [value if isinstance(value, list) else [value] * n_days for value in values.values()]
+    return [dict(zip(values, row)) for row in zip(*daily)]
 
 
 def report(report_id, hour, age=0, sku_id="A", warehouse="North", **readings):

@@ -29,7 +29,8 @@ def test_ingesting_quarantines_bad_lines_and_a_rerun_replaces_the_output(
 
 
 def test_the_published_panel_is_ordered_csv_that_other_tools_read(spark, awkward_dir, tmp_path):
-    loading.publish_raw_panel(spark, land(tmp_path / "old", inventory_days=series([1], "old")), tmp_path)
+    earlier = land(tmp_path / "old", inventory_days=series([1], "old"))
+    loading.publish_raw_panel(spark, earlier, tmp_path)
     published = loading.publish_raw_panel(spark, awkward_dir, tmp_path)
     records = []
     for part in sorted((tmp_path / "raw_panel").glob("*.csv")):
@@ -45,7 +46,7 @@ def test_the_published_panel_is_ordered_csv_that_other_tools_read(spark, awkward
 
 def test_importing_matches_columns_by_header_and_replaces_nothing(spark, tmp_path):
     source = tmp_path / "week.csv"
-    source.write_text("sku_id,date,extra,warehouse,demand_units,pred\nA,2024-12-25,x,North,18.0,1.5\n")
+    source.write_text("sku_id,date,note,warehouse,demand_units,pred\nA,2024-12-25,x,Hub,18.0,1.5\n")
     arguments = (str(tmp_path), "week_forecasts", str(source), "date=demand_date,pred=multi_pred")
 
     row = loading.import_csv(spark, *arguments).first()

@@ -41,7 +41,8 @@ def test_error_quantiles(spark, awkward_dir):
     for model in ("gbt", "seasonal"):
         errors = 100.0 * (days.actual - days[f"{model}_pred"]).abs() / days.actual
         groups[model, "all", "all"] = errors
-        groups |= {(model, "warehouse", name): part for name, part in errors.groupby(days.warehouse)}
+        for warehouse, part in errors.groupby(days.warehouse):
+            groups[model, "warehouse", warehouse] = part
     assert_quantiles(approx_error_quantiles(spark, awkward_dir), groups, (0.5, 0.9, 0.99), 0.005)
 
 

@@ -66,7 +66,8 @@ def test_a_running_watchlist_adds_and_removes_a_series(spark, tmp_path):
 
 def test_a_demand_corrected_to_null_withdraws_features_and_accuracy(spark, tmp_path):
     forecast = {"demand_date": day(3), "sku_id": "A", "warehouse": "North", "multi_pred": 8.0}
-    land(tmp_path, stock_reports=[report(age, 0, age) for age in range(28)], week_forecasts=[forecast])
+    four_weeks = [report(age, 0, age) for age in range(28)]
+    land(tmp_path, stock_reports=four_weeks, week_forecasts=[forecast])
 
     def row_counts():
         jobs = (stream_next_day_features, stream_forecast_accuracy)
