@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from demandloom.columns import DATE, SERIES, SERIES_DAY
 from demandloom.functions.arithmetic import total
 from demandloom.operators.ranking import with_rank
+from demandloom.operators.series import days_of
 from demandloom.operators.splits import TEST_WEEK
 from demandloom.scratch import checkpointed
 
@@ -19,7 +20,7 @@ def summarise_panel(panel: DataFrame) -> DataFrame:
         F.count("*").alias("n_raw_rows"), F.collect_set(day).alias("days")
     )
     per_series = (
-        grouped.select(*SERIES, "n_raw_rows", F.inline("days"))
+        days_of(grouped)
         .groupBy(*SERIES, "n_raw_rows")
         .agg(
             F.count("*").alias("n_rows"),

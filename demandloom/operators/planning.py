@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from demandloom.columns import DATE, SERIES, SERIES_DAY
 from demandloom.functions.dates import date_literal, days_since
 from demandloom.functions.stock import season_factor, standard_policy, trend_factor
+from demandloom.operators.series import days_of
 
 POLICY_COLUMNS = ["lead_time_days", "reorder_point", "reorder_qty"]
 
@@ -28,7 +29,7 @@ def project_demand(
     """Base demand times trend and season, for each day in a series' history."""
     n_days = F.datediff(date_literal(last), date_literal(first)) + 1
     return (
-        planned_histories.select(*SERIES, "category", "base_units", F.inline("days"))
+        days_of(planned_histories)
         .select(
             *SERIES_DAY,
             "demand_units",

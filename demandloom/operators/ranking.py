@@ -21,8 +21,9 @@ def with_running_total(
     """Add the sum of `amount` up to and including each row, restarting per `within` group.
 
     The table is cut into ordered slices of similar size. Each slice is summed on its own and
-    shifted by the total of the slices before it. Range bounds come from a sample, so the slices
-    are stored before they are read twice. `order` must leave no ties.
+    shifted by the total of the slices before it, so only one row per slice meets in one task.
+    Range bounds come from a sample, so the slices are stored before they are read twice. `order`
+    must leave no ties.
     """
     ranges = rows.repartitionByRange(*within, *order)
     sliced = checkpointed(ranges.withColumn(_SLICE, F.spark_partition_id()))

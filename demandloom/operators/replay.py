@@ -13,7 +13,6 @@ from demandloom.arrow_batches import list_column, list_rows, map_batches
 from demandloom.columns import DATE, SERIES
 from demandloom.functions.arithmetic import total
 from demandloom.operators.joins import salted_join
-from demandloom.operators.series import series_histories
 
 POLICY_KEY = ["policy_id", *SERIES]
 _PARAMETERS = ["reorder_point", "reorder_qty", "lead_time_days"]
@@ -21,21 +20,21 @@ _LEDGER = ["demand", "received", "served", "lost", "stock", "ordered"]
 _POLICIES_PER_BATCH = 1024
 
 
-def replay(policies: DataFrame, panel: DataFrame, *scenarios: str) -> DataFrame:
+def replay(policies: DataFrame, histories: DataFrame, *scenarios: str) -> DataFrame:
     """One row per workable policy, `scenario` and calendar day of the policy's series.
 
-    A scenario is a demand column of the panel; missing, null and negative demand count as 0.
+    A scenario is a demand column of the histories; missing, null and negative demand count as 0.
     Days depend on each other but policies don't, so each policy gets its own copy of its series'
     history, and a series with very many candidates is spread over the cluster.
     """
     workable = policies.where((F.col("reorder_qty") >= 1) & (F.col("lead_time_days") >= 1))
     demands = F.array([f"days.{scenario}" for scenario in scenarios])
-    histories = series_histories(panel, *scenarios).select(
+    schedules = histories.select(
         *SERIES,
         F.col(f"days.{DATE}").alias("dates"),
         F.map_from_arrays(F.lit(list(scenarios)), demands).alias("demands"),
     )
-    runs = salted_join(workable, histories, SERIES, salt="policy_id").select(
+    runs = salted_join(workable, schedules, SERIES, salt="policy_id").select(
         "*", F.get("dates", 0).alias("first_date"), F.explode("demands").alias("scenario", "units")
     )
     ledgers = map_batches(

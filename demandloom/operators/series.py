@@ -31,13 +31,15 @@ def latest_date(rows: DataFrame) -> date | None:
     return date_range(rows)[1]
 
 
-def _day_sets(panel: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return panel.groupBy(SERIES).agg(F.collect_set(F.struct(DATE, *columns)).alias("days"))
-
-
 def series_histories(panel: DataFrame, *columns: str) -> DataFrame:
     """One row per series, with `days`: its distinct dates and their `columns`, oldest first."""
-    return _day_sets(panel, columns).withColumn("days", F.sort_array("days"))
+    days = F.sort_array(F.collect_set(F.struct(DATE, *columns)))
+    return panel.groupBy(SERIES).agg(days.alias("days"))
+
+
+def days_of(histories: DataFrame) -> DataFrame:
+    """One row per day of each history, with the history's other columns."""
+    return histories.select(*histories.drop("days").columns, F.inline("days"))
 
 
 def distinct_days(panel: DataFrame, *columns: str) -> DataFrame:
@@ -46,8 +48,7 @@ def distinct_days(panel: DataFrame, *columns: str) -> DataFrame:
     As with `distinct`, copies collapse before the shuffle. Unlike it, the shuffle is by series,
     so the windows and per-series aggregates that follow need no second one.
     """
-    days = _day_sets(panel, columns).select(*SERIES, F.inline("days"))
-    return days.select(*SERIES_DAY, *columns)
+    return days_of(series_histories(panel, *columns)).select(*SERIES_DAY, *columns)
 
 
 def densify(

@@ -14,6 +14,7 @@ from demandloom.operators.blending import WITHOUT_SEASONAL, with_blends
 from demandloom.operators.features import build_features
 from demandloom.operators.series import distinct_days, latest_date
 from demandloom.operators.splits import HOLDOUT, TEST_WEEK
+from demandloom.plans.features import store_features
 from demandloom.sources.outputs import job_folder
 from demandloom.sources.tables import read_panel, read_table
 
@@ -76,7 +77,7 @@ def refresh_dashboard_tables(
     model = SavedModel.load(spark, model_dir)
     week = distinct_days(read_table(spark, data_dir, "week_forecasts"), "multi_pred")
 
-    features = folder.write("features", build_features(read_panel(spark, data_dir)))
+    features = store_features(build_features(read_panel(spark, data_dir)), folder)
     latest = latest_date(features)
     holdout = scoring.score_days(model, features.where(HOLDOUT.of(latest)))
     scored = folder.write("scored_holdout", holdout).withColumnRenamed("predicted", "gbt_pred")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from demandloom.operators import planning, promotions, replay
-from demandloom.operators.series import date_range, distinct_days, series_histories
+from demandloom.operators.series import date_range, days_of, distinct_days, series_histories
 from demandloom.sources.tables import read_panel, read_table
 
 
@@ -51,7 +51,8 @@ def policy_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
 def policy_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate policy's daily stock, lost units and orders over recorded demand."""
     policies = read_table(spark, data_dir, "reorder_policies")
-    return replay.replay(policies, read_panel(spark, data_dir), "demand_units").drop("scenario")
+    histories = series_histories(read_panel(spark, data_dir), "demand_units")
+    return replay.replay(policies, histories, "demand_units").drop("scenario")
 
 
 def policy_replay_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,13 +62,17 @@ def policy_replay_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_policy_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' best candidate policy, beside the stockouts and stock that were recorded."""
-    days = distinct_days(read_panel(spark, data_dir), "inventory_level", "stockout_units")
-    return replay.best_policies(policy_replay_kpis(spark, data_dir), days)
+    policies = read_table(spark, data_dir, "reorder_policies")
+    readings = ["demand_units", "inventory_level", "stockout_units"]
+    histories = series_histories(read_panel(spark, data_dir), *readings)
+    figures = replay.policy_figures(replay.replay(policies, histories, "demand_units"))
+    return replay.best_policies(figures, days_of(histories))
 
 
 def promo_stress_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate policy's losses had all planned promotions run, beside those on record."""
-    what_if = promo_uplift_what_if(spark, data_dir)
     policies = read_table(spark, data_dir, "reorder_policies")
-    replayed = replay.replay(policies, what_if, "demand_units", "what_if_demand")
+    scenarios = ["demand_units", "what_if_demand"]
+    histories = series_histories(promo_uplift_what_if(spark, data_dir), *scenarios)
+    replayed = replay.replay(policies, histories, *scenarios)
     return replay.compare_scenarios(replayed, "what_if_demand")

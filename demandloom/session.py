@@ -12,8 +12,8 @@ RECOMMENDED_SETTINGS = {
     # A panel compresses to a few bytes a row, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # The JVM never compiles a longer method, and feature rows are wide enough to produce one.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Jobs share most of their generated code, which is only fast once the JVM has compiled it.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -64,6 +64,7 @@ class ReorderWatchlist(LiveTable):
     """The series whose stock on their latest reported day is at or below the reorder point.
 
     Spark's state store holds one report per series, and passes on those that a batch touched.
+    Reorder points are read from the panel when the stream starts.
     """
 
     def __init__(self, folder: OutputFolder, panel: DataFrame):

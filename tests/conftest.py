@@ -11,6 +11,8 @@ def spark():
     settings = {
         "spark.master": "local[4]",
         "spark.driver.memory": "4g",
+        # These jobs are over long before the JVM's optimising compiler pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
         # Far from UTC and with daylight saving, so that a result that depends on the zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",

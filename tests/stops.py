@@ -13,8 +13,8 @@ def stopped_after_writing(part_of_path):
     """Expect the block to fail right after it has written a table whose path holds this text."""
     write = OutputFolder.write
 
-    def write_then_stop(folder, name, rows):
-        written = write(folder, name, rows)
+    def write_then_stop(folder, name, *arguments):
+        written = write(folder, name, *arguments)
         if part_of_path in folder.path(name):
             raise RuntimeError("stopped on purpose")
         return written

@@ -1,10 +1,13 @@
 import csv
+from itertools import product
 
 import pytest
 from pyspark.errors import AnalysisException
 
+from demandloom.arrow_batches import small_table
 from demandloom.operators.csv_lines import classify_lines
 from demandloom.plans import loading
+from demandloom.sources.csv_files import publish_csv
 from tests.awkward_tables import CSV_LINES, awkward_lines
 from tests.rows import frame, land, series
 
@@ -53,3 +56,11 @@ def test_importing_matches_columns_by_header_and_replaces_nothing(spark, tmp_pat
     assert (str(row.demand_date), row.demand_units, row.multi_pred) == ("2024-12-25", 18, 1.5)
     with pytest.raises(AnalysisException, match="already exists"):
         loading.import_csv(spark, *arguments)
+
+
+def test_any_text_survives_the_csv_round_trip(spark, tmp_path):
+    # Made-up text: every short combination of the characters that CSV tools treat specially.
+    pieces = ["", "a", '"', ",", " ", "\t", "\n", "\r", "\\", "#", "\0", "\ufeff", "😀"]
+    texts = sorted({"".join(combination) for combination in product(pieces, repeat=3)})
+    rows = small_table(spark, enumerate(texts), "no int, text string").selectExpr("*", "1 AS last")
+    assert [row.text for row in publish_csv(rows, str(tmp_path)).orderBy("no").collect()] == texts

@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from demandloom.operators.replay import replay
+from demandloom.operators.series import series_histories
 from tests.rows import frame, series
 
 
@@ -9,8 +10,8 @@ def replayed(spark, demands, n_policies=1):
     policies = [
         {"policy_id": no, "sku_id": "A", "warehouse": "North", **rule} for no in range(n_policies)
     ]
-    panel = frame(spark, "inventory_days", series(demands))
-    return replay(frame(spark, "reorder_policies", policies), panel, "demand_units")
+    histories = series_histories(frame(spark, "inventory_days", series(demands)), "demand_units")
+    return replay(frame(spark, "reorder_policies", policies), histories, "demand_units")
 
 
 def test_a_replay_worked_by_hand(spark):
