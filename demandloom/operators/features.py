@@ -108,6 +108,13 @@ def holdout_features(panel: DataFrame, needed: Sequence[str] = ATTRIBUTES) -> Da
     return recent_features(panel, latest_feature_date(panel), HOLDOUT, needed)
 
 
+def features_within(features: DataFrame, latest: date | None, ages: Ages) -> DataFrame:
+    """The rows of a recent window. Naming its quarters lets Spark skip the stored earlier ones."""
+    first_day = days_before(latest, ages.oldest)
+    quarters_on = 4 * (F.col("year") - F.year(first_day)) + F.col("quarter") - F.quarter(first_day)
+    return features.where((quarters_on >= 0) & ages.of(latest))
+
+
 def with_warm_up(panel: DataFrame, first_day: Column) -> DataFrame:
     """The rows from `first_day` on, and at least the 28 before it of every series among them.
 

@@ -25,14 +25,14 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     cells = with_null_row(rows).select(F.posexplode(values).alias("column_no", "value"))
     counts = checkpointed(cells.groupBy("column_no", "value").agg(F.count("value").alias("n")))
     value, n = F.col("value"), F.col("n")
-    moments = counts.groupBy("column_no").agg(
+    per_column = counts.groupBy("column_no").agg(
         F.sum(n).alias("n_values"), F.try_divide(F.sum(value * n), F.sum(n)).alias("mean")
     )
     placed = with_running_total(counts, "n_up_to", n, ["value"], within=["column_no"])
     squared_deviations = F.sum(n * F.pow(value - F.col("mean"), 2))
     described = (
-        placed.join(moments, "column_no")
-        .groupBy(moments.columns)
+        placed.join(F.broadcast(per_column), "column_no")
+        .groupBy(per_column.columns)
         .agg(
             F.sqrt(F.try_divide(squared_deviations, F.col("n_values") - 1)).alias("std"),
             F.min(value).alias("min_value"),

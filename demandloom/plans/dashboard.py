@@ -11,7 +11,7 @@ from demandloom.models import scoring
 from demandloom.models.saved_model import SavedModel
 from demandloom.operators import accuracy, explorer, overview
 from demandloom.operators.blending import WITHOUT_SEASONAL, with_blends
-from demandloom.operators.features import build_features
+from demandloom.operators.features import build_features, features_within
 from demandloom.operators.series import distinct_days, latest_date
 from demandloom.operators.splits import HOLDOUT, TEST_WEEK
 from demandloom.plans.features import store_features
@@ -79,7 +79,7 @@ def refresh_dashboard_tables(
 
     features = store_features(build_features(read_panel(spark, data_dir)), folder)
     latest = latest_date(features)
-    holdout = scoring.score_days(model, features.where(HOLDOUT.of(latest)))
+    holdout = scoring.score_days(model, features_within(features, latest, HOLDOUT))
     scored = folder.write("scored_holdout", holdout).withColumnRenamed("predicted", "gbt_pred")
 
     pages = folder.write_all(

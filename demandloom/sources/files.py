@@ -1,28 +1,38 @@
 """Looking at files, on whichever file system Spark is configured to reach."""
 
-from typing import NamedTuple
-
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # Spark writes this file last, so a table without it is half-written.
 SUCCESS_MARKER = "_SUCCESS"
 
 
-class FileInfo(NamedTuple):
-    path: str
-    size: int
-    modified_ms: int
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def _statuses(spark: SparkSession, pattern: str) -> list[JavaObject]:
+    file_system, path = _locate(spark, pattern)
+    return list(file_system.globStatus(path) or [])
 
 
-def find_files(spark: SparkSession, pattern: str) -> list[FileInfo]:
-    """The files and folders that match a glob pattern, in path order."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
-    return sorted(
-        FileInfo(status.getPath().toString(), status.getLen(), status.getModificationTime())
-        for status in found
-    )
+def find_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    return [status.getPath().toString() for status in _statuses(spark, pattern)]
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    return bool(find_files(spark, path))
+    return bool(_statuses(spark, path))
+
+
+def fingerprint(spark: SparkSession, table: str) -> str:
+    """A table's path, files, bytes and times, which change when it is added to or rewritten."""
+    file_system, path = _locate(spark, table)
+    content = file_system.getContentSummary(path)
+    own = file_system.getFileStatus(path)
+    # Object stores keep no time for a folder, but they do for its marker.
+    markers = _statuses(spark, f"{table}/{SUCCESS_MARKER}") if own.isDirectory() else []
+    modified = max(status.getModificationTime() for status in [own, *markers])
+    full_path = own.getPath().toString()
+    return f"{full_path} files={content.getFileCount()} bytes={content.getLength()} at={modified}"

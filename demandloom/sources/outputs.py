@@ -17,6 +17,12 @@ log = logging.getLogger(__name__)
 CONCURRENT_WRITES = 6
 PREVIEW_ROWS = 20
 
+# Whatever the cluster's defaults, a table is replaced whole and marked once it is complete.
+_WRITE_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
 
 class MissingTableError(FileNotFoundError):
     """A job needs a table that nobody has finished writing."""
@@ -45,7 +51,7 @@ class OutputFolder:
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a table and return it as stored, so that later steps don't compute it again."""
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer = rows.write.mode("overwrite").options(**_WRITE_OPTIONS)
         writer.parquet(self.path(name), partitionBy=list(partition_by))
         return self.spark.read.schema(rows.schema).parquet(self.path(name)).select(rows.columns)
 

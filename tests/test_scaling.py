@@ -1,15 +1,21 @@
 """The properties of the plans that decide whether they hold up on a cluster."""
 
+import re
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from demandloom.operators.features import build_features, holdout_features
+from demandloom.operators.features import build_features, features_within, holdout_features
 from demandloom.operators.joins import broadcast_if_small, collect_bounded
 from demandloom.operators.ranking import with_rank
+from demandloom.operators.splits import HOLDOUT
+from demandloom.plans.features import store_features
 from demandloom.scratch import shared_dir
+from demandloom.sources.outputs import OutputFolder
 from demandloom.sources.tables import read_panel
+from tests.comparison import assert_same_rows
 
 
 def plan_of(rows, capsys, mode="formatted"):
@@ -30,6 +36,16 @@ def test_holdout_features_read_only_recent_dates_and_needed_columns(spark, sampl
     assert "product_name" not in plan
 
 
+def test_a_stored_holdout_is_read_from_its_own_quarters(spark, awkward_dir, tmp_path, capsys):
+    features = build_features(read_panel(spark, awkward_dir))
+    stored = store_features(features, OutputFolder(spark, str(tmp_path)))
+    across_new_year = date(2024, 2, 10)
+    holdout = features_within(stored, across_new_year, HOLDOUT)
+
+    assert re.search(r"PartitionFilters: \[.*year.*quarter", plan_of(holdout, capsys))
+    assert_same_rows(holdout, features.where(HOLDOUT.of(across_new_year)))
+
+
 def test_a_join_side_is_broadcast_only_below_its_measured_size(spark, capsys):
     rows = spark.range(1000)
     assert "broadcast" in plan_of(broadcast_if_small(rows), capsys, "extended")

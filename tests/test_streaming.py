@@ -86,3 +86,8 @@ def test_a_correction_is_taken_back_from_the_category_that_it_was_counted_in(spa
 
     totals = stream_category_demand(spark, data_dir, tmp_path / "out")
     assert [tuple(row) for row in totals.collect()] == [(day(0), "Health", 1, 4, 0)]
+
+
+def test_a_missing_table_is_an_error_rather_than_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="stock_reports"):
+        stream_table(spark, str(tmp_path), "stock_reports")
