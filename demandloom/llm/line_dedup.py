@@ -30,8 +30,8 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = 3) -> DataFrame
 
     Earlier means in a document with a smaller `doc_id`, or further up in the same one, and is
     judged on the input. Lines compare without their outer white space. Blank lines neither count
-    nor interrupt a run, and go only from inside one. `text` is rewritten; `removed_runs` lists the
-    first and last line of each deleted run, from 0, and `n_removed_lines` counts their lines.
+    nor interrupt a run, and go only from between deleted lines. `text` is rewritten; `removed_runs`
+    lists each deleted run's first and last line, from 0, and `n_removed_lines` counts their lines.
 
     Every row is returned, even if nothing of it is left. A null text stays null, and a null id is
     later than any other. Repeated rows are one document, so neither deletes the other. Other

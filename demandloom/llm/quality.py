@@ -53,7 +53,7 @@ def assess_quality(
     The counts are of words, of their code points, of `SYMBOLS`, of lines with a word that equal an
     earlier line, and of words in three-word windows that the text holds twice. `base_failed` tells
     whether they break the rules. `kept` also needs a log perplexity from `band_low` to `band_high`.
-    Without a `model`, one is fitted to these documents.
+    Without a `model`, one is fitted to these documents, which flatters n-grams that only one has.
 
     A null or empty text has counts of 0, and a text without words doesn't shape a band. A null
     `lang` is a language of its own. Repeated rows each count and each get a row, as do null ids.
