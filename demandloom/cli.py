@@ -51,7 +51,7 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
-                type=float if parameter.annotation is float else str,
+                type=parameter.annotation if parameter.annotation in (int, float) else str,
                 required=parameter.default is parameter.empty,
                 default=argparse.SUPPRESS,
             )

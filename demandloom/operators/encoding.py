@@ -26,15 +26,19 @@ def position_codes(rows: DataFrame, features: list[str]) -> DataFrame:
 
 
 def effect_codes(
-    rows: DataFrame, features: list[str], residual: Column, prior_rows: int
+    rows: DataFrame,
+    features: list[str],
+    residual: Column,
+    prior_rows: int,
+    n_rows: Column | None = None,
 ) -> DataFrame:
     """Code each value by its rows' mean residual, as if it had `prior_rows` more with none.
 
-    That pulls rare values towards 0, which is also the right code for one never seen.
+    That pulls rare values towards 0, which is also the right code for one never seen. Where a
+    residual is the sum over several rows already, `n_rows` says over how many.
     """
-    combinations = rows.groupBy(features).agg(
-        F.sum(residual).alias("residual"), F.count(residual).alias("n")
-    )
+    n = F.count(residual) if n_rows is None else F.sum(n_rows)
+    combinations = rows.groupBy(features).agg(F.sum(residual).alias("residual"), n.alias("n"))
     return (
         combinations.unpivot(["residual", "n"], features, "feature", "value")
         .groupBy("feature", "value")

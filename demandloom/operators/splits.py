@@ -1,7 +1,7 @@
 """Time-based training, validation and test windows, all counted back from the latest date."""
 
 from collections.abc import Mapping
-from datetime import date
+from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -50,6 +50,11 @@ NAMED_SPLITS = {
 }
 
 
+def holdout_cutoff(latest: date | None) -> date | None:
+    """The last day before the holdout."""
+    return latest and latest - timedelta(HOLDOUT_DAYS)
+
+
 def week_name(latest: date | None) -> Column:
     """For a row of the last two weeks: 'validation' or 'test'."""
     return F.when(TEST_WEEK.of(latest), "test").otherwise("validation")
