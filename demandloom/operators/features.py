@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from demandloom.columns import ATTRIBUTES, DATE, READINGS, SERIES
 from demandloom.functions.dates import basic_calendar, date_literal, days_before, extended_calendar
 from demandloom.functions.stock import days_of_stock, stockout_flag
-from demandloom.operators.joins import broadcast_if_small
+from demandloom.operators.joins import with_keys_in
 from demandloom.operators.rolling import (
     HISTORY_FEATURES,
     LAG_FEATURES,
@@ -34,7 +34,7 @@ EXTENDED_CALENDAR = [
 ]
 RAW_COLUMNS = [*PANEL_COLUMNS, *BASIC_CALENDAR, "days_of_stock", "stockout_flag"]
 FEATURE_COLUMNS = [*RAW_COLUMNS, *HISTORY_FEATURES, *EXTENDED_CALENDAR]
-PROFILED_FEATURES = [*HISTORY_FEATURES, "days_to_year_end"]
+PROFILED_FEATURES = [*HISTORY_FEATURES, "stockout_flag", "days_to_year_end"]
 
 COLUMN_GROUPS = {
     "identity": [DATE, "sku_id", "product_name", "category", "warehouse"],
@@ -58,14 +58,18 @@ def with_raw_columns(days: DataFrame) -> DataFrame:
     return days.withColumns(basic_calendar(F.col(DATE)) | stock)
 
 
+def with_features(days: DataFrame) -> DataFrame:
+    """Add all feature columns to distinct series days. Only those that are `is_warm` count."""
+    return with_raw_columns(with_history_features(days)).withColumns(extended_calendar(F.col(DATE)))
+
+
 def build_features(panel: DataFrame, needed: Sequence[str] = ATTRIBUTES) -> DataFrame:
     """The feature rows of a panel, in one shuffle.
 
     Of the descriptive attributes, only those in `needed` travel through it.
     """
     attributes = [name for name in ATTRIBUTES if name in needed]
-    warm = with_history_features(distinct_days(panel, *attributes, *READINGS)).where("is_warm")
-    features = with_raw_columns(warm).withColumns(extended_calendar(F.col(DATE)))
+    features = with_features(distinct_days(panel, *attributes, *READINGS)).where("is_warm")
     left_out = set(ATTRIBUTES) - set(attributes)
     return features.select([name for name in FEATURE_COLUMNS if name not in left_out])
 
@@ -118,19 +122,21 @@ def features_within(features: DataFrame, latest: date | None, ages: Ages) -> Dat
 def with_warm_up(panel: DataFrame, first_day: Column) -> DataFrame:
     """The rows from `first_day` on, and at least the 28 before it of every series among them.
 
-    A short lead-in holds those for nearly every series. Only the few with long gaps in it need
-    their older rows too.
+    A short lead-in holds those for nearly every series. For the few that are new or have long gaps
+    in it, a look at their keys alone finds how far back to read.
     """
     start = F.date_sub(first_day, LEAD_IN_DAYS)
-    place = F.datediff(DATE, start)
-    day_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
-    lead_in_bits = F.when(place.between(0, LEAD_IN_DAYS - 1), day_bit).otherwise(0)
-    is_interrupted = (
-        (F.min(DATE) < start)
-        & (F.max(DATE) >= first_day)
-        & (F.bit_count(F.bit_or(lead_in_bits)) < WARM_UP_ROWS)
-    )
-    coverage = panel.groupBy(SERIES).agg(is_interrupted.alias("is_interrupted"))
-    interrupted = broadcast_if_small(checkpointed(coverage.where("is_interrupted").select(SERIES)))
-    older = panel.where(F.col(DATE) < start).join(interrupted, SERIES, "left_semi")
-    return panel.where(F.col(DATE) >= start).unionByName(older)
+    recent, older = panel.where(F.col(DATE) >= start), panel.where(F.col(DATE) < start)
+    day_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.datediff(DATE, start))
+    n_lead_in = F.bit_count(F.bit_or(F.when(F.col(DATE) < first_day, day_bit).otherwise(0)))
+    is_short = (F.max(DATE) >= first_day) & (n_lead_in < WARM_UP_ROWS)
+    short = recent.groupBy(SERIES).agg(is_short.alias("is_short")).where("is_short").select(SERIES)
+
+    last_dates = F.slice(F.sort_array(F.collect_set(DATE), asc=False), 1, WARM_UP_ROWS)
+    reach = with_keys_in(older, checkpointed(short)).groupBy(SERIES)
+    interrupted = checkpointed(reach.agg(F.array_min(last_dates).alias(DATE)))
+    oldest, _ = date_range(interrupted)
+    if oldest is None:
+        return recent
+    needed = older.where(F.col(DATE) >= date_literal(oldest))
+    return recent.unionByName(with_keys_in(needed, interrupted.select(SERIES)))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 32 * 1024 * 1024
+MAX_LISTED_KEYS = 500
 _ROW_OVERHEAD_BYTES = 32
 _LANE = "_lane"
 
@@ -23,6 +24,19 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Dat
     return F.broadcast(rows) if size <= max_bytes else rows
 
 
+def with_keys_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match one of the `keys`, which should be a stored table.
+
+    Few keys are also named as constants, which let a scan skip the row groups without them.
+    """
+    listed = keys.limit(MAX_LISTED_KEYS + 1).collect()
+    if len(listed) > MAX_LISTED_KEYS:
+        return rows.join(broadcast_if_small(keys), keys.columns, "left_semi")
+    for name in keys.columns:
+        rows = rows.where(F.col(name).isin({key[name] for key in listed}))
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+
+
 def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> list[Row]:
     """All rows of a table that is small by design; an error, not a part, if it is not."""
     found = rows.limit(max_rows + 1).collect()

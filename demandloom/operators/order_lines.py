@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from demandloom.columns import DATE, SERIES_DAY
 from demandloom.functions.arithmetic import flag, total
+from demandloom.operators.joins import broadcast_if_small
 
 LARGEST_SMALL_SIZE = 25
 PROMOTION_DISCOUNT = 0.1
@@ -36,8 +37,8 @@ def daily_demand(lineitem: DataFrame, products: DataFrame, warehouses: DataFrame
     return (
         lineitem.dropna(subset=["l_shipdate"])
         .withColumn(DATE, F.to_date("l_shipdate"))
-        .join(products, "l_partkey")
-        .join(warehouses, "l_suppkey")
+        .join(broadcast_if_small(products), "l_partkey")
+        .join(broadcast_if_small(warehouses), "l_suppkey")
         .groupBy(*SERIES_DAY, "category")
         .agg(
             total(quantity).cast("bigint").alias("demand_units"),

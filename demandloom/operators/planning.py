@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from demandloom.columns import DATE, SERIES, SERIES_DAY
 from demandloom.functions.dates import date_literal, days_since
 from demandloom.functions.stock import season_factor, standard_policy, trend_factor
+from demandloom.operators.joins import broadcast_if_small
 from demandloom.operators.series import days_of
 
 POLICY_COLUMNS = ["lead_time_days", "reorder_point", "reorder_qty"]
@@ -15,9 +16,10 @@ POLICY_COLUMNS = ["lead_time_days", "reorder_point", "reorder_qty"]
 
 def with_base_units(series: DataFrame, products: DataFrame, warehouses: DataFrame) -> DataFrame:
     """Add planned daily `base_units` and `category` to the series that both catalogues know."""
+    catalogue = products.select("sku_id", "category", "base_demand")
     return (
-        series.join(products.select("sku_id", "category", "base_demand"), "sku_id")
-        .join(warehouses, "warehouse")
+        series.join(broadcast_if_small(catalogue), "sku_id")
+        .join(broadcast_if_small(warehouses), "warehouse")
         .withColumn("base_units", F.floor(F.col("base_demand") * F.col("demand_scale")))
         .drop("base_demand", "demand_scale")
     )

@@ -35,6 +35,12 @@ def promotion_calendar(periods: DataFrame, first: date | None, last: date | None
     )
 
 
+def days_by_product(panel: DataFrame, *columns: str) -> DataFrame:
+    """One row per series day. Copies collapse in the shuffle that the calendar join needs."""
+    warehouses = F.collect_set(F.struct("warehouse", *columns)).alias("warehouses")
+    return panel.groupBy(PRODUCT_DAY).agg(warehouses).select(*PRODUCT_DAY, F.inline("warehouses"))
+
+
 def flag_planned_days(days: DataFrame, calendar: DataFrame) -> DataFrame:
     """Whether each series day was planned as a promotion, and whether that is what happened."""
     planned, promoted = F.isnotnull("n_periods"), F.col("promotion") == 1

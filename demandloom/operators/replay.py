@@ -6,7 +6,7 @@ its way. Demand that stock can't serve is lost.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandloom.arrow_batches import list_column, list_rows, map_batches
@@ -17,6 +17,8 @@ from demandloom.operators.joins import salted_join
 POLICY_KEY = ["policy_id", *SERIES]
 _PARAMETERS = ["reorder_point", "reorder_qty", "lead_time_days"]
 _LEDGER = ["demand", "received", "served", "lost", "stock", "ordered"]
+_RUN_INPUTS = [*_PARAMETERS, "dates", "units"]
+_TOTALS = [*_LEDGER, "n_days", "stockout_days", "end_stock"]
 _POLICIES_PER_BATCH = 1024
 
 
@@ -24,23 +26,11 @@ def replay(policies: DataFrame, histories: DataFrame, *scenarios: str) -> DataFr
     """One row per workable policy, `scenario` and calendar day of the policy's series.
 
     A scenario is a demand column of the histories; missing, null and negative demand count as 0.
-    Days depend on each other but policies don't, so each policy gets its own copy of its series'
-    history, and a series with very many candidates is spread over the cluster.
     """
-    workable = policies.where((F.col("reorder_qty") >= 1) & (F.col("lead_time_days") >= 1))
-    demands = F.array([f"days.{scenario}" for scenario in scenarios])
-    schedules = histories.select(
-        *SERIES,
-        F.col(f"days.{DATE}").alias("dates"),
-        F.map_from_arrays(F.lit(list(scenarios)), demands).alias("demands"),
-    )
-    runs = salted_join(workable, schedules, SERIES, salt="policy_id").select(
-        "*", F.get("dates", 0).alias("first_date"), F.explode("demands").alias("scenario", "units")
-    )
     ledgers = map_batches(
-        runs,
-        _run_policies,
-        inputs=[*_PARAMETERS, "dates", "units"],
+        _runs(policies, histories, scenarios).withColumn("first_date", F.get("dates", 0)),
+        _daily_lists,
+        inputs=_RUN_INPUTS,
         keep=[*POLICY_KEY, "scenario", "first_date"],
         adds=", ".join(f"{name} array<bigint>" for name in _LEDGER),
         batch_rows=_POLICIES_PER_BATCH,
@@ -58,8 +48,54 @@ def replay(policies: DataFrame, histories: DataFrame, *scenarios: str) -> DataFr
     )
 
 
-def _run_policies(batch: pa.RecordBatch) -> list[pa.Array]:
-    """Advance all policies of a batch together, one day at a time."""
+def replay_totals(policies: DataFrame, histories: DataFrame, *scenarios: str) -> DataFrame:
+    """The sums of a `replay` per policy and `scenario`, with the histories' other columns.
+
+    They are taken inside the task that replays the policy, so its days never become rows.
+    """
+    return map_batches(
+        _runs(policies, histories, scenarios),
+        _totals,
+        inputs=_RUN_INPUTS,
+        keep=["policy_id", *histories.drop("days").columns, "scenario"],
+        adds=", ".join(f"{name} bigint" for name in _TOTALS),
+        batch_rows=_POLICIES_PER_BATCH,
+    )
+
+
+def _runs(policies: DataFrame, histories: DataFrame, scenarios: tuple[str, ...]) -> DataFrame:
+    """One row per workable policy and `scenario`, with the `dates` and `units` of its demand.
+
+    Days depend on each other but policies don't, so each policy gets its own copy of its series'
+    history, and a series with very many candidates is spread over the cluster.
+    """
+    workable = policies.where((F.col("reorder_qty") >= 1) & (F.col("lead_time_days") >= 1))
+    demands = F.array([f"days.{scenario}" for scenario in scenarios])
+    schedules = histories.select(
+        *histories.drop("days").columns,
+        F.col(f"days.{DATE}").alias("dates"),
+        F.map_from_arrays(F.lit(list(scenarios)), demands).alias("demands"),
+    )
+    paired = salted_join(workable, schedules, SERIES, salt="policy_id")
+    return paired.select("*", F.explode("demands").alias("scenario", "units"))
+
+
+def _daily_lists(batch: pa.RecordBatch) -> list[pa.Array]:
+    ledger, n_days = _run_policies(batch)
+    return [list_column(values.T, n_days) for values in ledger]
+
+
+def _totals(batch: pa.RecordBatch) -> list[pa.Array]:
+    ledger, n_days = _run_policies(batch)
+    ledger *= np.arange(n_days.max())[:, None] < n_days
+    daily = dict(zip(_LEDGER, ledger))
+    end_stock = daily["stock"][n_days - 1, np.arange(batch.num_rows)]
+    totals = [*ledger.sum(axis=1), n_days, np.count_nonzero(daily["lost"], axis=0), end_stock]
+    return list(map(pa.array, totals))
+
+
+def _run_policies(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """A ledger by column, day and policy, and each policy's days. All advance together."""
     point, quantity, lead_time = (batch[name].to_numpy() for name in _PARAMETERS)
     day_nos = [(dates - dates[0]).astype(int) for dates in list_rows(batch["dates"])]
     n_days = np.array([days[-1] + 1 for days in day_nos])
@@ -84,54 +120,69 @@ def _run_policies(batch: pa.RecordBatch) -> list[pa.Array]:
         ordered_on[orders] = day
         is_waiting |= orders
     lost[1:] = demand[1:] - served[1:]
-    return [list_column(values.T, n_days) for values in ledger]
+    return ledger, n_days
 
 
-def policy_figures(replayed: DataFrame) -> DataFrame:
+def policy_figures(totals: DataFrame) -> DataFrame:
     """Service, stock and ordering figures per policy."""
-    stockout_days = F.count_if(F.col("lost") > 0)
-    return replayed.groupBy(POLICY_KEY).agg(
-        F.count("*").alias("n_days"),
-        F.sum("served").alias("served_units"),
-        F.sum("lost").alias("lost_units"),
-        stockout_days.alias("stockout_days"),
-        (100.0 * stockout_days / F.count("*")).alias("stockout_day_pct"),
-        F.avg("stock").alias("mean_stock"),
-        F.max_by("stock", DATE).alias("end_stock"),
-        F.sum("ordered").alias("orders_placed"),
+    return totals.select(
+        *POLICY_KEY,
+        "n_days",
+        F.col("served").alias("served_units"),
+        F.col("lost").alias("lost_units"),
+        "stockout_days",
+        (100.0 * F.col("stockout_days") / F.col("n_days")).alias("stockout_day_pct"),
+        _mean_stock(),
+        "end_stock",
+        F.col("ordered").alias("orders_placed"),
     )
 
 
-def best_policies(figures: DataFrame, days: DataFrame) -> DataFrame:
-    """Each series' policy with the fewest lost units, then the least stock, against the record."""
-    best = figures.groupBy(SERIES).agg(
-        F.count("*").alias("n_candidates"),
-        F.min(F.struct("lost_units", "mean_stock", "policy_id")).alias("best"),
+def _mean_stock() -> Column:
+    return (F.col("stock") / F.col("n_days")).alias("mean_stock")
+
+
+def with_record(histories: DataFrame) -> DataFrame:
+    """Add the lost units and the mean stock that each history recorded."""
+
+    def summed(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0).cast("bigint"), lambda so_far, value: so_far + value)
+
+    levels = F.array_compact("days.inventory_level")
+    return histories.withColumns(
+        {
+            "recorded_lost_units": summed(F.array_compact("days.stockout_units")),
+            "recorded_mean_stock": F.try_divide(summed(levels), F.size(levels)),
+        }
     )
-    recorded = days.groupBy(SERIES).agg(
-        F.sum("stockout_units").alias("recorded_lost_units"),
-        F.avg("inventory_level").alias("recorded_mean_stock"),
+
+
+def best_policies(totals: DataFrame) -> DataFrame:
+    """Each series' policy with the fewest lost units, then the least stock, against its record."""
+    record = ["recorded_lost_units", "recorded_mean_stock"]
+    merits = F.struct(F.col("lost").alias("lost_units"), _mean_stock(), "policy_id")
+    best = totals.groupBy(*SERIES, *record).agg(
+        F.count("*").alias("n_candidates"), F.min(merits).alias("best")
     )
-    return best.join(recorded, SERIES).select(
+    return best.select(
         *SERIES,
         "n_candidates",
         "best.policy_id",
         "best.lost_units",
         "best.mean_stock",
-        "recorded_lost_units",
-        "recorded_mean_stock",
+        *record,
         (F.col("recorded_lost_units") - F.col("best.lost_units")).alias("units_saved"),
     )
 
 
-def compare_scenarios(replayed: DataFrame, stressed_scenario: str) -> DataFrame:
+def compare_scenarios(totals: DataFrame, stressed_scenario: str) -> DataFrame:
     """Per policy, its losses on the stressed demand beside those in the other scenario."""
     stressed = F.col("scenario") == stressed_scenario
-    demand, lost = F.col("demand"), F.col("lost")
-    return replayed.groupBy(POLICY_KEY).agg(
+    demand, lost, stockout_days = F.col("demand"), F.col("lost"), F.col("stockout_days")
+    return totals.groupBy(POLICY_KEY).agg(
         F.sum(F.when(stressed, demand).otherwise(-demand)).alias("extra_demand"),
         total(F.when(~stressed, lost)).alias("lost_units"),
-        F.count_if(~stressed & (lost > 0)).alias("stockout_days"),
+        total(F.when(~stressed, stockout_days)).alias("stockout_days"),
         total(F.when(stressed, lost)).alias("stressed_lost_units"),
-        F.count_if(stressed & (lost > 0)).alias("stressed_stockout_days"),
+        total(F.when(stressed, stockout_days)).alias("stressed_stockout_days"),
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from demandloom.operators import planning, promotions, replay
-from demandloom.operators.series import date_range, days_of, distinct_days, series_histories
+from demandloom.operators.series import date_range, distinct_days, series_histories
 from demandloom.sources.tables import read_panel, read_table
 
 
@@ -19,13 +19,13 @@ def _with_base_units(spark: SparkSession, data_dir: str, series: DataFrame) -> D
 
 def promo_calendar_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every series day, whether a promotion was planned and whether one ran."""
-    days = distinct_days(read_panel(spark, data_dir), "promotion")
+    days = promotions.days_by_product(read_panel(spark, data_dir), "promotion")
     return promotions.flag_planned_days(days, _calendar(spark, data_dir))
 
 
 def promo_uplift_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series day's demand had all planned promotions run."""
-    days = distinct_days(read_panel(spark, data_dir), "demand_units", "promotion")
+    days = promotions.days_by_product(read_panel(spark, data_dir), "demand_units", "promotion")
     return promotions.apply_planned_uplift(days, _calendar(spark, data_dir))
 
 
@@ -57,16 +57,17 @@ def policy_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def policy_replay_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate policy's lost units, stockout days, mean stock and orders."""
-    return replay.policy_figures(policy_replay(spark, data_dir))
+    policies = read_table(spark, data_dir, "reorder_policies")
+    histories = series_histories(read_panel(spark, data_dir), "demand_units")
+    return replay.policy_figures(replay.replay_totals(policies, histories, "demand_units"))
 
 
 def best_policy_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' best candidate policy, beside the stockouts and stock that were recorded."""
     policies = read_table(spark, data_dir, "reorder_policies")
     readings = ["demand_units", "inventory_level", "stockout_units"]
-    histories = series_histories(read_panel(spark, data_dir), *readings)
-    figures = replay.policy_figures(replay.replay(policies, histories, "demand_units"))
-    return replay.best_policies(figures, days_of(histories))
+    histories = replay.with_record(series_histories(read_panel(spark, data_dir), *readings))
+    return replay.best_policies(replay.replay_totals(policies, histories, "demand_units"))
 
 
 def promo_stress_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,5 +75,5 @@ def promo_stress_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     policies = read_table(spark, data_dir, "reorder_policies")
     scenarios = ["demand_units", "what_if_demand"]
     histories = series_histories(promo_uplift_what_if(spark, data_dir), *scenarios)
-    replayed = replay.replay(policies, histories, *scenarios)
-    return replay.compare_scenarios(replayed, "what_if_demand")
+    totals = replay.replay_totals(policies, histories, *scenarios)
+    return replay.compare_scenarios(totals, "what_if_demand")

@@ -1,5 +1,5 @@
 WITH numbers AS (
-    SELECT COLUMNS('_lag_|_roll_|momentum|stock_cover|stockout_rate|days_to_year_end')::DOUBLE
+    SELECT COLUMNS('lag|roll|momentum|stock_cover|stockout_rate|days_to_year_end')::DOUBLE
     FROM $build_feature_table
 )
 SELECT * FROM $column_statistics

@@ -11,11 +11,13 @@ from demandloom.operators.features import build_features, features_within, holdo
 from demandloom.operators.joins import broadcast_if_small, collect_bounded
 from demandloom.operators.ranking import with_rank
 from demandloom.operators.splits import HOLDOUT
+from demandloom.plans import planning
 from demandloom.plans.features import store_features
 from demandloom.scratch import shared_dir
 from demandloom.sources.outputs import OutputFolder
 from demandloom.sources.tables import read_panel
 from tests.comparison import assert_same_rows
+from tests.rows import day, land, series
 
 
 def plan_of(rows, capsys, mode="formatted"):
@@ -36,6 +38,48 @@ def test_holdout_features_read_only_recent_dates_and_needed_columns(spark, sampl
     assert "product_name" not in plan
 
 
+def test_older_rows_are_read_only_for_interrupted_series_and_no_further_back(
+    spark, tmp_path, capsys
+):
+    interrupted = series([1] * 100, "B", age=300) + series([1] * 5, "B")
+    data_dir = land(tmp_path, inventory_days=series([1] * 500) + interrupted + series([1], "new"))
+    features = holdout_features(read_panel(spark, data_dir))
+
+    _, older = re.findall("PushedFilters: .*", plan_of(features, capsys))
+    assert f"GreaterThanOrEqual(demand_date,{day(327)})" in older and "EqualTo(sku_id,B)" in older
+    assert features.where("sku_id = 'B'").count() == 5
+
+
+@pytest.fixture(scope="module")
+def without_auto_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+@pytest.mark.parametrize(
+    "job", ["policy_replay_kpis", "best_policy_per_series", "promo_stress_replay"]
+)
+def test_replay_summaries_scan_the_panel_once_and_make_no_day_rows(
+    without_auto_broadcast, sample_dir, capsys, job
+):
+    plan = plan_of(getattr(planning, job)(without_auto_broadcast, sample_dir), capsys)
+    assert plan.count("inventory_days.parquet") == 1
+    assert "Generate" not in plan[: plan.index("MapInArrow")]
+
+
+def test_planned_days_need_one_shuffle_of_the_panel(without_auto_broadcast, sample_dir, capsys):
+    plan = plan_of(planning.promo_uplift_what_if(without_auto_broadcast, sample_dir), capsys)
+    keys = re.findall(r"hashpartitioning\((\w+)#\w+, (\w+)", plan)
+    assert keys.count(("sku_id", "demand_date")) == 1 and ("sku_id", "warehouse") not in keys
+
+
+@pytest.mark.parametrize("job", ["seasonal_trend_projection", "policy_parameters"])
+def test_no_shuffle_is_by_warehouse_alone(without_auto_broadcast, sample_dir, capsys, job):
+    plan = plan_of(getattr(planning, job)(without_auto_broadcast, sample_dir), capsys)
+    assert "hashpartitioning(sku_id" in plan and "hashpartitioning(warehouse" not in plan
+
+
 def test_a_stored_holdout_is_read_from_its_own_quarters(spark, awkward_dir, tmp_path, capsys):
     features = build_features(read_panel(spark, awkward_dir))
     stored = store_features(features, OutputFolder(spark, str(tmp_path)))
