@@ -1,47 +1,91 @@
 """Jobs that keep stored tables up to date with late and corrected stock reports.
 
-Given the same `out_dir` again, they carry on from what is stored there.
+Reports change the panel, the panel changes the features, and the features change the forecasts.
+Each table's version is that of the panel which it reflects. So given the same `out_dir` again, a
+job catches up from wherever it was stopped, and without news it writes nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from demandloom.columns import READINGS, SERIES, SERIES_DAY
+from demandloom.columns import DATE, READINGS, SERIES, SERIES_DAY
+from demandloom.functions.dates import date_literal
+from demandloom.models.saved_model import SavedModel
 from demandloom.operators import corrections
-from demandloom.operators.joins import broadcast_if_small
-from demandloom.operators.rolling import with_history_features
+from demandloom.operators.features import build_features
+from demandloom.operators.rolling import HISTORY_FEATURES
+from demandloom.operators.series import latest_date
+from demandloom.operators.splits import holdout_cutoff
 from demandloom.scratch import checkpointed
 from demandloom.sources.keyed_table import KeyedTable
 from demandloom.sources.outputs import OutputFolder, job_folder
+from demandloom.sources.quarantine import quarantine_reports
 from demandloom.sources.tables import read_panel, read_table
 
+_SPELLS = "attribute_spells"
+
 
 def stored_panel(panel: DataFrame, folder: OutputFolder) -> KeyedTable:
-    """The table that takes the reports. On first use it is filled from `panel`."""
+    """The table that takes the reports, with all panel columns. On first use `panel` fills it."""
     initial = corrections.unreported_panel(panel)
     stored = KeyedTable(folder.subfolder("panel"), initial.schema, SERIES_DAY)
     if stored.version() is None:
+        folder.write(_SPELLS, corrections.attribute_spells(panel))
         stored.create(initial)
     return stored
 
 
-def merge_reports(stored: KeyedTable, reports: DataFrame, folder: OutputFolder) -> None:
+def stored_features(panel: KeyedTable, folder: OutputFolder) -> KeyedTable:
+    """The table of all 49 feature columns. On first use it is built from the unmerged panel."""
+    initial = build_features(panel.read(before=1))
+    features = KeyedTable(folder.subfolder("features"), initial.schema, SERIES_DAY)
+    if features.version() is None:
+        features.create(initial)
+    return features
+
+
+def merge_reports(
+    panel: KeyedTable, reports: DataFrame, folder: OutputFolder, admit_new_series: bool = True
+) -> None:
     """Upsert the reports that are news to the stored panel, and quarantine the unusable ones."""
-    version = stored.version() + 1
-    folder.write(f"quarantine/merge={version}", corrections.unusable_reports(reports))
-    winners = checkpointed(corrections.winning_reports(reports))
-    known = stored.read(matching=broadcast_if_small(winners.select(SERIES_DAY)))
-    stored.upsert(version, corrections.panel_changes(winners, known))
+    spells = folder.read(_SPELLS)
+    refused, winners = corrections.unusable_reports(reports), corrections.winning_reports(reports)
+    if not admit_new_series:
+        refused = refused.unionByName(corrections.stray_reports(reports, spells))
+        winners = winners.join(spells, SERIES, "left_semi")
+    quarantine_reports(refused, folder)
+    winners = checkpointed(winners)
+    known = panel.read(matching=winners.select(SERIES_DAY))
+    changes = checkpointed(corrections.panel_changes(winners, known, spells))
+    if not changes.isEmpty():
+        panel.upsert(panel.version() + 1, changes)
+
+
+def update_features(features: KeyedTable, panel: KeyedTable) -> None:
+    """Recompute the rows that the panel's changes affect. Keys alone tell which days that takes."""
+    if features.version() == panel.version():
+        return
+    reported = panel.read(matching=checkpointed(panel.keys_changed_after(features.version())))
+    changed = checkpointed(reported.where(F.col("outcome") != "unchanged").select(SERIES_DAY))
+    keys = panel.read(matching=changed.select(SERIES).distinct()).select(SERIES_DAY)
+    near = checkpointed(corrections.days_near_changes(keys, changed))
+    days = panel.read(matching=near.select(SERIES_DAY)).join(near, SERIES_DAY)
+    features.upsert(panel.version(), corrections.feature_changes(days), "NOT is_warm")
 
 
 def upsert_stock_reports(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge new, late and corrected reports into the stored panel, and say what each changed."""
+    """Merge new, late and corrected reports into the stored panel, and say what each changed.
+
+    An inserted day takes its name, category, cost and policy from its series' latest earlier row in
+    the original panel, or else its earliest. In a series that only reports know, they are null.
+    """
     folder = job_folder(spark, "upsert_stock_reports", out_dir)
-    stored = stored_panel(read_panel(spark, data_dir), folder)
-    merge_reports(stored, read_table(spark, data_dir, "stock_reports"), folder)
-    return stored.read().select(*SERIES_DAY, *READINGS, "report_id", "outcome")
+    panel = stored_panel(read_panel(spark, data_dir), folder)
+    merge_reports(panel, read_table(spark, data_dir, "stock_reports"), folder)
+    return panel.read().select(*SERIES_DAY, *READINGS, "report_id", "outcome")
 
 
 def refresh_changed_features(
@@ -49,20 +93,49 @@ def refresh_changed_features(
 ) -> DataFrame:
     """Merge the reports, and recompute only the stored feature rows that they affect.
 
-    The feature table's version is the panel version that it reflects, so a refresh that was
-    stopped between the two tables catches up on the next run.
+    All columns are stored; the readings and the features that depend on them are returned.
     """
     folder = job_folder(spark, "refresh_changed_features", out_dir)
-    stored = stored_panel(read_panel(spark, data_dir), folder)
-    unmerged = with_history_features(stored.read(before=1)).where("is_warm")
-    initial = unmerged.select(corrections.READING_FEATURE_COLUMNS)
-    features = KeyedTable(folder.subfolder("features"), initial.schema, SERIES_DAY)
-    if features.version() is None:
-        features.create(initial)
+    panel = stored_panel(read_panel(spark, data_dir), folder)
+    features = stored_features(panel, folder)
+    merge_reports(panel, read_table(spark, data_dir, "stock_reports"), folder)
+    update_features(features, panel)
+    return features.read().select(*SERIES_DAY, *READINGS, *HISTORY_FEATURES)
+
+
+def rescore_after_corrections(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Carry the reports through panel, features and model, and show which forecasts they changed.
+
+    Forecasts start with the unmerged panel's holdout and go on into newly reported days. Each is
+    'added', 'withdrawn', 'revised' or 'unchanged' against the one before any report. Reports on a
+    series that the panel doesn't know are quarantined, since the model needs its attributes.
+    """
+    folder = job_folder(spark, "rescore_after_corrections", out_dir)
+    model = SavedModel.load(spark, model_dir or data_dir)
+    panel = stored_panel(read_panel(spark, data_dir), folder)
+    features = stored_features(panel, folder)
+    schema = StructType([features.schema[name] for name in SERIES_DAY]).add("predicted", "double")
+    forecasts = KeyedTable(folder.subfolder("forecasts"), schema, SERIES_DAY)
+    is_first_run = forecasts.version() is None
+    unmerged = (features if is_first_run else forecasts).read(before=1)
+    is_forecast = F.col(DATE) > date_literal(holdout_cutoff(latest_date(unmerged)))
+    if is_first_run:
+        forecasts.create(model.score(unmerged.where(is_forecast), SERIES_DAY))
+
+    reports = read_table(spark, data_dir, "stock_reports")
+    merge_reports(panel, reports, folder, admit_new_series=False)
+    update_features(features, panel)
+    if forecasts.version() != features.version():
+        stale = checkpointed(features.keys_changed_after(forecasts.version()).where(is_forecast))
+        rescored = model.score(features.read(matching=stale), SERIES_DAY)
+        changes = stale.join(rescored, SERIES_DAY, "left")
+        forecasts.upsert(features.version(), changes, delete_where="predicted IS NULL")
 
-    merge_reports(stored, read_table(spark, data_dir, "stock_reports"), folder)
-    changed_days = stored.changes_after(features.version()).where(F.col("outcome") != "unchanged")
-    changed_series = broadcast_if_small(changed_days.select(SERIES).distinct())
-    changes = corrections.feature_changes(stored.read(matching=changed_series), changed_days)
-    features.upsert(stored.version(), changes, delete_where="NOT is_warm")
-    return features.read()
+    actuals = panel.read().where(is_forecast).withColumnRenamed("demand_units", "actual")
+    return (
+        corrections.forecast_changes(forecasts.read(before=1), forecasts.read())
+        .join(actuals.select(*SERIES_DAY, "actual"), SERIES_DAY)
+        .select(*SERIES_DAY, "actual", "previous_pred", "predicted", "outcome")
+    )

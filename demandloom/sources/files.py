@@ -1,4 +1,6 @@
-"""Looking at files, on whichever file system Spark is configured to reach."""
+"""Listing files and keeping small ones, on whichever file system Spark is configured to reach."""
+
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -36,3 +38,19 @@ def fingerprint(spark: SparkSession, table: str) -> str:
     modified = max(status.getModificationTime() for status in [own, *markers])
     full_path = own.getPath().toString()
     return f"{full_path} files={content.getFileCount()} bytes={content.getLength()} at={modified}"
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, source = _locate(spark, path)
+    with closing(file_system.open(source)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which appears whole or not at all."""
+    file_system, target = _locate(spark, path)
+    _, draft = _locate(spark, f"{path}.draft")
+    with closing(file_system.create(draft, True)) as stream:
+        stream.write(text.encode())
+    if file_system.exists(target) or not file_system.rename(draft, target):
+        raise FileExistsError(f"{path} has been written by someone else")

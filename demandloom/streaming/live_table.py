@@ -56,6 +56,3 @@ class LiveTable(ABC):
     ) -> KeyedTable:
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         return KeyedTable(self.folder.subfolder(name), declared, key, precedence)
-
-    def quarantine(self, rows: DataFrame, batch_no: int) -> None:
-        self.folder.write(f"quarantine/batch={batch_no}", rows)

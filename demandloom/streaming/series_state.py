@@ -39,7 +39,8 @@ class NextDayFeatures(LiveTable):
         return corrections.usable_reports(stream).select(*SERIES, *_REPORTED_DAY)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        stored = self.result.read(before=batch_no, matching=batch.select(SERIES).distinct())
+        touched = checkpointed(batch.select(SERIES).distinct())
+        stored = self.result.read(before=batch_no, matching=touched)
         reports = stored.select(*SERIES, F.inline("recent")).unionByName(batch)
         newest_first = F.sort_array(F.collect_list(F.struct(_REPORTED_DAY)), asc=False)
         series = (

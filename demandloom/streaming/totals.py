@@ -1,32 +1,66 @@
 """Streams that keep totals in which a correction replaces the report that it corrects."""
 
-from pyspark.sql import DataFrame, SparkSession
+from abc import abstractmethod
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandloom.columns import DATE, SERIES_DAY
+from demandloom.functions import metrics
 from demandloom.functions.arithmetic import total
 from demandloom.functions.stock import stockout_flag
 from demandloom.operators import corrections
-from demandloom.operators.accuracy import accuracy_by, with_category
-from demandloom.operators.joins import broadcast_if_small
-from demandloom.scratch import cached
+from demandloom.operators.accuracy import with_category
+from demandloom.operators.joins import broadcast_if_small, with_keys_in
+from demandloom.scratch import cached, checkpointed
+from demandloom.sources.keyed_table import KeyedTable
 from demandloom.sources.outputs import OutputFolder, job_folder
 from demandloom.sources.tables import read_table, stream_table
 from demandloom.streaming.live_table import LiveTable
 
-CATEGORY_DAY = [DATE, "category"]
-
 
-class CategoryDemand(LiveTable):
-    """Demand and stockouts per day and category.
+class RunningTotals(LiveTable):
+    """Sums over the winning reports, per key of the `result`.
 
-    A batch adds its winners and takes back the reports that they replace, so the reports that it
-    doesn't touch are never aggregated again.
+    A batch adds its winners and takes back the `counted` reports that they replace, so the reports
+    that it doesn't touch are never aggregated again. A group goes once it is `emptied`.
     """
 
+    counted: KeyedTable
+    emptied: str
+
+    @abstractmethod
+    def countable(self, winners: DataFrame) -> DataFrame:
+        """Those of a batch's winners that count, with the columns of `counted`."""
+
+    @abstractmethod
+    def sums(self) -> dict[str, Column]:
+        """The aggregates. They must be exact, so that taking one back leaves no residue."""
+
+    def apply(self, batch: DataFrame, batch_no: int) -> None:
+        winners, key = checkpointed(corrections.winning_reports(batch)), self.result.key
+        counted = self.counted.read(before=batch_no, matching=winners.select(SERIES_DAY))
+        sums = self.sums().items()
+        with cached(corrections.superseding(self.countable(winners), counted)) as news:
+            replaced = news.where(F.isnotnull("previous")).select(*SERIES_DAY, "previous.*")
+            added = news.groupBy(key).agg(*(value.alias(name) for name, value in sums))
+            taken_back = replaced.groupBy(key).agg(*((-value).alias(name) for name, value in sums))
+            changes = checkpointed(added.unionByName(taken_back))
+            earlier = self.result.read(before=batch_no, matching=changes.select(key))
+            both = earlier.unionByName(changes).groupBy(key)
+            totals = both.agg(*(F.sum(name).alias(name) for name, _ in sums))
+            self.result.upsert(batch_no, totals, delete_where=self.emptied)
+            self.counted.upsert(batch_no, news)
+
+
+class CategoryDemand(RunningTotals):
+    """Demand and stockouts per day and category."""
+
+    emptied = "n_series = 0"
+
     def __init__(self, folder: OutputFolder, products: DataFrame):
         super().__init__(folder)
-        self.products = products
+        self.categories = broadcast_if_small(products.select("sku_id", "category"))
         self.counted = self.table(
             "counted_reports",
             "demand_date date, sku_id string, warehouse string, category string, report_id bigint,"
@@ -37,60 +71,75 @@ class CategoryDemand(LiveTable):
             "totals",
             "demand_date date, category string, n_series bigint, total_demand bigint,"
             " stockout_series bigint",
-            CATEGORY_DAY,
+            [DATE, "category"],
         )
 
-    def apply(self, batch: DataFrame, batch_no: int) -> None:
-        winners = with_category(corrections.winning_reports(batch), self.products)
-        reported_days = broadcast_if_small(batch.select(SERIES_DAY).distinct())
-        counted = self.counted.read(before=batch_no, matching=reported_days)
-        with cached(corrections.superseding(winners, counted)) as news:
-            replaced = news.where(F.isnotnull("previous")).select(DATE, "previous.*")
-            changes = _as_totals(news, sign=1).unionByName(_as_totals(replaced, sign=-1))
-            earlier = self.result.read(batch_no, matching=changes.select(CATEGORY_DAY).distinct())
-            measures = [F.sum(name).alias(name) for name in earlier.drop(*CATEGORY_DAY).columns]
-            totals = earlier.unionByName(changes).groupBy(CATEGORY_DAY).agg(*measures)
-            self.result.upsert(batch_no, totals, delete_where="n_series = 0")
-            self.counted.upsert(batch_no, news)
+    def countable(self, winners: DataFrame) -> DataFrame:
+        return with_category(winners, self.categories)
 
+    def sums(self) -> dict[str, Column]:
+        return {
+            "n_series": F.count("*"),
+            "total_demand": total("demand_units"),
+            "stockout_series": F.sum(stockout_flag()),
+        }
 
-def _as_totals(reports: DataFrame, sign: int) -> DataFrame:
-    return reports.groupBy(CATEGORY_DAY).agg(
-        (sign * F.count("*")).alias("n_series"),
-        (sign * total("demand_units")).alias("total_demand"),
-        (sign * F.sum(stockout_flag())).alias("stockout_series"),
-    )
 
-
-class ForecastAccuracy(LiveTable):
+class ForecastAccuracy(RunningTotals):
     """The published week's accuracy per warehouse.
 
-    Only reports on forecast days are kept, so what is stored never outgrows the prediction file.
-    Errors are summed afresh from those: taking back a float would leave a residue.
+    Only reports on forecast days are kept, so what is stored never outgrows the prediction file,
+    which is read when the stream starts. Errors are summed as decimals, their whole and their
+    fractional parts apart, so that neither huge nor tiny ones lose digits.
     """
 
+    emptied = "n_rows = 0"
+
     def __init__(self, folder: OutputFolder, week_forecasts: DataFrame):
         super().__init__(folder)
-        self.forecasts = week_forecasts.select(*SERIES_DAY, "multi_pred").dropna().distinct()
-        self.scored = self.table(
+        known = week_forecasts.select(*SERIES_DAY, "multi_pred").dropna().distinct()
+        self.forecasts = folder.write("forecasts", known.sortWithinPartitions(SERIES_DAY))
+        self.counted = self.table(
             "scored_reports",
             "demand_date date, sku_id string, warehouse string, report_id bigint,"
             " reported_at timestamp, actual bigint, multi_pred double",
             SERIES_DAY,
-            corrections.PRECEDENCE,
         )
-        self.result = self.table(
-            "accuracy",
-            "warehouse string, n_rows bigint, mape double, mae double, rmse double",
-            ["warehouse"],
+        parts = [
+            f"{name}_whole decimal(38, 0), {name}_fraction decimal(38, 24)" for name in _errors()
+        ]
+        columns = ["warehouse string, n_rows bigint, n_with_demand bigint", *parts]
+        self.result = self.table("accuracy", ", ".join(columns), ["warehouse"])
+
+    def countable(self, winners: DataFrame) -> DataFrame:
+        forecasts = with_keys_in(self.forecasts, winners.select(SERIES_DAY))
+        return winners.withColumnRenamed("demand_units", "actual").join(forecasts, SERIES_DAY)
+
+    def sums(self) -> dict[str, Column]:
+        sums = {"n_rows": F.count("actual"), "n_with_demand": F.count_if(F.col("actual") > 0)}
+        for name, error in _errors().items():
+            sums[f"{name}_whole"] = F.sum((error - error % 1).cast("decimal(38, 0)"))
+            sums[f"{name}_fraction"] = F.sum((error % 1).cast("decimal(38, 24)"))
+        return sums
+
+    def read(self) -> DataFrame:
+        def mean(name: str, count: str) -> Column:
+            parts = [F.col(f"{name}_{part}").cast("double") for part in ("whole", "fraction")]
+            return F.try_divide(sum(parts), F.col(count))
+
+        return self.result.read().select(
+            "warehouse",
+            "n_rows",
+            mean("percentage", "n_with_demand").alias("mape"),
+            mean("absolute", "n_rows").alias("mae"),
+            F.sqrt(mean("squared", "n_rows")).alias("rmse"),
         )
 
-    def apply(self, batch: DataFrame, batch_no: int) -> None:
-        winners = corrections.winning_reports(batch).withColumnRenamed("demand_units", "actual")
-        self.scored.upsert(batch_no, winners.join(self.forecasts, SERIES_DAY))
-        touched = broadcast_if_small(batch.select("warehouse").distinct())
-        figures = accuracy_by(self.scored.read(matching=touched), "multi_pred", "warehouse")
-        self.result.upsert(batch_no, figures, delete_where="n_rows = 0")
+
+def _errors() -> dict[str, Column]:
+    miss = metrics.error("multi_pred")
+    percentage = F.when(F.col("actual") > 0, metrics.error_pct("multi_pred"))
+    return {"absolute": F.abs(miss), "squared": miss * miss, "percentage": percentage}
 
 
 def stream_category_demand(

@@ -9,6 +9,7 @@ from demandloom.operators.joins import latest_per_key
 from demandloom.schemas import PANEL_SCHEMA, SCHEMAS
 from demandloom.scratch import cached
 from demandloom.sources.outputs import OutputFolder, job_folder
+from demandloom.sources.quarantine import quarantine_reports
 from demandloom.sources.tables import stream_table
 from demandloom.streaming.live_table import LiveTable
 
@@ -23,7 +24,7 @@ class LoadedPanel(LiveTable):
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         with cached(csv_lines.classify_lines(batch)) as lines:
-            self.quarantine(csv_lines.rejected_lines(lines), batch_no)
+            self.folder.write(f"quarantine/batch={batch_no}", csv_lines.rejected_lines(lines))
             accepted = csv_lines.accepted_rows(lines)
             self.result.upsert(batch_no, latest_per_key(accepted, SERIES_DAY, ["line_id"]))
 
@@ -37,7 +38,7 @@ class LatestReadings(LiveTable):
         self.result = self.table("readings", schema, SERIES_DAY, corrections.PRECEDENCE)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        self.quarantine(corrections.unusable_reports(batch), batch_no)
+        quarantine_reports(corrections.unusable_reports(batch), self.folder)
         self.result.upsert(batch_no, corrections.winning_reports(batch))
 
 

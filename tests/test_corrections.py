@@ -1,10 +1,32 @@
-from demandloom.plans.corrections import refresh_changed_features, upsert_stock_reports
+import pytest
+
+from demandloom.models.saved_model import SavedModel
+from demandloom.models.scoring import score_days
+from demandloom.operators.features import build_features
+from demandloom.plans.corrections import (
+    refresh_changed_features,
+    rescore_after_corrections,
+    stored_features,
+    stored_panel,
+    upsert_stock_reports,
+)
+from demandloom.sources.outputs import OutputFolder
+from demandloom.sources.quarantine import quarantine_table
+from demandloom.sources.tables import read_panel
 from demandloom.sql_definitions import sql_definition
+from demandloom.streaming.upserts import stream_report_upserts
 from tests.awkward_tables import awkward_panel, awkward_reports
 from tests.comparison import assert_same_rows, run_sql
 from tests.rows import day, land, report, series
 from tests.stops import stopped_after_writing
 
+UNUSABLE = [(605, "missing demand_date"), (606, "missing sku_id")]
+
+
+def quarantined(spark, out_dir):
+    rows = quarantine_table(OutputFolder(spark, str(out_dir))).read()
+    return sorted(rows.select("report_id", "reason").collect())
+
 
 def test_merging_newest_reports_first_gives_the_same_panel(spark, awkward_dir, tmp_path):
     reports = sorted(awkward_reports(), key=lambda row: row["reported_at"], reverse=True)
@@ -14,11 +36,31 @@ def test_merging_newest_reports_first_gives_the_same_panel(spark, awkward_dir, t
 
     expected = run_sql(sql_definition("upsert_stock_reports"), awkward_dir)
     assert_same_rows(merged.drop("outcome"), expected.drop("outcome"))
-    quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine")
-    assert dict(quarantine.select("report_id", "reason").collect()) == {
-        605: "missing demand_date",
-        606: "missing sku_id",
-    }
+    assert quarantined(spark, tmp_path / "out") == UNUSABLE
+
+
+@pytest.mark.parametrize("job", [upsert_stock_reports, stream_report_upserts])
+def test_a_report_is_quarantined_once_after_a_stop_a_rerun_and_a_redelivery(spark, tmp_path, job):
+    reports = [report(1, 0), report(605, 0, age=None), report(606, 0, sku_id=None)]
+    data_dir = land(tmp_path, inventory_days=series([1]), stock_reports=reports * 2)
+    with stopped_after_writing("out/quarantine/"):
+        job(spark, data_dir, tmp_path / "out")
+    job(spark, data_dir, tmp_path / "out")
+    job(spark, land(tmp_path, stock_reports=reports), tmp_path / "out")
+
+    assert quarantined(spark, tmp_path / "out") == UNUSABLE
+    assert spark.read.parquet(f"{tmp_path}/out/quarantine/*-change").count() == 2
+
+
+def test_an_inserted_day_takes_the_attributes_of_the_row_before_it_or_the_first(spark, tmp_path):
+    panel = series([1], age=10, unit_cost=1.0) + series([1], age=5, unit_cost=None)
+    reports = [report(age, 0, age) for age in (20, 7, 5, 0)] + [report(30, 0, -1, "new")]
+    data_dir = land(tmp_path, inventory_days=panel, stock_reports=reports)
+    upsert_stock_reports(spark, data_dir, tmp_path)
+
+    merged = stored_panel(read_panel(spark, data_dir), OutputFolder(spark, data_dir)).read()
+    attributes = merged.orderBy("demand_date").select("unit_cost", "category").collect()
+    assert attributes == [*[(1.0, "Health")] * 3, *[(None, "Health")] * 2, (None, None)]
 
 
 def test_a_refresh_stopped_between_its_two_tables_catches_up(spark, awkward_dir, tmp_path):
@@ -27,6 +69,25 @@ def test_a_refresh_stopped_between_its_two_tables_catches_up(spark, awkward_dir,
     expected = run_sql(sql_definition("refresh_changed_features"), awkward_dir)
     assert_same_rows(refresh_changed_features(spark, awkward_dir, tmp_path), expected)
 
+    folder, model = OutputFolder(spark, str(tmp_path)), SavedModel.load(spark, awkward_dir)
+    panel = stored_panel(read_panel(spark, awkward_dir), folder)
+    refreshed, rebuilt = stored_features(panel, folder).read(), build_features(panel.read())
+    assert_same_rows(refreshed, rebuilt)
+    assert_same_rows(score_days(model, refreshed), score_days(model, rebuilt))
+
+
+def test_rescoring_in_batches_and_with_a_stop_gives_the_same_changes(spark, awkward_dir, tmp_path):
+    early = land(tmp_path, inventory_days=awkward_panel(), stock_reports=awkward_reports()[::2])
+    with stopped_after_writing("forecasts/0000000001-change"):
+        rescore_after_corrections(spark, early, tmp_path / "out", model_dir=awkward_dir)
+    changes = rescore_after_corrections(spark, awkward_dir, tmp_path / "out").toArrow()
+
+    assert_same_rows(changes, run_sql(sql_definition("rescore_after_corrections"), awkward_dir))
+    assert set(changes["outcome"].to_pylist()) == {"added", "withdrawn", "revised", "unchanged"}
+    strays = {row["report_id"] for row in awkward_reports() if row["sku_id"] == "new"}
+    unknown = [(report_id, "unknown series") for report_id in sorted(strays)]
+    assert quarantined(spark, tmp_path / "out") == unknown + UNUSABLE
+
 
 def test_a_refresh_rewrites_only_affected_rows_and_a_second_one_nothing(spark, tmp_path):
     data_dir = land(
@@ -35,7 +96,9 @@ def test_a_refresh_rewrites_only_affected_rows_and_a_second_one_nothing(spark, t
         stock_reports=[report(1, 0, age=100, demand_units=0), report(2, 0, sku_id="confirmed")],
     )
     first = refresh_changed_features(spark, data_dir, tmp_path)
+    files = set(tmp_path.rglob("*"))
     second = refresh_changed_features(spark, data_dir, tmp_path)
+    assert set(tmp_path.rglob("*")) == files
 
     rewritten = spark.read.parquet(f"{tmp_path}/features/*-change").collect()
     assert sorted(row.demand_date for row in rewritten) == [day(age) for age in range(100, 71, -1)]

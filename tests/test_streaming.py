@@ -5,29 +5,31 @@ from demandloom.sources.outputs import OutputFolder
 from demandloom.sources.tables import stream_table
 from demandloom.sql_definitions import sql_definition
 from demandloom.streaming.series_state import ReorderWatchlist, stream_next_day_features
+from demandloom.streaming.serving import stream_score_new_days
 from demandloom.streaming.totals import stream_category_demand, stream_forecast_accuracy
 from tests.awkward_tables import awkward_lines, awkward_reports
 from tests.comparison import assert_same_rows, run_sql
-from tests.rows import day, frame, land, report, series
+from tests.rows import day, frame, land, model_features, report, series, tree_nodes
 from tests.stops import stopped_after_writing
 
-# Each job, and the first table that one of its batches writes.
-FIRST_WRITES = {
+# Each job, and the last table that one of its batches writes.
+LAST_WRITES = {
     "stream_csv_drops": "panel",
     "stream_report_upserts": "readings",
-    "stream_category_demand": "totals",
+    "stream_category_demand": "counted_reports",
     "stream_forecast_accuracy": "scored_reports",
+    "stream_score_new_days": "forecasts",
     "stream_next_day_features": "features",
     "stream_reorder_watchlist": "watchlist",
 }
 
 
-@pytest.mark.parametrize("name", FIRST_WRITES)
+@pytest.mark.parametrize("name", LAST_WRITES)
 def test_batches_redelivery_and_a_crash_leave_the_result_unchanged(
     spark, awkward_dir, tmp_path, name
 ):
     job, data_dir, out_dir = find_jobs()[name], str(tmp_path), tmp_path / "out"
-    for table in ("inventory_days", "products", "week_forecasts"):
+    for table in ("inventory_days", "products", "week_forecasts", "model_features", "tree_nodes"):
         (tmp_path / f"{table}.parquet").symlink_to(f"{awkward_dir}/{table}.parquet")
 
     def deliver(part):
@@ -36,7 +38,7 @@ def test_batches_redelivery_and_a_crash_leave_the_result_unchanged(
     deliver(slice(2, None, 3))
     job(spark, data_dir, out_dir)
     deliver(slice(1, None, 3))
-    with stopped_after_writing(f"out/{FIRST_WRITES[name]}/"):
+    with stopped_after_writing(f"out/{LAST_WRITES[name]}/"):
         job(spark, data_dir, out_dir)
     deliver(slice(0, None, 3))
     deliver(slice(0, 9))
@@ -88,6 +90,33 @@ def test_a_correction_is_taken_back_from_the_category_that_it_was_counted_in(spa
     assert [tuple(row) for row in totals.collect()] == [(day(0), "Health", 1, 4, 0)]
 
 
+def test_a_huge_error_is_taken_back_without_a_residue(spark, tmp_path):
+    week = [row | {"multi_pred": 10.000001} for row in series([10, 10])]
+    mistaken = [report(1, 0, age=1), report(2, 0, demand_units=10**15)]
+    data_dir = land(tmp_path, stock_reports=mistaken, week_forecasts=week)
+    stream_forecast_accuracy(spark, data_dir, tmp_path / "out")
+    land(tmp_path, stock_reports=[report(3, 1)])
+
+    figures = stream_forecast_accuracy(spark, data_dir, tmp_path / "out").first()
+    assert list(figures) == pytest.approx(["North", 2, 1e-5, 1e-6, 1e-6])
+
+
+def test_a_late_day_revises_the_next_forecast_and_a_null_demand_removes_it(spark, tmp_path):
+    by_day_before = ("demand_lag_1d", 5.0, False, (1.0, 1), (9.0, 1))
+    land(tmp_path, model_features=model_features(), tree_nodes=tree_nodes(by_day_before))
+    data_dir = land(tmp_path, inventory_days=series([2] * 28))
+
+    def forecasts_after(line_id, age, demand):
+        text = f"{day(age)},A,Plain,Health,North,2.5,,3,50,200,{demand},90,0,0"
+        land(tmp_path, panel_lines=[{"line_id": line_id, "file_name": "a.csv", "line_text": text}])
+        scored = stream_score_new_days(spark, data_dir, tmp_path / "out")
+        return [(row.line_id, row.predicted) for row in sorted(scored.collect())]
+
+    assert forecasts_after(1, age=-2, demand=4) == [(1, 1.0)]
+    assert forecasts_after(2, age=-1, demand=8) == [(2, 1.0), (1, 9.0)]
+    assert forecasts_after(3, age=-1, demand="") == [(3, 1.0)]
+
+
 def test_a_missing_table_is_an_error_rather_than_an_empty_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="stock_reports"):
         stream_table(spark, str(tmp_path), "stock_reports")
