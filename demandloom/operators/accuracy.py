@@ -10,14 +10,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandloom.columns import SERIES, SERIES_DAY
+from demandloom.columns import DATE, SERIES, SERIES_DAY
 from demandloom.functions import metrics
 from demandloom.functions.arithmetic import total
 from demandloom.functions.dates import days_since
 from demandloom.operators.explorer import series_histograms
 from demandloom.operators.joins import collect_bounded, with_null_row
 from demandloom.operators.profiles import sketch_quantiles
-from demandloom.operators.series import series_order
+from demandloom.operators.series import series_order, whole_series
 
 ALL = "all"
 UNKNOWN_CATEGORY = "unknown"
@@ -199,18 +199,19 @@ def accuracy_over_horizon(
 
 def series_accuracy(forecasts: DataFrame, forecast: str) -> DataFrame:
     """Accuracy and bias per series."""
-    return (
-        forecasts.dropna(subset=["actual", forecast])
-        .groupBy(SERIES)
-        .agg(
-            F.count("*").alias("n_rows"),
-            metrics.mape(forecast).alias("mape"),
-            metrics.mae(forecast).alias("mae"),
-            F.avg("actual").alias("avg_actual"),
-            F.avg(forecast).alias("avg_predicted"),
-            F.avg(metrics.error(forecast)).alias("mean_error"),
-        )
-    )
+    figures = [value.alias(name) for name, value in _series_figures(forecast).items()]
+    scored = forecasts.dropna(subset=["actual", forecast])
+    return scored.groupBy(SERIES).agg(F.count("*").alias("n_rows"), *figures)
+
+
+def _series_figures(forecast: str) -> dict[str, Column]:
+    return {
+        "mape": metrics.mape(forecast),
+        "mae": metrics.mae(forecast),
+        "avg_actual": F.avg("actual"),
+        "avg_predicted": F.avg(F.when(F.isnotnull("actual"), F.col(forecast))),
+        "mean_error": F.avg(metrics.error(forecast)),
+    }
 
 
 def mape_matrix(series_mapes: DataFrame, products: DataFrame, warehouses: DataFrame) -> DataFrame:
@@ -225,18 +226,49 @@ def mape_matrix(series_mapes: DataFrame, products: DataFrame, warehouses: DataFr
     return with_product_name(rows.select("sku_id", mapes.alias("mapes")), products)
 
 
+def series_and_overall(forecasts: DataFrame, *figures: Column) -> DataFrame:
+    """The figures per series, and always over all rows, with a `level` that tells them apart."""
+    per_series = forecasts.groupBy(F.lit("series").alias("level"), *SERIES).agg(*figures)
+    overall = forecasts.agg(*(F.lit(ALL).alias(name) for name in ("level", *SERIES)), *figures)
+    return per_series.unionByName(overall)
+
+
+def series_page(scored: DataFrame, week: DataFrame) -> DataFrame:
+    """Each series' scored and seven-step days side by side, under the series' headline figures."""
+    overlay = week.select(*SERIES_DAY, "multi_pred", F.lit(True).alias("in_overlay"))
+    scored_day = F.when(F.isnotnull("predicted"), F.col(DATE))
+    figures = _series_figures("predicted")
+    return scored.join(overlay, SERIES_DAY, "full").select(
+        *SERIES_DAY,
+        F.min_by("product_name", scored_day).over(whole_series()).alias("product_name"),
+        "actual",
+        "predicted",
+        *_error_columns("predicted"),
+        "promotion",
+        F.isnotnull("in_overlay").alias("in_overlay"),
+        "multi_pred",
+        *(value.over(whole_series()).alias(name) for name, value in figures.items()),
+    )
+
+
 def error_rows(forecasts: DataFrame, forecast: str) -> DataFrame:
     """Every forecast with its place in its series, its error and the error's direction."""
-    miss = metrics.error(forecast)
     return forecasts.select(
         *SERIES_DAY,
         F.row_number().over(series_order()).alias("step"),
         "actual",
         F.col(forecast).alias("predicted"),
+        *_error_columns(forecast),
+    )
+
+
+def _error_columns(forecast: str) -> list[Column]:
+    miss = metrics.error(forecast)
+    return [
         miss.alias("error"),
         metrics.error_pct(forecast).alias("error_pct"),
         F.when(miss >= 0, "under").when(miss < 0, "over").alias("direction"),
-    )
+    ]
 
 
 def error_distribution(forecasts: DataFrame, forecast: str) -> DataFrame:

@@ -45,16 +45,18 @@ def trailing_mean() -> Column:
     return F.avg("demand_units").over(series_order().rowsBetween(1 - WEEK, 0)).alias("rolling_7d")
 
 
+def daily_readings(days: DataFrame) -> DataFrame:
+    """Each day's own name, readings and reorder point, with smoothed demand."""
+    cover = days_of_stock().alias("days_of_stock")
+    columns = ["product_name", *READINGS, cover, trailing_mean(), "reorder_point"]
+    return days.select(*SERIES_DAY, *columns)
+
+
 def series_charts(days: DataFrame) -> DataFrame:
-    """Daily readings with smoothed demand, under the name and reorder line of the first day."""
-    return days.select(
-        *SERIES_DAY,
-        F.first("product_name").over(series_order()).alias("product_name"),
-        *READINGS,
-        days_of_stock().alias("days_of_stock"),
-        trailing_mean(),
-        F.first("reorder_point").over(series_order()).alias("reorder_point"),
-    )
+    """The daily readings of a view, under the name and reorder line of its first day."""
+    heading = ["product_name", "reorder_point"]
+    first = {name: F.first(name).over(series_order()) for name in heading}
+    return daily_readings(days).withColumns(first)
 
 
 def demand_if_promotion_is(promotion: int) -> Column:

@@ -1,21 +1,27 @@
 """The tables behind a five-page dashboard, so that a page reads them and computes nothing."""
 
-from datetime import date
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandloom.columns import SERIES_DAY
+from demandloom.columns import DATE, SERIES, SERIES_DAY
 from demandloom.functions import metrics
 from demandloom.models import scoring
 from demandloom.models.saved_model import SavedModel
 from demandloom.operators import accuracy, explorer, overview
-from demandloom.operators.blending import WITHOUT_SEASONAL, with_blends
-from demandloom.operators.features import build_features, features_within
+from demandloom.operators.blending import SCORECARD, WITHOUT_SEASONAL, Ensemble, with_blends
+from demandloom.operators.features import (
+    build_features,
+    features_within,
+    latest_feature_date,
+    recent_features,
+)
 from demandloom.operators.series import distinct_days, latest_date
-from demandloom.operators.splits import HOLDOUT, TEST_WEEK
+from demandloom.operators.splits import HOLDOUT
+from demandloom.plans.blending import fresh_ensemble
 from demandloom.plans.features import store_features
-from demandloom.sources.outputs import job_folder
+from demandloom.sources.outputs import OutputFolder, job_folder
 from demandloom.sources.tables import read_panel, read_table
 
 
@@ -33,25 +39,40 @@ def explorer_page(features: DataFrame) -> dict[str, DataFrame]:
     viewed = explorer.in_view(features)
     return {
         "explorer/choices": explorer.view_choices(features),
-        "explorer/history": explorer.series_charts(features),
+        "explorer/history": explorer.daily_readings(features),
         "explorer/promotion_bands": explorer.promotion_bands(features),
         "explorer/series_figures": explorer.series_figures(viewed),
         "explorer/demand_histograms": explorer.demand_distribution(viewed),
     }
 
 
-def performance_page(
-    scored: DataFrame, week: DataFrame, latest: date | None
-) -> dict[str, DataFrame]:
-    last_week = scored.where(TEST_WEEK.of(latest)).join(week, SERIES_DAY)
-    shared = last_week.dropna(subset=["actual", "multi_pred"])
-    blended = with_blends(shared, {"gbt_multi": WITHOUT_SEASONAL})
+def performance_page(scored: DataFrame, ensemble: Ensemble) -> dict[str, DataFrame]:
+    """Four models on the test week, and the tree model's holdout by product and warehouse.
+
+    The cells of the matrix follow the names in `warehouses`, sorted.
+    """
+    series = accuracy.series_accuracy(scored, "gbt_pred")
+    known = scored.dropna(subset="actual")
+    first_name = F.min_by("product_name", F.struct(DATE, "warehouse")).alias("product_name")
+    products, warehouses = known.groupBy("sku_id").agg(first_name), known.select("warehouse")
     return {
-        "performance/models": accuracy.overall_accuracy(blended, ["gbt", "multi", "gbt_multi"]),
-        "performance/series": accuracy.series_accuracy(scored, "gbt_pred"),
+        "performance/models": accuracy.overall_accuracy(_test_week(ensemble), list(SCORECARD)),
+        "performance/scorecard": ensemble.scorecard(),
+        "performance/series": series,
+        "performance/mape_matrix": accuracy.mape_matrix(series, products, warehouses.distinct()),
+        "performance/warehouses": warehouses.distinct(),
     }
 
 
+def _test_week(ensemble: Ensemble) -> DataFrame:
+    return with_blends(ensemble.test, {"gbt_multi": WITHOUT_SEASONAL})
+
+
+def _scored_holdout(model: SavedModel, holdout: DataFrame, folder: OutputFolder) -> DataFrame:
+    scored = folder.write("scored_holdout", scoring.score_days(model, holdout, "product_name"))
+    return scored.withColumnRenamed("predicted", "gbt_pred")
+
+
 def forecast_page(scored: DataFrame, week: DataFrame) -> dict[str, DataFrame]:
     forecast_days = week.dropna(subset="multi_pred")
     overlay = scored.select(*SERIES_DAY, "actual", "gbt_pred").join(forecast_days, SERIES_DAY)
@@ -77,15 +98,15 @@ def refresh_dashboard_tables(
     model = SavedModel.load(spark, model_dir)
     week = distinct_days(read_table(spark, data_dir, "week_forecasts"), "multi_pred")
 
-    features = store_features(build_features(read_panel(spark, data_dir)), folder)
+    panel = read_panel(spark, data_dir)
+    features = store_features(build_features(panel), folder)
     latest = latest_date(features)
-    holdout = scoring.score_days(model, features_within(features, latest, HOLDOUT))
-    scored = folder.write("scored_holdout", holdout).withColumnRenamed("predicted", "gbt_pred")
+    scored = _scored_holdout(model, features_within(features, latest, HOLDOUT), folder)
 
     pages = folder.write_all(
         overview_page(features)
         | explorer_page(features)
-        | performance_page(scored, week, latest)
+        | performance_page(scored, fresh_ensemble(panel, scored, latest, week))
         | forecast_page(scored, week)
         | explainability_page(spark, model_dir)
     )
@@ -95,3 +116,37 @@ def refresh_dashboard_tables(
     }
     headline = overview.headline_figures(features).withColumns(from_pages)
     return folder.write("overview/headline", headline)
+
+
+def refresh_performance_page(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Rewrite the performance page alone, and return its figures per series and overall.
+
+    `holdout_` columns measure the tree model on 90 days. The others measure the four models on the
+    `week_rows`: the days of the last week that all of them forecast.
+    """
+    folder = job_folder(spark, "refresh_performance_page", out_dir)
+    model = SavedModel.load(spark, model_dir or data_dir)
+    panel = read_panel(spark, data_dir)
+    latest = latest_feature_date(panel)
+    holdout = recent_features(panel, latest, HOLDOUT, ["product_name", *model.features.names])
+    scored = _scored_holdout(model, holdout, folder)
+    ensemble = fresh_ensemble(panel, scored, latest, read_table(spark, data_dir, "week_forecasts"))
+    folder.write_all(performance_page(scored, ensemble))
+
+    on_holdout = accuracy.series_and_overall(
+        scored.dropna(subset="actual"),
+        F.min_by("product_name", DATE).alias("product_name"),
+        F.count("*").alias("holdout_rows"),
+        metrics.mape("gbt_pred").alias("holdout_mape"),
+    )
+    by_model = [metrics.accuracy(accuracy.forecast_of(name), f"{name}_") for name in SCORECARD]
+    on_week = accuracy.series_and_overall(
+        _test_week(ensemble), F.count("*").alias("week_rows"), *chain(*by_model)
+    )
+    return (
+        on_holdout.join(on_week, ["level", *SERIES], "left")
+        .withColumn("product_name", F.when(F.col("level") != accuracy.ALL, F.col("product_name")))
+        .fillna(0, "week_rows")
+    )

@@ -2,14 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandloom.columns import SERIES_DAY
-from demandloom.functions import metrics
+from demandloom.columns import SERIES
+from demandloom.functions.dates import days_before
 from demandloom.models import scoring
 from demandloom.models.saved_model import SavedModel
-from demandloom.operators.explorer import one_series
-from demandloom.operators.features import build_features, holdout_features, latest_feature_date
+from demandloom.operators.accuracy import error_distribution, series_page
+from demandloom.operators.explorer import one_series, view_choices
+from demandloom.operators.features import (
+    build_features,
+    feature_days,
+    holdout_features,
+    latest_feature_date,
+    with_warm_up,
+)
+from demandloom.operators.joins import with_keys_in
 from demandloom.operators.series import distinct_days, latest_date
 from demandloom.operators.splits import HOLDOUT
+from demandloom.scratch import checkpointed
 from demandloom.sources.outputs import job_folder
 from demandloom.sources.tables import read_panel, read_table
 
@@ -33,19 +42,30 @@ def score_saved_model(
 def forecast_series_view(
     spark: SparkSession,
     data_dir: str,
-    sku_id: str,
-    warehouse: str,
+    sku_id: str | None = None,
+    warehouse: str | None = None,
+    out_dir: str | None = None,
     model_dir: str | None = None,
 ) -> DataFrame:
-    """One series' holdout: forecasts, errors, promotions and the seven-step model's last week."""
+    """One series' forecast page: holdout forecasts, errors, promotions and the seven-step week.
+
+    Every row repeats the series' headline figures. The product and the warehouse default to the
+    first that have forecasts. Those to choose from, and a histogram of the errors, are reported.
+    """
     model = SavedModel.load(spark, model_dir or data_dir)
     panel = read_panel(spark, data_dir)
-    features = build_features(one_series(panel, sku_id, warehouse))
-    holdout = features.where(HOLDOUT.of(latest_feature_date(panel)))
-    week = one_series(read_table(spark, data_dir, "week_forecasts"), sku_id, warehouse)
-    scored = scoring.score_days(model, holdout, "product_name", "promotion").drop("raw_pred")
-    with_errors = scored.withColumn("error", metrics.error("predicted"))
-    return with_errors.join(distinct_days(week, "multi_pred"), SERIES_DAY, "left")
+    latest = latest_feature_date(panel)
+    recent = with_warm_up(panel, days_before(latest, HOLDOUT.oldest))
+    offered = checkpointed(feature_days(recent).where(HOLDOUT.of(latest)).select(SERIES).distinct())
+    chosen = one_series(offered, sku_id, warehouse)
+
+    holdout = build_features(with_keys_in(recent, chosen)).where(HOLDOUT.of(latest))
+    scored = checkpointed(scoring.score_days(model, holdout, "product_name", "promotion"))
+    job_folder(spark, "forecast_series_view", out_dir).report(
+        choices=view_choices(offered), error_histogram=error_distribution(scored, "predicted")
+    )
+    week = with_keys_in(read_table(spark, data_dir, "week_forecasts"), chosen)
+    return series_page(scored, distinct_days(week, "multi_pred"))
 
 
 def boosting_curve(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
