@@ -1,6 +1,7 @@
 """Approximate results stay within their stated error of the exact ones."""
 
 import numpy as np
+import pandas as pd
 
 from demandloom.operators.features import PROFILED_FEATURES
 from demandloom.plans.accuracy import approx_error_quantiles
@@ -46,6 +47,14 @@ def test_error_quantiles(spark, awkward_dir):
     assert_quantiles(approx_error_quantiles(spark, awkward_dir), groups, (0.5, 0.9, 0.99), 0.005)
 
 
+def test_error_quantiles_of_far_more_values_than_a_sketch_holds(spark, tmp_path):
+    errors = pd.Series(np.random.default_rng(0).lognormal(size=150_000))
+    forecasts = pd.DataFrame({"warehouse": "North", "actual": 100, "gbt_pred": 100 + errors})
+    forecasts.to_parquet(tmp_path / "holdout_forecasts.parquet", row_group_size=10_000)
+    groups = {("gbt", "all", "all"): errors, ("gbt", "warehouse", "North"): errors}
+    assert_quantiles(approx_error_quantiles(spark, str(tmp_path)), groups, (0.5, 0.9, 0.99), 0.005)
+
+
 def test_active_product_counts(spark, tmp_path):
     many = [row for no in range(20_000) for row in series([no % 3], f"P{no}", age=no % 60)]
     data_dir = land(tmp_path, inventory_days=awkward_panel() + many)
