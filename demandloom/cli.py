@@ -5,7 +5,8 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -16,12 +17,16 @@ Job = Callable[..., DataFrame]
 
 
 def find_jobs() -> dict[str, Job]:
-    """Every public function of a session and a data folder that returns a DataFrame."""
-    modules = [
+    """The forecasting jobs, batch and streaming."""
+    return jobs_in(
         importlib.import_module(module.name)
         for package in (plans, streaming)
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
-    ]
+    )
+
+
+def jobs_in(modules: Iterable[ModuleType]) -> dict[str, Job]:
+    """Every public function of a session and a data folder that returns a DataFrame."""
     return {
         name: function
         for module in modules
@@ -39,15 +44,16 @@ def _is_job(function: Callable) -> bool:
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("demandloom", description="Demand forecasting on Spark.")
+def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("demandloom", description="Run one job on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in find_jobs().items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         command.add_argument("--show", type=int, default=20, help="rows of the result to print")
+        command.add_argument("--save-to", help="a new folder for the whole result, as Parquet")
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
@@ -58,9 +64,15 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(argv))
-    job, n_rows = options.pop("job"), options.pop("show")
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run one of the `jobs`; by default, of the forecasting jobs."""
+    options = vars(build_parser(jobs or find_jobs()).parse_args(argv))
+    job, n_rows, target = (options.pop(name) for name in ("job", "show", "save_to"))
     logging.basicConfig(format="%(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    job(build_session(job.__name__), **options).show(n_rows, truncate=False)
+    spark = build_session(job.__name__)
+    result = job(spark, **options)
+    if target:
+        result.write.parquet(target)
+        result = spark.read.parquet(target)
+    result.show(n_rows, truncate=False)

@@ -14,3 +14,14 @@ def test_a_missing_option_is_named(capsys):
     with pytest.raises(SystemExit):
         cli.main(["run_stage", "--data-dir", "tables"])
     assert "--out-dir, --stage" in capsys.readouterr().err
+
+
+def test_a_result_is_saved_whole_and_never_over_other_files(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    command = ["series_gaps", "--data-dir", awkward_dir, "--show", "1", "--save-to"]
+    cli.main([*command, f"{tmp_path}/gaps"])
+    assert spark.read.parquet(f"{tmp_path}/gaps").count() == 3
+    with pytest.raises(Exception, match="already exists"):
+        cli.main([*command, str(tmp_path)])
