@@ -9,6 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandloom.llm.batches import use_small_batches
 from demandloom.llm.embedding_dedup import embedding_groups
 from demandloom.llm.license_templates import KEY_PHRASES, NOTICES
 from demandloom.llm.licenses import scan_licenses
@@ -30,6 +31,8 @@ SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The table of documents, with the session made ready for rows of their size."""
+    use_small_batches(spark)
     return spark.read.parquet(table_path(folder, "documents"))
 
 
