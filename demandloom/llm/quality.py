@@ -71,7 +71,7 @@ def assess_quality(
     in_band = F.col("log_perplexity").between(F.col("band_low"), F.col("band_high"))
     return scored.join(bands, "language", "left").select(
         doc_id_of(),
-        "counts.*",
+        *(f"counts.{name}" for name in COUNTS),
         failed.alias("base_failed"),
         (~failed & F.coalesce(in_band, F.lit(True))).alias("kept"),
         "language.lang",
