@@ -9,7 +9,7 @@ import math
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandloom.arrow_batches import list_rows
@@ -98,25 +98,24 @@ def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     )
 
 
-def _candidates(examples: DataFrame, toxic_share: float, limit: int) -> DataFrame:
-    """The terms most bound to toxic examples, with the `examples` using each and how often."""
-    word = F.col("word")
+def _terms_of(word: Column) -> Column:
+    """The word and its stems, with nulls for those that it is too short for."""
     stems = [
         F.when(F.length(word) >= length, F.concat(F.left(word, F.lit(length)), F.lit(STEM_MARK)))
         for length in STEM_LENGTHS
     ]
+    return F.array(word, *stems)
+
+
+def _candidates(examples: DataFrame, toxic_share: float, limit: int) -> DataFrame:
+    """The terms most bound to toxic examples, with the `examples` using each and how often."""
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0)
-    # All words of an example stay in its task, so counting them per example needs no shuffle.
-    terms = (
-        examples.repartition("example")
-        .select("example", "toxic", F.explode(words).alias("word"))
-        .select("example", "toxic", F.explode(F.array(word, *stems)).alias("term"))
-        .where(F.col("term").isNotNull())
-    )
+    used = F.array_distinct(F.flatten(F.transform(F.array_distinct(words), _terms_of)))
     n_toxic, n_all = F.col("n_toxic"), F.col("n_all")
     excess = (n_toxic - toxic_share * n_all) / F.sqrt(n_all)
     telling = (
-        terms.distinct()
+        examples.select("toxic", F.explode(used).alias("term"))
+        .where(F.col("term").isNotNull())
         .groupBy("term")
         .agg(F.sum("toxic").alias("n_toxic"), F.count("*").alias("n_all"))
         .where((n_toxic >= MIN_SUPPORT) & (n_toxic >= MIN_PRECISION * n_all) & (excess > 0))
@@ -124,7 +123,9 @@ def _candidates(examples: DataFrame, toxic_share: float, limit: int) -> DataFram
         .limit(limit)
     )
     return (
-        terms.join(F.broadcast(checkpointed(telling)), "term", "left_semi")
+        examples.select("example", F.explode(words).alias("word"))
+        .select("example", F.explode(_terms_of(F.col("word"))).alias("term"))
+        .join(F.broadcast(checkpointed(telling)), "term", "left_semi")
         .groupBy("example", "term")
         .count()
         .groupBy("term")
