@@ -12,6 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandloom.llm.skew import join_groups
+from demandloom.scratch import checkpointed
+
 _TILE = ["bucket", "low", "high"]
 _PAIRS_PER_CHUNK = 200_000
 
@@ -21,14 +24,15 @@ def dealt_into_tiles(entries: DataFrame, slice_size: int) -> DataFrame:
 
     A bucket is worth comparing only if it has two entries, of which one is a `resident`.
     """
-    occupancy = (
+    occupancy = checkpointed(
         entries.groupBy("bucket")
-        .agg(F.count("*").alias("size"), F.bool_or("resident").alias("inhabited"))
-        .where((F.col("size") > 1) & F.col("inhabited"))
-        .select("bucket", F.ceil(F.col("size") / slice_size).cast("int").alias("slices"))
+        .agg(F.count("*").alias("count"), F.bool_or("resident").alias("inhabited"))
+        .where((F.col("count") > 1) & F.col("inhabited"))
     )
-    own = F.pmod(F.xxhash64("bucket", "node"), F.col("slices")).cast("int")
-    return entries.join(occupancy, "bucket").select("bucket", "node", "slices", own.alias("slice"))
+    slices = F.ceil(F.col("count") / slice_size).cast("int")
+    own = F.pmod(F.xxhash64("bucket", "node"), slices).cast("int")
+    members = join_groups(entries, occupancy, "bucket", salt=["node"])
+    return members.select("bucket", "node", slices.alias("slices"), own.alias("slice"))
 
 
 def compare_tiles(

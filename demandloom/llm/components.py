@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandloom.llm.skew import join_groups
 from demandloom.scratch import checkpointed
 from demandloom.sources.outputs import job_folder
 
@@ -35,6 +36,7 @@ def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     folder = job_folder(nodes.sparkSession, "components", None)
     # On a single number this hash is one to one.
     links = links.select(F.xxhash64("a").alias("a"), F.xxhash64("b").alias("b"))
+    size = F.count("*").alias("count")
     rounds = []
     for number in count():
         ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
@@ -42,11 +44,12 @@ def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         if rounds and links.isEmpty():
             break
         ends = links.select(F.explode(F.array("a", "b")).alias("_from"), "a")
-        moves = folder.write(f"moves-{number}", ends.groupBy("_from").agg(F.min("a").alias("_to")))
-        rounds.append(moves)
+        nearest = ends.groupBy("_from").agg(F.min("a").alias("_to"), size)
+        moves = folder.write(f"moves-{number}", nearest)
+        rounds.append(moves.drop("count"))
         for end in ("a", "b"):
-            moved = links.join(moves.withColumnRenamed("_from", end), end)
-            links = moved.drop(end).withColumnRenamed("_to", end)
+            moved = join_groups(links, moves.withColumnRenamed("_from", end), end, salt=["a", "b"])
+            links = moved.drop(end, "count").withColumnRenamed("_to", end)
 
     roots = rounds.pop()
     for moves in reversed(rounds):
@@ -54,9 +57,10 @@ def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         roots = onward.select("_from", F.coalesce("_root", "_to").alias("_to"))
     hashed = nodes.withColumn("_from", F.xxhash64("node"))
     linked = checkpointed(hashed.select("_from", "label").join(roots, "_from"))
-    least = linked.groupBy("_to").agg(F.min("label").alias("component"))
+    least = linked.groupBy("_to").agg(F.min("label").alias("component"), size)
+    labelled = join_groups(linked, checkpointed(least), "_to", salt=["_from"])
     return (
-        hashed.join(linked.join(least, "_to").select("_from", "component"), "_from", "left")
+        hashed.join(labelled.select("_from", "component"), "_from", "left")
         .withColumn("component", F.coalesce("component", "label"))
         .drop("_from")
     )

@@ -16,6 +16,7 @@ from demandloom.arrow_batches import list_column, map_batches
 from demandloom.llm.buckets import close_pairs, compare_tiles, dealt_into_tiles
 from demandloom.llm.components import spanning_links, with_components
 from demandloom.llm.cross_polytope import CrossPolytopeIndex, meetings
+from demandloom.llm.skew import join_groups
 from demandloom.scratch import checkpointed
 
 
@@ -44,7 +45,7 @@ def embedding_groups(
     usable = rows.where(_has_direction())
     vectors = checkpointed(
         usable.groupBy("embedding")
-        .agg(F.min("vec_id").alias("label"), F.count("*").alias("copies"))
+        .agg(F.min("vec_id").alias("label"), F.count("*").alias("count"))
         .withColumn("node", F.monotonically_increasing_id())
     )
     n_vectors, dimensions = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
@@ -52,9 +53,9 @@ def embedding_groups(
     links = checkpointed(_verified_links(vectors, index, dimensions or 1, min_cosine, slice_size))
 
     degrees = links.groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("n_links"))
-    groups = with_components(vectors, links).join(degrees, "node", "left")
-    n_links = (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
-    linked = usable.join(groups, "embedding").select(
+    groups = checkpointed(with_components(vectors.join(degrees, "node", "left"), links))
+    n_links = (F.coalesce("n_links", F.lit(0)) + F.col("count") - 1).alias("n_links")
+    linked = join_groups(usable, groups, "embedding", salt=["vec_id"]).select(
         "vec_id", n_links, F.col("component").alias("component_id")
     )
     alone = rows.where(~_has_direction()).select("vec_id", F.lit(0), "vec_id")
@@ -85,7 +86,7 @@ def _verified_links(
         return [list_column(buckets.reshape(len(batch), -1))]
 
     def verify(tiles: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        nodes, copies, bucket = (tiles[name].to_numpy() for name in ("node", "copies", "bucket"))
+        nodes, copies, bucket = (tiles[name].to_numpy() for name in ("node", "count", "bucket"))
         lengths = tiles["embedding"].value_lengths().to_numpy()
         probes = tiles["buckets"].flatten().to_numpy().reshape(len(tiles), index.tables, -1)
         matrix = _matrix(tiles["embedding"], width)
@@ -109,7 +110,7 @@ def _verified_links(
             vectors,
             hash_vectors,
             inputs=["embedding"],
-            keep=["node", "copies", "embedding"],
+            keep=["node", "count", "embedding"],
             adds="buckets array<bigint>",
         )
     )

@@ -26,6 +26,7 @@ from demandloom.llm.documents import (
     key_columns,
     unwrapped,
 )
+from demandloom.llm.skew import join_groups
 from demandloom.scratch import checkpointed
 
 BITS = 64
@@ -123,12 +124,14 @@ def _groups(
     node = per_text(fingerprints, pa.int64(), bytes_of()).alias("node")
     signed = checkpointed(documents.select(*key_columns(), node))
     # Copies collapse here, so that a fingerprint is searched once however many documents have it.
-    distinct = checkpointed(signed.groupBy("node").agg(F.min(F.struct(*KEY)).alias("label")))
+    summary = [F.min(F.struct(*KEY)).alias("label"), F.count("*").alias("count")]
+    distinct = checkpointed(signed.groupBy("node").agg(*summary))
     buckets = [F.xxhash64(F.lit(mask), F.col("node").bitwiseAND(mask)) for mask in masks]
     entries = distinct.select(
         "node", F.explode(F.array(buckets)).alias("bucket"), F.lit(True).alias("resident")
     )
     links = compare_tiles(dealt_into_tiles(entries, slice_size), verify, "a bigint, b bigint")
-    return signed.join(with_components(distinct, links), "node").withColumn(
+    groups = checkpointed(with_components(distinct, links).drop("label"))
+    return join_groups(signed, groups, "node", salt=KEY).withColumn(
         "kept", F.struct(*KEY) == F.col("component")
     )

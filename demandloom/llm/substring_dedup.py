@@ -31,7 +31,9 @@ from demandloom.llm.batches import (
     words_at_every_byte,
 )
 from demandloom.llm.documents import KEY, bytes_of, doc_id_of, key_columns
+from demandloom.llm.skew import join_groups
 from demandloom.llm.suffix_arrays import MAX_SHARD_BYTES, Shard
+from demandloom.scratch import checkpointed
 
 _BLOCK_WINDOWS = 32_768
 _EXCERPTS_PER_BATCH = 50_000
@@ -72,10 +74,10 @@ def remove_repeated_substrings(
 
     # A window can recur inside its excerpt only if the string that gave it its route does, and
     # then the excerpt is listed twice.
-    traffic = routed.groupBy("route").count().where(F.col("count") > 1)
+    traffic = checkpointed(routed.groupBy("route").count().where(F.col("count") > 1))
     crowded = (F.col("count") > max_route_excerpts).alias("crowded")
     wanted = (
-        routed.join(traffic, "route")
+        join_groups(routed, traffic, "route", salt=[*KEY, "start"])
         .groupBy(KEY)
         .agg(F.collect_set(F.struct("start", "end", "route", crowded)).alias("wanted"))
     )
