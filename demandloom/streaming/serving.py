@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandloom.columns import ATTRIBUTES, READINGS, SERIES, SERIES_DAY
+from demandloom.columns import SERIES, SERIES_DAY
 from demandloom.functions.dates import date_literal
 from demandloom.models.saved_model import SavedModel
 from demandloom.models.scoring import score_days
 from demandloom.operators.corrections import days_near_changes
 from demandloom.operators.features import with_features, with_warm_up
-from demandloom.operators.joins import with_keys_in
-from demandloom.operators.series import date_range, distinct_days
+from demandloom.operators.joins import latest_per_key, with_keys_in
+from demandloom.operators.series import date_range
 from demandloom.scratch import checkpointed
 from demandloom.sources.outputs import OutputFolder, job_folder
 from demandloom.sources.tables import read_panel, stream_table
@@ -43,11 +43,8 @@ class NewDayForecasts(LiveTable):
             return
         series = checkpointed(touched.select(SERIES).distinct())
         streamed = self.loaded.result.read(matching=series)
-        history = with_warm_up(with_keys_in(self.panel, series), date_literal(first_day))
-        extended = history.join(streamed, SERIES_DAY, "left_anti").unionByName(
-            streamed, allowMissingColumns=True
-        )
-        days = distinct_days(extended, *ATTRIBUTES, *READINGS, "line_id")
+        both = with_keys_in(self.panel, series).unionByName(streamed, allowMissingColumns=True)
+        days = latest_per_key(with_warm_up(both, date_literal(first_day)), SERIES_DAY, ["line_id"])
         features = with_features(days_near_changes(days, touched))
         affected = features.where(F.col("is_affected") & F.isnotnull("line_id"))
         scored = score_days(self.model, affected, "line_id", "is_warm")
