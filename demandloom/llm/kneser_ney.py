@@ -14,6 +14,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ from pyspark.sql import functions as F
 
 from demandloom.llm.batches import (
     byte_lengths,
+    byte_slices,
+    concatenated,
     lists_of,
     per_text,
     ranges,
@@ -42,6 +45,7 @@ START, END = b"\xfe", b"\xff"
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _ALPHABET = 256
+_PART_BYTES = 100_000
 # Weights are whole millionths, so their sums don't depend on the order of addition.
 _UNITS = 1_000_000
 _SCORES = pa.struct([("weight", pa.int64()), ("pending", pa.list_(pa.int64()))])
@@ -120,21 +124,35 @@ def _suffix(order: int) -> Column:
     return F.col("gram").bitwiseAND(_ALPHABET ** (order - 1) - 1)
 
 
-def _by_language(
-    texts: pa.Array, languages: pa.Array, order: int
-) -> Iterator[tuple[np.int64, np.ndarray, np.ndarray, np.ndarray]]:
-    """Per language: its rows, its distinct n-grams, and which of those ends at each byte."""
+class _Stretch(NamedTuple):
+    """Text of one language: `n_events` bytes of each of the `rows`, as `codes` into `grams`."""
+
+    language: np.int64
+    rows: np.ndarray
+    n_events: np.ndarray
+    grams: np.ndarray
+    codes: np.ndarray
+
+
+def _stretches(texts: pa.Array, languages: pa.Array, order: int) -> Iterator[_Stretch]:
+    """The n-gram that ends at each byte of the texts. A long text goes on over many stretches."""
     languages = languages.to_numpy()
     for language in np.unique(languages):
-        rows = np.flatnonzero(languages == language)
-        own = texts.take(rows)
-        padded = b"".join(START * (order - 1) + text + END for text in own.to_pylist())
-        inside = np.ones(len(padded), bool)
-        overhang = np.full(len(rows), order - 1)
-        inside[ranges(np.cumsum(byte_lengths(own) + order) - overhang, overhang)] = False
-        grams = (words_at_every_byte(padded, ">")[:-1] >> np.uint64(64 - 8 * order))[inside]
-        coded = pa.array(grams.view(np.int64)).dictionary_encode()
-        yield language, rows, coded.dictionary.to_numpy(), coded.indices.to_numpy()
+        rows, parts = [], []
+        for row in np.flatnonzero(languages == language):
+            padded = START * (order - 1) + texts[row].as_py() + END
+            for at in range(0, len(padded) - order + 1, _PART_BYTES):
+                rows.append(row)
+                parts.append(padded[at : at + _PART_BYTES + order - 1])
+        rows, parts = np.array(rows), pa.array(parts, pa.binary())
+        for chosen in byte_slices(parts):
+            data, lengths = concatenated(parts[chosen]), byte_lengths(parts[chosen])
+            inside, overhang = np.ones(len(data), bool), np.full(len(lengths), order - 1)
+            inside[ranges(np.cumsum(lengths) - overhang, overhang)] = False
+            grams = (words_at_every_byte(data, ">")[:-1] >> np.uint64(64 - 8 * order))[inside]
+            coded = pa.array(grams.view(np.int64)).dictionary_encode()
+            distinct, codes = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+            yield _Stretch(language, rows[chosen], lengths - overhang, distinct, codes)
 
 
 def _adjusted_counts(documents: DataFrame, order: int) -> DataFrame:
@@ -142,7 +160,7 @@ def _adjusted_counts(documents: DataFrame, order: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text"):
-            for language, _, grams, codes in _by_language(batch["text"], batch["language"], order):
+            for language, *_, grams, codes in _stretches(batch["text"], batch["language"], order):
                 languages, seen = np.full(len(grams), language), np.bincount(codes)
                 yield pa.record_batch({"language": languages, "gram": grams, "seen": seen})
 
@@ -234,20 +252,15 @@ def _look_up(
     """Per text, the sum of the weights that the arrays hold, and the hashes that they lack."""
     totals = np.zeros(len(texts), np.int64)
     owners, pending = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-    n_events = byte_lengths(texts) + 1
-    for language, rows, grams, codes in _by_language(texts, languages, order):
+    for language, rows, n_events, grams, codes in _stretches(texts, languages, order):
         suffixes = {n: grams & (_ALPHABET**n - 1) for n in range(1, order + 1)}
         wanted = np.stack(
             [_hashes(language, n, suffix) for n, suffix in suffixes.items()]
             + [_hashes(language, -n, suffix >> 8) for n, suffix in suffixes.items()]
         )
-        found = np.zeros(wanted.shape, bool)
-        starts = np.cumsum(n_events[rows]) - n_events[rows]
-        if len(hashes):
-            places = np.minimum(np.searchsorted(hashes, wanted), len(hashes) - 1)
-            found = hashes[places] == wanted
-            per_gram = (weights[places] * found).sum(axis=0, dtype=np.int64)
-            totals[rows] = np.add.reduceat(per_gram[codes], starts)
+        found, values = map(np.stack, zip(*(_search(hashes, weights, own) for own in wanted)))
+        starts = np.cumsum(n_events) - n_events
+        np.add.at(totals, rows, np.add.reduceat(values.sum(axis=0)[codes], starts))
         if list_misses:
             positions = np.flatnonzero(~found.all(axis=0)[codes])
             entry, which = np.nonzero(~found[:, codes[positions]])
@@ -258,3 +271,16 @@ def _look_up(
         np.concatenate(pending)[np.argsort(owner)], np.bincount(owner, minlength=len(texts))
     )
     return pa.StructArray.from_arrays([pa.array(totals), lacking], fields=list(_SCORES))
+
+
+def _search(
+    hashes: np.ndarray, weights: np.ndarray, wanted: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each hash is there, and its weight or 0. Searching in order keeps the cache warm."""
+    if not len(hashes):
+        return np.zeros(len(wanted), bool), np.zeros_like(wanted)
+    coded = pa.array(wanted).dictionary_encode()
+    distinct, rank = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
+    places = np.minimum(np.searchsorted(hashes, distinct), len(hashes) - 1)
+    found, asked = hashes[places] == distinct, rank[coded.indices.to_numpy()]
+    return found[asked], (weights[places] * found)[asked]

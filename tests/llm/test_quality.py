@@ -90,7 +90,7 @@ def test_scores_follow_the_textbook_wherever_the_model_is_kept(spark, max_array_
     known = {lang: [prose(n, 25, lang) for n in range(4)] for lang in ("en", "de")} | {"fr": []}
     training = [document(0, text, lang) for lang, texts in known.items() for text in texts]
     asked = [(known[lang][0], "en") for lang in ("en", "de")]
-    asked += [("", "de"), ("zu 😀", "de"), ("a", "fr")]
+    asked += [("", "de"), ("ß" * 51_000, "en"), ("zu 😀", "de"), ("a", "fr")]
     model = fit_ngram_model(documents_frame(spark, training), 3, max_array_entries)
     rows = [document(number, *question) for number, question in enumerate(asked)]
     scored = score_documents(documents_frame(spark, rows + rows[-2:-1]), model).collect()
@@ -99,7 +99,7 @@ def test_scores_follow_the_textbook_wherever_the_model_is_kept(spark, max_array_
     assert (model.overflow is not None) == (max_array_entries == 150)
     assert 0 < len(model.arrays.value[0]) <= max_array_entries
     assert [row.surprisal for row in scored] == pytest.approx(
-        [expected[row[0]] for row in scored], abs=1e-3
+        [expected[row[0]] for row in scored], rel=2e-6
     )
 
 
