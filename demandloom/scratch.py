@@ -21,13 +21,16 @@ def shared_dir(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Spark reads the setting by itself only if it was there when the session started."""
+    folder = shared_dir(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, now, into shared storage, for results that are read several times."""
-    folder = shared_dir(rows.sparkSession)
-    context = rows.sparkSession.sparkContext
-    # Spark reads the setting by itself only if it was there when the session started.
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+    enable_checkpoints(rows.sparkSession)
     return rows.checkpoint()
 
 
