@@ -18,7 +18,7 @@ PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binar
 
 _IDS = pa.list_(pa.uint32())
 _ENCODE_BYTES = 200_000
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_BYTES = 64_000_000
 _WORDS_PER_CALL = 200
 _SEPARATOR = "~"
 _PROBE = "It's  a\tprobe,\n\n12 Äpfel ~ (twice) \r\n"
@@ -48,14 +48,15 @@ class _Encoder:
         self.words, self.ids = pa.array([], pa.string()), pa.array([], _IDS)
 
     def _recall(self, words: pa.Array) -> pa.ListArray:
-        if len(self.words) > _REMEMBERED_WORDS:
+        if self.words.nbytes + self.ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
-        places = pc.index_in(words, self.words).fill_null(-1).to_numpy().copy()
+        asked = pc.index_in(self.words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
         new = words.filter(places < 0).cast(pa.string())
         places[places < 0] = len(self.words) + np.arange(len(new))
         encoded = map(self._together, batched(new.to_pylist(), _WORDS_PER_CALL))
-        self.words = pa.concat_arrays([self.words, new])
-        self.ids = pa.concat_arrays([self.ids, *encoded])
+        self.words, self.ids = map(pa.concat_arrays, ([self.words, new], [self.ids, *encoded]))
         return self.ids.take(places)
 
     def _together(self, words: tuple[str, ...]) -> pa.ListArray:
@@ -83,9 +84,13 @@ def token_pieces(
     also a repeated one or one with a null id. Other columns are ignored.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    shared = documents.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(definition)
+        # A Python worker keeps a broadcast value, so its later tasks inherit the encoded words.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = _Encoder(shared.value["definition"])
+        encoder = shared.value["encoder"]
         for batch in sliced(batches, "text"):
             yield _pieces(batch["doc_id"], encoder.encode(batch["text"]), max_tokens, end_id)
 
