@@ -46,7 +46,8 @@ def wrapped(documents: DataFrame, *columns: Column) -> DataFrame:
 
 def joined(documents: DataFrame, results: DataFrame, how: str = "inner") -> DataFrame:
     """Wrapped documents with the columns of `results`, which has at most one row per key."""
-    return wrapped(documents, *key_columns()).join(results, KEY, how)
+    # Results are small beside their texts, so looking them up spares sorting the texts.
+    return wrapped(documents, *key_columns()).join(results.hint("shuffle_hash"), KEY, how)
 
 
 def own_column(name: str) -> Column:

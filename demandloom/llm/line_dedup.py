@@ -22,6 +22,7 @@ from demandloom.llm.documents import (
     text_of,
     unwrapped,
 )
+from demandloom.llm.skew import join_groups
 from demandloom.scratch import checkpointed
 
 
@@ -40,7 +41,7 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = 3) -> DataFrame
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
     fingerprints = checkpointed(winnow(documents, min_lines))
-    runs = _merged(_later_matches(fingerprints, min_lines), min_lines)
+    runs = checkpointed(_merged(_later_matches(fingerprints, min_lines), min_lines))
     removed = F.coalesce("runs", F.array())
     text = own_column("text").cast("string")
     return unwrapped(
@@ -93,10 +94,10 @@ def winnow(documents: DataFrame, window: int) -> DataFrame:
 
 def _later_matches(fingerprints: DataFrame, window: int) -> DataFrame:
     """The extensions of shared fingerprints that equal the extension of an earlier position."""
-    shared = fingerprints.groupBy("fingerprint").count().where(F.col("count") > 1)
+    shared = checkpointed(fingerprints.groupBy("fingerprint").count().where(F.col("count") > 1))
     first = window - F.col("back")
-    extended = (
-        fingerprints.join(shared, "fingerprint", "left_semi")
+    extended = checkpointed(
+        join_groups(fingerprints, shared, "fingerprint", salt=[*KEY, "position"])
         .withColumn("back", F.explode("reaches"))
         .select(
             F.slice("hashes", first, window).alias("match"),
@@ -105,13 +106,13 @@ def _later_matches(fingerprints: DataFrame, window: int) -> DataFrame:
             F.element_at("lines", first + window - 1).alias("last_line"),
         )
     )
-    originals = (
+    originals = checkpointed(
         extended.groupBy("match")
-        .agg(F.min("place").alias("earliest"), F.count("*").alias("times"))
-        .where(F.col("times") > 1)
+        .agg(F.min("place").alias("earliest"), F.count("*").alias("count"))
+        .where(F.col("count") > 1)
     )
     return (
-        extended.join(originals, "match")
+        join_groups(extended, originals, "match", salt=["place"])
         .where(F.col("place") > F.col("earliest"))
         .select("place.*", "first_line", "last_line")
     )
