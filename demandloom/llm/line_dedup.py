@@ -5,6 +5,9 @@ Aiken, 2003). Equal windows select the same line, so every repeated run of that
 share a fingerprint. The positions of each shared fingerprint are joined and extended backwards and
 forwards. They are extended as a group rather than pair by pair: positions that still agree meet
 under one key, and all but the earliest are repeats. Overlapping matches then merge into whole runs.
+
+Where a line is a whole paragraph, a long passage has few lines. So fewer lines form a window too,
+if they hold `min_words` words.
 """
 
 import operator
@@ -16,6 +19,7 @@ from pyspark.sql import functions as F
 from demandloom.llm.documents import (
     KEY,
     WHITE_SPACE,
+    WORD,
     joined,
     key_columns,
     own_column,
@@ -26,8 +30,10 @@ from demandloom.llm.skew import join_groups
 from demandloom.scratch import checkpointed
 
 
-def remove_repeated_lines(documents: DataFrame, min_lines: int = 3) -> DataFrame:
-    """The documents without the runs of `min_lines` or more lines that also stand earlier.
+def remove_repeated_lines(
+    documents: DataFrame, min_lines: int = 3, min_words: int = 50
+) -> DataFrame:
+    """The documents without the runs of at least `min_lines` or `min_words` that stand earlier too.
 
     Earlier means in a document with a smaller `doc_id`, or further up in the same one, and is
     judged on the input. Lines compare without their outer white space. Blank lines neither count
@@ -40,8 +46,8 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = 3) -> DataFrame
     """
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
-    fingerprints = checkpointed(winnow(documents, min_lines))
-    runs = checkpointed(_merged(_later_matches(fingerprints, min_lines), min_lines))
+    fingerprints = checkpointed(winnow(documents, min_lines, min_words))
+    runs = checkpointed(_merged(_later_matches(fingerprints, min_lines)))
     removed = F.coalesce("runs", F.array())
     text = own_column("text").cast("string")
     return unwrapped(
@@ -54,11 +60,11 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = 3) -> DataFrame
     )
 
 
-def winnow(documents: DataFrame, window: int) -> DataFrame:
+def winnow(documents: DataFrame, window: int, min_words: int = 50) -> DataFrame:
     """One row per line whose hash is the least of some window; of equal ones, the last.
 
     `position` counts a document's lines that aren't blank. `hashes` and `lines` hold the hashes and
-    numbers of the neighbouring ones, and `reaches` how far back each selecting window starts.
+    numbers of the neighbouring ones, and `reaches` says which of the `_reaches` select the line.
     """
     content = F.btrim("content", F.lit(WHITE_SPACE))
     lines = (
@@ -66,19 +72,25 @@ def winnow(documents: DataFrame, window: int) -> DataFrame:
         .select(*KEY, F.posexplode(F.split("text", "\n")).alias("line", "content"))
         .where(content != "")
         .groupBy(*KEY, "line")
-        .agg(F.min(F.xxhash64(content)).alias("fingerprint"))
+        .agg(
+            F.min(F.xxhash64(content)).alias("fingerprint"),
+            F.min(F.regexp_count("content", F.lit(WORD))).alias("n_words"),
+        )
     )
     in_order = Window.partitionBy(KEY).orderBy("line")
 
     def around(name: str) -> Column:
         return F.array([F.lead(name, shift).over(in_order) for shift in range(1 - window, window)])
 
-    def selects(back: int) -> Column:
+    def selects(back: int, length: int) -> Column:
         own, hashes, centre = F.col("fingerprint"), F.col("hashes"), window - 1
         before = [hashes[centre - step] >= own for step in range(1, back + 1)]
-        after = [hashes[centre + step] > own for step in range(1, window - back)]
-        return F.when(reduce(operator.and_, before + after, F.lit(True)), back)
+        after = [hashes[centre + step] > own for step in range(1, length - back)]
+        n_words = sum(F.col("sizes")[centre - back + step] for step in range(length))
+        is_window = F.lit(True) if length == window else n_words >= min_words
+        return reduce(operator.and_, before + after, is_window)
 
+    selecting = [F.when(selects(*reach), number) for number, reach in enumerate(_reaches(window))]
     return (
         lines.select(
             *KEY,
@@ -86,24 +98,33 @@ def winnow(documents: DataFrame, window: int) -> DataFrame:
             F.row_number().over(in_order).alias("position"),
             around("fingerprint").alias("hashes"),
             around("line").alias("lines"),
+            around("n_words").alias("sizes"),
         )
-        .withColumn("reaches", F.array_compact(F.array([selects(back) for back in range(window)])))
+        .withColumn("reaches", F.array_compact(F.array(selecting)))
         .where(F.size("reaches") > 0)
+        .drop("sizes")
     )
 
 
+def _reaches(window: int) -> list[list[int]]:
+    """Every window that a line can lie in: how far back it starts, and how many lines it has."""
+    return [[back, length] for length in range(1, window + 1) for back in range(length)]
+
+
 def _later_matches(fingerprints: DataFrame, window: int) -> DataFrame:
     """The extensions of shared fingerprints that equal the extension of an earlier position."""
     shared = checkpointed(fingerprints.groupBy("fingerprint").count().where(F.col("count") > 1))
-    first = window - F.col("back")
+    reach = F.lit(_reaches(window))[F.col("reach")]
+    back, length = reach[0], reach[1]
+    first = window - back
     extended = checkpointed(
         join_groups(fingerprints, shared, "fingerprint", salt=[*KEY, "position"])
-        .withColumn("back", F.explode("reaches"))
+        .withColumn("reach", F.explode("reaches"))
         .select(
-            F.slice("hashes", first, window).alias("match"),
-            F.struct(*KEY, (F.col("position") - F.col("back")).alias("position")).alias("place"),
+            F.slice("hashes", first, length).alias("match"),
+            F.struct(*KEY, (F.col("position") - back).alias("position")).alias("place"),
             F.element_at("lines", first).alias("first_line"),
-            F.element_at("lines", first + window - 1).alias("last_line"),
+            F.element_at("lines", first + length - 1).alias("last_line"),
         )
     )
     originals = checkpointed(
@@ -114,14 +135,15 @@ def _later_matches(fingerprints: DataFrame, window: int) -> DataFrame:
     return (
         join_groups(extended, originals, "match", salt=["place"])
         .where(F.col("place") > F.col("earliest"))
-        .select("place.*", "first_line", "last_line")
+        .select("place.*", F.size("match").alias("length"), "first_line", "last_line")
     )
 
 
-def _merged(matches: DataFrame, window: int) -> DataFrame:
+def _merged(matches: DataFrame) -> DataFrame:
     """Per document, the sorted `runs` that its overlapping or touching matches form."""
-    in_order = Window.partitionBy(KEY).orderBy("position")
-    opens_run = F.col("position") - F.lag("position").over(in_order) > window
+    in_order = Window.partitionBy(KEY).orderBy("position", "length")
+    above = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    opens_run = F.col("position") > F.max(F.col("position") + F.col("length")).over(above)
     return (
         matches.withColumn("opens_run", opens_run)
         .withColumn("run", F.count_if("opens_run").over(in_order))

@@ -14,7 +14,7 @@ from tests.llm.corpus import (
 )
 
 
-def brute_force(rows, length):
+def brute_force(rows, length, min_words=50):
     """Go through the documents in order, remembering every window of lines."""
     seen, results = set(), {}
     for row in sorted(rows, key=lambda row: (row["doc_id"] is None, row["doc_id"] or 0)):
@@ -24,11 +24,13 @@ def brute_force(rows, length):
             bare = [line.strip(" \t\v\f\r") for line in lines]
             content = [(number, line) for number, line in enumerate(bare) if line]
             gone = set()
-            for at in range(len(content) - length + 1):
-                numbers, window = zip(*content[at : at + length])
-                if window in seen:
-                    gone.update(numbers)
-                seen.add(window)
+            for size in range(1, length + 1):
+                for at in range(len(content) - size + 1):
+                    numbers, window = zip(*content[at : at + size])
+                    n_words = len(" ".join(window).encode().split())
+                    if window in seen and (size == length or n_words >= min_words):
+                        gone.update(numbers)
+                    seen.add(window)
             for (above, _), (below, _) in zip(content, content[1:]):
                 if {above, below} <= gone:
                     gone.update(range(above, below))
@@ -60,6 +62,25 @@ def test_every_later_run_goes_among_few_distinct_lines_and_odd_rows(spark, lengt
     assert in_any_order(found) == in_any_order(brute_force(rows, length))
 
 
+def test_a_long_passage_goes_even_as_one_or_two_lines(spark):
+    long, short, half, other = (prose(n, n).replace("\n", " ") for n in (50, 49, 24, 26))
+    rows = [
+        document(1, "\n".join(["title", long, "a", short, "b", half, other])),
+        document(2, "\n".join(["title", long, "c", short, "d", half, other])),
+    ]
+    result = remove_repeated_lines(documents_frame(spark, rows)).orderBy("doc_id").collect()
+    assert [row.text for row in result] == [rows[0]["text"], f"c\n{short}\nd"]
+
+
+def test_windows_of_different_lengths_merge_like_brute_force(spark):
+    chance = random.Random(7)
+    choices = [" ".join(letter * size) for letter in "abc" for size in (1, 2, 3, 6)] + [""]
+    rows = [document(n, "\n".join(chance.choices(choices, k=n))) for n in range(50)]
+    result = remove_repeated_lines(documents_frame(spark, rows), min_lines=4, min_words=6)
+    found = result.select("doc_id", "text", "n_removed_lines").collect()
+    assert in_any_order(found) == in_any_order(brute_force(rows, 4, 6))
+
+
 def test_winnowing_selects_from_every_window_but_far_from_every_line(spark):
     selected = winnow(documents_frame(spark, [document(1, prose(1, 12 * 600))]), window=5).collect()
     positions = sorted([0, *(row.position for row in selected), 601])
