@@ -25,9 +25,10 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later repeats of three or more lines. Every row stays, and `n_chars` follows it."""
+    """Delete later repeats of three lines or 50 words. Every row stays; `n_chars` follows it."""
     n_chars = F.when(F.col("n_removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return remove_repeated_lines(docs, min_lines=3).withColumn("n_chars", n_chars).select(COLUMNS)
+    trimmed = remove_repeated_lines(docs, min_lines=3, min_words=50)
+    return trimmed.withColumn("n_chars", n_chars).select(COLUMNS)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
