@@ -27,6 +27,7 @@ MAX_TOTAL_WORDS = 500_000
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _FIRST_SYMBOL, _UNMATCHED = "A", "?"
+_BLOCK_ROWS = 10_000
 
 
 def scan_licenses(
@@ -43,25 +44,29 @@ def scan_licenses(
     up to `max_drift` apart merge, but an exact copy always stands alone, with a score of 1. A
     template shorter than `gram_words` is a single gram.
 
-    A null or empty text has no words and no matches. Repeated rows give one row, and null ids are
-    kept. Other columns are ignored; no rows give no rows.
+    A null or empty text has no words and no matches. Repeated rows each get a row, as do null
+    ids. Other columns are ignored; no rows give no rows.
     """
     grams, spellings, sizes = _template_tables(documents.sparkSession, templates, gram_words)
     document = [*KEY, "n_words"]
     diagonals = (
         _votes(documents, grams, sizes)
         .groupBy(*document, "template", "n_grams", (F.col("at") - F.col("place")).alias("diagonal"))
-        .agg(F.collect_set(F.struct("at", "place")).alias("votes"))
+        .agg(
+            F.collect_set(F.struct("at", "place")).alias("votes"),
+            F.count_if(F.col("template").isNull()).alias("n_rows"),
+        )
         .withColumn("exact", F.size("votes") == F.col("n_grams"))
         .repartition(*KEY)
     )
     in_order = Window.partitionBy(*KEY, "template").orderBy("exact", "diagonal")
     drift = F.col("diagonal") - F.lag("diagonal").over(in_order)
+    n_rows = F.sum("n_rows").alias("n_rows")
     bands = (
         diagonals.withColumn("opens_band", F.col("exact") | (drift > max_drift))
         .withColumn("band", F.count_if("opens_band").over(in_order))
         .groupBy(*document, "template", "band")
-        .agg(F.sort_array(F.flatten(F.collect_list("votes"))).alias("votes"))
+        .agg(F.sort_array(F.flatten(F.collect_list("votes"))).alias("votes"), n_rows)
         .join(F.broadcast(spellings), "template", "left")
     )
     distance = F.levenshtein(_spelled_span(), F.col("spelling"))
@@ -76,11 +81,19 @@ def scan_licenses(
     return (
         bands.withColumn("score", (F.length("spelling") - distance) / F.length("spelling"))
         .groupBy(document)
-        .agg(F.sort_array(F.collect_list(verified)).alias("matches"))
+        .agg(F.sort_array(F.collect_list(verified)).alias("matches"), n_rows)
+        .transform(_once_per_row)
         .select(doc_id_of(), "n_words", "matches")
     )
 
 
+def _once_per_row(results: DataFrame) -> DataFrame:
+    """Each result `n_rows` times, counted off in blocks so that no array grows with that number."""
+    starts = F.sequence(F.lit(0), F.col("n_rows") - 1, F.lit(_BLOCK_ROWS))
+    in_block = F.sequence(F.lit(1), F.least(F.col("n_rows") - F.col("start"), F.lit(_BLOCK_ROWS)))
+    return results.withColumn("start", F.explode(starts)).withColumn("row", F.explode(in_block))
+
+
 def _template_tables(
     spark: SparkSession, templates: Sequence[Template], gram_words: int
 ) -> tuple[DataFrame, DataFrame, list[int]]:
@@ -119,20 +132,20 @@ def _votes(documents: DataFrame, grams: DataFrame, sizes: list[int]) -> DataFram
     words = F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words")
     shifted = [F.slice("words", 1 + shift, F.size("words")) for shift in range(max(sizes))]
     following = [F.col("next")[str(shift)] for shift in range(max(sizes))]
+    hashes = [hashed(following, size) for size in sizes]
+    # A null hash meets no template, and stands for the document itself.
+    wanted = F.when(F.col("at") > 0, F.array(hashes)).otherwise(F.array(*hashes, F.lit(None)))
     rolling = (
         documents.select(*key_columns(), words)
         .withColumn("n_words", F.size("words").cast("long"))
         .select(*KEY, "n_words", F.posexplode_outer(F.arrays_zip(*shifted)).alias("at", "next"))
-        .withColumn("hash", F.explode(F.array([hashed(following, size) for size in sizes])))
+        .withColumn("hash", F.explode(wanted))
     )
     # Comparing the words of a hit rules out a collision of hashes.
     spoken = F.array_join(F.slice(F.array(following), 1, F.size(parts)), " ")
     is_hit = F.when(F.col("gram").isNotNull(), spoken == F.col("gram"))
-    return (
-        rolling.join(F.broadcast(grams.withColumn("hash", template_hash)), "hash", "left")
-        .where(is_hit | (F.coalesce("at", F.lit(0)) == 0))
-        .withColumn("template", F.when(is_hit, F.col("template")))
-    )
+    met = rolling.join(F.broadcast(grams.withColumn("hash", template_hash)), "hash", "left")
+    return met.where(is_hit | F.col("hash").isNull())
 
 
 def _spelled_span() -> Column:

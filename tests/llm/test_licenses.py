@@ -67,13 +67,20 @@ def test_the_job_finds_every_phrase_and_names_reworded_notices(spark, sample_dir
     documents.write.parquet(f"{tmp_path}/documents.parquet")
     found = jobs.license_findings(spark, str(tmp_path)).collect()
 
-    distinct = {(row["doc_id"], row["text"]) for row in rows}
-    assert in_any_order(row[:6] for row in found) == in_any_order(brute_force(*d) for d in distinct)
+    expected = [brute_force(row["doc_id"], row["text"]) for row in rows]
+    assert in_any_order(row[:6] for row in found) == in_any_order(expected)
     by_id = {row.doc_id: (row.labels, row.score) for row in found}
     assert by_id[400] == ("cc-by,cc-by-nc,mit", 1.0)
     assert by_id[900] == by_id[909] == ("", 0.0)
 
 
+def test_every_copy_of_a_row_gets_the_same_findings(spark):
+    rows = [document(1, "CC BY-SA")] * 10_001 + [document(None, None)] * 2
+    scanned = scan_licenses(documents_frame(spark, rows))
+    counted = scanned.groupBy("doc_id", "matches.label").count().collect()
+    assert in_any_order(counted) == [(1, ["cc-by", "cc-by-sa"], 10_001), (None, [], 2)]
+
+
 def test_no_documents_give_no_rows(spark):
     assert scan_licenses(documents_frame(spark, [])).collect() == []
 
