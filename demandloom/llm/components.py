@@ -30,7 +30,7 @@ def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
     Each round moves every node to its least neighbour and contracts the links accordingly, until
     none is left. Nodes are compared by a hash, so that a chain shrinks by a constant factor per
-    round however it is numbered. All steps are partial aggregates and joins to unique keys.
+    round however it is numbered. All steps are partial aggregates and salted or one-to-one joins.
     """
     # Unlike a checkpoint, a table has a known size, so plan estimates don't multiply each round.
     folder = job_folder(nodes.sparkSession, "components", None)
@@ -52,8 +52,11 @@ def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
             links = moved.drop(end, "count").withColumnRenamed("_to", end)
 
     roots = rounds.pop()
-    for moves in reversed(rounds):
-        onward = moves.join(roots.toDF("_to", "_root"), "_to", "left")
+    while rounds:
+        moves = rounds.pop()
+        reached = moves.groupBy("_to").agg(size).join(roots.toDF("_to", "_root"), "_to", "left")
+        targets = folder.write(f"targets-{len(rounds)}", reached)
+        onward = join_groups(moves, targets, "_to", salt=["_from"])
         roots = onward.select("_from", F.coalesce("_root", "_to").alias("_to"))
     hashed = nodes.withColumn("_from", F.xxhash64("node"))
     linked = checkpointed(hashed.select("_from", "label").join(roots, "_from"))
