@@ -35,8 +35,10 @@ _BINS_PER_UNIT = 1000
 class QualityRules:
     """Limits for the counts, and the width of the bands.
 
-    On a ratio scale of log perplexity, a band reaches `band_spreads` interquartile ranges to either
-    side of the median, and at least `min_band_factor`, so that uniform text isn't split by noise.
+    On a ratio scale of log perplexity, a band reaches `band_spreads` spreads to either side of the
+    median, and at least `min_band_factor`, so that uniform text isn't split by noise. A side's
+    spread is twice the distance to its own quartile: copies and boilerplate are easy to predict
+    and stretch the lower side, which must not make room for garbled text on the upper one.
     """
 
     min_words: int = 50
@@ -90,9 +92,12 @@ def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
     first, median, third = (
         F.min(F.when(F.col("reached") >= share, F.col("level"))) for share in (0.25, 0.5, 0.75)
     )
-    reach = F.greatest(rules.band_spreads * (third - first), F.lit(math.log(rules.min_band_factor)))
+    below, above = (
+        F.greatest(rules.band_spreads * 2 * distance, F.lit(math.log(rules.min_band_factor)))
+        for distance in (median - first, third - median)
+    )
     return histogram.groupBy("language").agg(
-        F.exp(median - reach).alias("band_low"), F.exp(median + reach).alias("band_high")
+        F.exp(median - below).alias("band_low"), F.exp(median + above).alias("band_high")
     )
 
 

@@ -122,6 +122,17 @@ def test_bands_reject_both_garbled_and_monotonous_text_among_odd_rows(spark):
     assert by_id[51].log_perplexity < by_id[51].band_low and not by_id[51].base_failed
 
 
+def test_a_large_group_of_copies_makes_no_room_for_garbled_text(spark):
+    clean = [document(n, prose(n, 150)) for n in range(40)]
+    copies = [document(100 + n, prose(100, 150)) for n in range(20)]
+    # A deliberately spoilt text, with markup after each word.
+    chance = random.Random(0)
+    garbled = " ".join(word + chance.choice("#*$%&|<>") for word in prose(51, 600).split())
+    rows = [*clean, *copies, document(51, garbled)]
+    verdicts = assess_quality(documents_frame(spark, rows)).collect()
+    assert [row.doc_id for row in verdicts if not row.kept] == [51]
+
+
 def test_the_job_agrees_with_quality_labels_that_it_never_reads(spark, sample_dir):
     verdicts = jobs.quality_verdicts(spark, sample_dir).collect()
     labels = pq.read_table(f"{sample_dir}/labels.parquet").to_pydict()
