@@ -1,5 +1,6 @@
 """Transducers that undo common disguises of identifiers, and remember where each character was."""
 
+import html
 import re
 import unicodedata
 from bisect import bisect_right
@@ -8,6 +9,14 @@ from typing import NamedTuple
 
 DIGIT_WORDS = ["zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine"]
 
+# The German, French and Spanish digits. Several are everyday words, so only a run of them counts.
+FOREIGN_DIGIT_WORDS = (
+    "null eins zwei drei vier fünf sechs sieben acht neun",
+    "zéro un deux trois quatre cinq six sept huit neuf",
+    "cero uno dos tres cuatro cinco seis siete ocho nueve",
+)
+MIN_FOREIGN_RUN = 4
+
 # Cyrillic and Greek letters and some punctuation, with the ASCII characters that they pass for.
 LOOKALIKES = {
     "асԁеһіјорԛѕԝху": "acdehijopqswxy",
@@ -25,13 +34,30 @@ _DIGIT = f"(?:{'|'.join(DIGIT_WORDS)})"
 _UNUSUAL = "[^\\x00-\\x7fÀ-ɏ]"
 _LAST_FOLDED_CODE_POINT = 0x1FBFF
 _OPEN, _CLOSE = r"[\[({<] ?", r" ?[\])}>]"
-_DOT = rf"(?: {{0,2}}{_OPEN}(?:dot|\.){_CLOSE} {{0,2}}| dot |_dot_)"
-_AT = rf"(?: {{0,2}}{_OPEN}(?:at|@){_CLOSE} {{0,2}}|_at_)"
 _LABEL = "[a-z0-9-]{1,63}"
 _ENDING = rf"(?:{'|'.join(TOP_LEVEL_DOMAINS)})\b"
+_FOREIGN_DOTS, _FOREIGN_ATS = "punkt|point|punto", "ät|arobase|arroba"
+_DOT = rf"(?: {{0,2}}{_OPEN}(?:dot|{_FOREIGN_DOTS}|\.){_CLOSE} {{0,2}}| dot |_dot_)"
+_AT = rf"(?: {{0,2}}{_OPEN}(?:at|{_FOREIGN_ATS}|@){_CLOSE} {{0,2}}|_at_|%40)"
+_ENTITY = "&(?:#[0-9]{2,3}|#x[0-9a-f]{2}|commat|period|plus);"
+
+_FOREIGN_DIGITS = {
+    word: str(value) for words in FOREIGN_DIGIT_WORDS for value, word in enumerate(words.split())
+}
+_FOREIGN_SYMBOLS = _FOREIGN_DIGITS | dict.fromkeys(_FOREIGN_DOTS.split("|"), ".")
+_FOREIGN_DIGIT = rf"\b(?:{'|'.join(_FOREIGN_DIGITS)})\b"
+_FOREIGN_GAP = rf"(?: (?:{_FOREIGN_DOTS}) |[ ,-]{{1,2}})"
+_FOREIGN_RUN = rf"{_FOREIGN_DIGIT}(?:{_FOREIGN_GAP}{_FOREIGN_DIGIT}){{{MIN_FOREIGN_RUN - 1},}}"
+
+# A group of digits in which some are written as the letters that look like them.
+_LETTERED_NUMBER = r"\b(?=[OoIl]{0,18}[0-9])(?=[0-9]{0,18}[OoIl])[0-9OoIl]{2,19}\b"
+_LETTER_DIGITS = str.maketrans("OoIl", "0011")
+_SPACED_ADDRESS = r"(?<!\S)(?:[\w.+-] ){1,64}@(?: [\w.-](?!\w)){4,255}"
 
 # Whatever the case, a text without this has no digit and no @, plain or disguised.
-MAY_HOLD_IDENTIFIER = rf"[0-9@]|{_UNUSUAL}|\b{_DIGIT}\b|{_AT}|{_DOT}"
+MAY_HOLD_IDENTIFIER = "|".join(
+    ["[0-9@]", _UNUSUAL, rf"\b{_DIGIT}\b", _AT, _DOT, _ENTITY, _FOREIGN_RUN, _FOREIGN_ATS]
+)
 
 
 class Edit(NamedTuple):
@@ -107,24 +133,33 @@ def homoglyph_table() -> dict[str, str]:
     return table
 
 
+def _foreign_number(run: re.Match) -> str:
+    return "".join(_FOREIGN_SYMBOLS[word] for word in re.split("[ ,-]+", run[0].lower()))
+
+
 def standard_cascade() -> list[Transducer]:
-    """Homoglyphs first, as they can hide the other disguises; then digits, plus, at and dot."""
+    """Entities and homoglyphs first, as they can hide other disguises; then digits, at and dot."""
     table = homoglyph_table()
 
     def compiled(pattern: str) -> re.Pattern:
         return re.compile(pattern, re.IGNORECASE | re.ASCII)
 
     # A bare "at" is everyday English, so it counts only before a domain that is disguised too.
-    any_dot = rf"(?:\.|{_DOT})"
-    domain = rf"(?:{_LABEL}{any_dot}){{1,4}}{_ENDING}"
+    dot = rf"(?:{_DOT}| (?:{_FOREIGN_DOTS}) (?={_ENDING}))"
+    domain = rf"(?:{_LABEL}(?:\.|{dot})){{1,4}}{_ENDING}"
     disguised = rf"(?:{_LABEL}\.){{0,3}}{_LABEL}{_DOT}"
+    bare_at = rf"(?: (?:@|{_FOREIGN_ATS}) | at (?={disguised}))(?={domain})"
     return [
+        Transducer(compiled(_ENTITY), lambda match: html.unescape(match[0].lower())),
         Transducer(re.compile(_UNUSUAL), lambda match: table.get(match[0], match[0])),
+        Transducer(re.compile(_LETTERED_NUMBER), lambda match: match[0].translate(_LETTER_DIGITS)),
+        Transducer(compiled(_SPACED_ADDRESS), lambda match: match[0].replace(" ", "")),
+        Transducer(compiled(_FOREIGN_RUN), _foreign_number),
         Transducer(
             compiled(rf"\b({_DIGIT})\b(?:[ ,-]{{1,2}}(?={_DIGIT}\b))?"),
             lambda match: str(DIGIT_WORDS.index(match[1].lower())),
         ),
-        Transducer(compiled(r"\bplus ?(?=[0-9])"), lambda _: "+"),
-        Transducer(compiled(rf"{_AT}|(?: @ | at (?={disguised}))(?={domain})"), lambda _: "@"),
-        Transducer(compiled(_DOT), lambda _: "."),
+        Transducer(compiled(r"\b(?:plus|más) ?(?=[0-9])"), lambda _: "+"),
+        Transducer(compiled(f"{_AT}|{bare_at}"), lambda _: "@"),
+        Transducer(compiled(dot), lambda _: "."),
     ]

@@ -22,6 +22,16 @@ DISGUISED = [
     ("email", "jo_at_example_dot_com"),
     ("email", "jо\u200bhn＠exаmple.com"),
     ("email", "ﬁn@example.com"),
+    ("email", "jo&#64;example&period;com"),
+    ("email", "jo%40example.com"),
+    ("email", "j o @ e x a m p l e . c o m"),
+    ("email", "jo (ät) example (Punkt) de"),
+    ("email", "jo arroba example punto es"),
+    ("ip", "eins neun zwei Punkt null Punkt zwei Punkt fünf"),
+    ("card", "4lll 1111 11l1 111I"),
+    ("phone", "+1 555 555 O1OO"),
+    ("phone", "plus trois trois six trois neuf neuf huit zéro zéro zéro un"),
+    ("phone", "más uno cinco cinco cinco cinco cinco cinco cero uno cero cero"),
     ("ip", "10[.]0[.]0[.]٧"),
     ("ip", "one nine two dot zero dot two dot one"),
     ("card", "four one one one 1111 1111 111 ONE"),
@@ -82,6 +92,8 @@ def test_disguised_identifiers_are_traced_to_their_source_characters(spark):
         "We met at noon. It was one of two, or three, days at home.",
         "Look at example.com for the dot product.",
         "Version 1.2.3 of 2024-01-15, or 300.1.1.1, costs 4111 1111 1111 1112.",
+        "At this point it was late, and at that point it rained.",
+        "Un, deux, trois: 4111 1111 1111 111 un point de vue.",
         "Привет, как дела? Всё хорошо.",
     ],
 )
@@ -91,7 +103,7 @@ def test_ordinary_text_has_no_spans(text):
 
 def test_long_runs_take_linear_time():
     started = time.process_time()
-    for unit in ("a", "7", "a.", "@a", "1.", " ", "+1", "one ", " at a"):
+    for unit in ("a", "7", "a.", "@a", "1.", " ", "+1", "one ", " at a", "un ", "a ", "l", "&#"):
         find_spans(unit * 50_000 + ".1.1.1 @", CASCADE)
     assert time.process_time() - started < 20
 
