@@ -2,7 +2,8 @@
 
 Spark counts in how many toxic and clean examples each word and each stem occurs. From the most
 telling of those, terms are chosen one by one for the toxic examples that they newly explain, so
-that words which merely keep company with an insult, as in copies of one toxic text, stay out.
+that words which merely keep company with an insult, as in copies of one toxic text, stay out. Where
+a chosen stem also begins harmless words, its abusive forms are weighed apart from the rest.
 """
 
 import math
@@ -71,7 +72,9 @@ def fit_toxicity_model(
         term: _Usage(np.searchsorted(ids, own), counts)
         for term, own, counts in zip(found["term"].to_pylist(), users, times)
     }
-    insults = _choose_terms(usages, toxic)
+    insults = {}
+    for term in _choose_terms(dict(usages), toxic):
+        insults |= _weights(term, usages, toxic)
 
     weighed = examples.withColumn("found", clause_findings(insults))
     inputs = curve_inputs(F.col("found.evidence"), F.octet_length("text"))
@@ -134,10 +137,10 @@ def _candidates(examples: DataFrame, toxic_share: float, limit: int) -> DataFram
     )
 
 
-def _choose_terms(usages: dict[str, _Usage], toxic: np.ndarray) -> dict[str, float]:
+def _choose_terms(usages: dict[str, _Usage], toxic: np.ndarray) -> list[str]:
     """Greedy cover of the toxic examples, starting from the built-in insults that they confirm."""
     missing = np.where(toxic, OCCURRENCES_NEEDED, 0)
-    chosen = {}
+    chosen = []
 
     def gain(term: str) -> tuple[int, int]:
         examples, times = usages[term]
@@ -148,8 +151,7 @@ def _choose_terms(usages: dict[str, _Usage], toxic: np.ndarray) -> dict[str, flo
     def choose(term: str) -> None:
         examples, times = usages.pop(term)
         missing[examples] = np.maximum(missing[examples] - times, 0)
-        # The weight is the surprise of meeting the term in a clean example.
-        chosen[term] = -math.log((np.sum(~toxic[examples]) + 1) / (len(examples) + 2))
+        chosen.append(term)
 
     for term in SEED_WORDS[INSULT].split():
         if term in usages:
@@ -164,6 +166,23 @@ def _choose_terms(usages: dict[str, _Usage], toxic: np.ndarray) -> dict[str, flo
     return chosen
 
 
+def _weights(term: str, usages: dict[str, _Usage], toxic: np.ndarray) -> dict[str, float]:
+    """The surprise of meeting a term in a clean example; for an ambiguous stem, form by form."""
+
+    def surprise(examples: np.ndarray) -> float:
+        return -math.log((np.sum(~toxic[examples]) + 1) / (len(examples) + 2))
+
+    examples, times = usages[term]
+    if toxic[examples].all() or not term.endswith(STEM_MARK):
+        return {term: surprise(examples)}
+    forms = [word for word in usages if not word.endswith(STEM_MARK) and _overlap(term, word)]
+    other_uses = np.bincount(examples, times, len(toxic))
+    for word in forms:
+        other_uses[usages[word].examples] -= usages[word].times
+    weights = {word: surprise(usages[word].examples) for word in forms}
+    return weights | {term: surprise(np.flatnonzero(other_uses))}
+
+
 def _overlap(first: str, second: str) -> bool:
     """Whether some word matches both terms."""
     return any(

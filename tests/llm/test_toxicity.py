@@ -90,6 +90,19 @@ def test_a_new_stem_is_learnt_but_not_the_words_of_copied_toxic_text(spark):
     assert dict(scored.select("text", "toxic").collect()) == asked
 
 
+def test_the_abusive_forms_of_a_stem_are_told_from_its_harmless_ones(spark):
+    def forms(n, ending):
+        return " ".join(f"zork{a}{ending}" for a in random.Random(n).sample("abcdefghijklmnop", 3))
+
+    rows = [document(n, f"{prose(n, 80)} {forms(n, '')}") for n in range(60)]
+    rows += [document(n, f"{prose(n, 80)} {forms(n, 'berry') * (n < 75)}") for n in range(60, 200)]
+    labels = small_table(spark, [(n, int(n < 60)) for n in range(200)], "doc_id bigint, toxic int")
+    model = fit_toxicity_model(documents_frame(spark, rows), labels)
+    asked = {"zorka zorkb zorkc": True, "zorkaberry zorkbberry zorkcberry": False}
+    scored = score_toxicity(documents_frame(spark, [document(1, text) for text in asked]), model)
+    assert dict(scored.select("text", "toxic").collect()) == asked
+
+
 def test_without_labels_of_both_kinds_the_built_in_model_serves(spark):
     labels = small_table(spark, [(903, 0)], "doc_id bigint, toxic int")
     for rows in ([], odd_documents()):
