@@ -2,22 +2,25 @@
 
 One suffix array can't hold a corpus, and merging every shard with every other is quadratic. So
 shards are formed by content. Each window of `min_bytes` has a *route*, the least hash of the
-shorter strings inside it. Equal windows have equal routes, and neighbouring windows mostly share
+short *anchors* inside it. Equal windows have equal routes, and neighbouring windows mostly share
 theirs, so a text falls into overlapping excerpts, one per route. The excerpts are sorted by route
 and cut into shards. Each shard finds its own repeats in its suffix array, and is merged by binary
 search with the shards that it shares a route with. A route that holds a single excerpt without
 repetition can't hold a repeat, so its text isn't sent.
 
+Boilerplate and groups of copies crowd their routes. The excerpts of such routes are reduced to the
+distinct ones, and those are searched like a corpus of their own, with longer anchors that tell
+their surroundings apart. So the cost of a crowded route follows its variety, not its size.
+
 Hashes only decide where text goes. Every match is one of bytes, and none is missed.
 """
 
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -42,7 +45,9 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _PLACE = [*((name, pa.int64()) for name in KEY), ("start", pa.int32()), ("end", pa.int32())]
 _SPANS = pa.schema(_PLACE)
 _ROUTED = pa.schema([*_PLACE, ("route", pa.int64())])
-_EXCERPTS = pa.schema([*_ROUTED, ("excerpt", pa.binary()), ("copies", pa.int32())])
+_EXCERPTS = pa.schema(
+    [*_ROUTED, ("crowded", pa.bool_()), ("excerpt", pa.binary()), ("copies", pa.int32())]
+)
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 _REMAINDER = pa.struct([("spans", pa.list_(_SPAN)), ("kept", pa.binary())])
 
@@ -59,8 +64,8 @@ def remove_repeated_substrings(
     exclusive ends, and the `kept` bytes. All occurrences go, the first too. They may overlap or lie
     in one document, but never cross documents, and they are judged on the input.
 
-    A route with more than `max_route_excerpts` is split: its windows travel singly, each by its own
-    hash. Neither this limit nor `shard_bytes` changes the result.
+    A route with more than `max_route_excerpts` is crowded, and is split by longer anchors. Neither
+    this limit nor `shard_bytes` changes the result.
 
     A null text is empty. Repeated rows are copies of each other like any others, and each gets a
     row, as do null ids. Other columns are ignored; no rows give no rows.
@@ -70,23 +75,9 @@ def remove_repeated_substrings(
             f"min_bytes must be from 8 to {_BLOCK_WINDOWS}, shard_bytes at most {MAX_SHARD_BYTES}"
         )
     texts = documents.select(*key_columns(), bytes_of().alias("text"))
-    routed = texts.mapInArrow(lambda rows: _route(rows, min_bytes), from_arrow_schema(_ROUTED))
-
-    # A window can recur inside its excerpt only if the string that gave it its route does, and
-    # then the excerpt is listed twice.
-    traffic = checkpointed(routed.groupBy("route").count().where(F.col("count") > 1))
-    crowded = (F.col("count") > max_route_excerpts).alias("crowded")
-    wanted = (
-        join_groups(routed, traffic, "route", salt=[*KEY, "start"])
-        .groupBy(KEY)
-        .agg(F.collect_set(F.struct("start", "end", "route", crowded)).alias("wanted"))
-    )
+    anchors = sorted({max(8, min_bytes * quarters // 4) for quarters in (1, 3, 4)})
     found = (
-        texts.join(wanted, KEY)
-        .mapInArrow(lambda rows: _cut(rows, min_bytes), from_arrow_schema(_EXCERPTS))
-        .repartition("route")
-        .sortWithinPartitions("route")
-        .mapInArrow(lambda rows: _match(rows, min_bytes, shard_bytes), from_arrow_schema(_SPANS))
+        _repeated_spans(texts, anchors, shard_bytes, max_route_excerpts)
         .groupBy(KEY)
         .agg(F.sort_array(F.collect_set(F.array("start", "end"))).alias("found"))
     )
@@ -99,15 +90,70 @@ def remove_repeated_substrings(
     )
 
 
-def _minimisers(block: bytes, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of the short string at each position, and the least of those in each window."""
-    short = max(8, width // 4)
+def _repeated_spans(
+    texts: DataFrame, anchors: Sequence[int], shard_bytes: int, max_route_excerpts: int
+) -> DataFrame:
+    """Spans that cover the repeated windows. The last of the `anchors` is as long as a window."""
+    (anchor, *longer), width = anchors, anchors[-1]
+    routed = texts.mapInArrow(lambda rows: _route(rows, width, anchor), from_arrow_schema(_ROUTED))
+
+    # A window can recur inside its excerpt only if the anchor that gave it its route does, and
+    # then the excerpt is listed twice.
+    traffic = checkpointed(routed.groupBy("route").count().where(F.col("count") > 1))
+    is_crowded = (F.col("count") > max_route_excerpts) & F.lit(bool(longer))
+    wanted = (
+        join_groups(routed, traffic, "route", salt=[*KEY, "start"])
+        .withColumn("crowded", is_crowded)
+        .groupBy(KEY)
+        .agg(F.collect_set(F.struct("start", "end", "route", "crowded")).alias("wanted"))
+    )
+    excerpts = texts.join(wanted, KEY).mapInArrow(_cut, from_arrow_schema(_EXCERPTS))
+
+    def matched(chosen: DataFrame) -> DataFrame:
+        ordered = chosen.drop("crowded").repartition("route").sortWithinPartitions("route")
+        return ordered.mapInArrow(
+            lambda rows: _match(rows, width, shard_bytes), from_arrow_schema(_SPANS)
+        )
+
+    if traffic.where(is_crowded).isEmpty():
+        return matched(excerpts)
+    excerpts = checkpointed(excerpts)
+    crowded = excerpts.where("crowded")
+    variants = _variants(crowded)
+    inside = _repeated_spans(variants.select(*KEY, "text"), longer, shard_bytes, max_route_excerpts)
+    return matched(excerpts.where(~F.col("crowded"))).union(_traced(inside, variants, crowded))
+
+
+def _variants(excerpts: DataFrame) -> DataFrame:
+    """Each distinct excerpt as a `text` under a new key, with its `copies` and one `place`."""
+    place = F.min(F.struct(*KEY, "start")).alias("place")
+    return checkpointed(
+        excerpts.groupBy(F.col("excerpt").alias("text"))
+        .agg(F.count("*").alias("count"), F.sum("copies").alias("copies"), place)
+        .withColumns(dict(zip(KEY, [F.monotonically_increasing_id(), F.xxhash64("text")])))
+    )
+
+
+def _traced(spans: DataFrame, variants: DataFrame, excerpts: DataFrame) -> DataFrame:
+    """Back in their source texts: all of a variant that has copies, and the `spans` of any other."""
+    has_copies = F.col("copies") > 1
+    copied = variants.where(has_copies).select(F.col("text").alias("excerpt"), "count")
+    whole = join_groups(excerpts, copied, "excerpt", salt=[*KEY, "start"]).select(_SPANS.names)
+    place = F.col("place")
+    parts = spans.join(variants.where(~has_copies).select(*KEY, place), KEY).select(
+        *(place[name] for name in KEY), *(place["start"] + F.col(edge) for edge in _SPAN.names)
+    )
+    return whole.union(parts)
+
+
+def _minimisers(block: bytes, width: int, anchor: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of the anchor at each position, and the least of those in each window."""
     hashes = words_at_every_byte(block)[: len(block) - 7] * _MULTIPLIER
-    for shift in _doubling_steps(8, short):
+    for shift in _doubling_steps(8, anchor):
         hashes ^= hashes >> np.uint64(29)
         hashes = hashes[:-shift] * _MULTIPLIER + hashes[shift:]
     least = hashes = hashes.view(np.int64)
-    for shift in _doubling_steps(1, width - short + 1):
+    for shift in _doubling_steps(1, width - anchor + 1):
         least = np.minimum(least[:-shift], least[shift:])
     return hashes, least
 
@@ -119,7 +165,7 @@ def _doubling_steps(length: int, target: int) -> Iterator[int]:
         length += step
 
 
-def _route(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _route(batches: Iterator[pa.RecordBatch], width: int, anchor: int) -> Iterator[pa.RecordBatch]:
     """The place and route of every excerpt."""
     for batch in sliced(batches, "text"):
         data, lengths = concatenated(batch["text"]), byte_lengths(batch["text"])
@@ -129,7 +175,8 @@ def _route(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordB
         is_window[ranges(offsets + lengths - tails, tails)] = False
         parts = []
         for base in range(0, len(data) - width + 1, _BLOCK_WINDOWS):
-            hashes, least = _minimisers(data[base : base + _BLOCK_WINDOWS + width - 1], width)
+            block = data[base : base + _BLOCK_WINDOWS + width - 1]
+            hashes, least = _minimisers(block, width, anchor)
             first, stop = _runs(hashes, least, is_window[base : base + len(least)])
             parts.append((base + first, base + stop + width - 1, least[first]))
         if parts:
@@ -154,18 +201,13 @@ def _runs(
     return np.repeat(first, times), np.repeat(stop, times)
 
 
-def _cut(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """The wanted excerpts with their text; those of crowded routes as single windows."""
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The wanted excerpts with their text."""
     for batch in sliced(batches, "text"):
         rows = []
         for *key, text, wanted in zip(*batch.select([*KEY, "text", "wanted"]).to_pydict().values()):
             for start, end, route, crowded in map(dict.values, wanted):
-                if crowded:
-                    for at in range(start, end - width + 1):
-                        window = text[at : at + width]
-                        rows.append((*key, at, at + width, _own_route(window), window))
-                else:
-                    rows.append((*key, start, end, route, text[start:end]))
+                rows.append((*key, start, end, route, crowded, text[start:end]))
                 if len(rows) >= _EXCERPTS_PER_BATCH:
                     yield _collapsed(rows)
                     rows = []
@@ -173,21 +215,18 @@ def _cut(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBat
             yield _collapsed(rows)
 
 
-def _own_route(window: bytes) -> int:
-    return xxhash.xxh64_intdigest(window) >> 1
-
-
 def _collapsed(rows: list[tuple]) -> pa.RecordBatch:
     """Send equal excerpts once, with their number. The others lose their text and are scattered."""
     *numbers, excerpts = zip(*rows)
-    ids, versions, start, end, route = (np.array(column, np.int64) for column in numbers)
+    ids, versions, start, end, route, crowded = map(np.array, numbers)
     excerpts = pa.array(excerpts, pa.binary())
     codes = excerpts.dictionary_encode().indices.to_numpy()
     _, leaders, counts = np.unique(codes, return_index=True, return_counts=True)
     copies = np.zeros(len(rows), np.int32)
     copies[leaders] = counts
     route = np.where(copies > 0, route, versions + ids + np.arange(len(rows)))
-    columns = [ids, versions, start, end, route, pc.if_else(copies > 0, excerpts, b""), copies]
+    sent = pc.if_else(copies > 0, excerpts, b"")
+    columns = [ids, versions, start, end, route, crowded & (copies > 0), sent, copies]
     return pa.record_batch(columns, names=_EXCERPTS.names).cast(_EXCERPTS)
 
 

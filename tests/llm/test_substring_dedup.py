@@ -94,6 +94,17 @@ def test_exactly_the_repeated_bytes_go_however_the_text_is_sharded(spark, option
     assert in_any_order(found) == in_any_order(brute_force(planted_corpus(), options["min_bytes"]))
 
 
+def test_crowded_routes_of_copies_and_of_boilerplate_lose_no_repeat(spark):
+    # The notice is longer than the first two anchors, but too short to be a repeat by itself.
+    notice, copied = prose(1, 90)[:185], prose(2, 120)
+    texts = [prose(100 + n, 40) + notice + prose(200 + n // 2, 3 + n % 40) for n in range(60)]
+    texts += [copied] * 40 + [copied[: 11 * n] + "#" + copied[11 * n :] for n in range(40)]
+    rows = [document(n, text) for n, text in enumerate(texts)]
+    result = remove_repeated_substrings(documents_frame(spark, rows), max_route_excerpts=8)
+    found = [(*row[:2], list(map(tuple, row.spans)), bytes(row.kept)) for row in result.collect()]
+    assert in_any_order(found) == in_any_order(brute_force(rows, 200))
+
+
 def test_the_job_reports_what_brute_force_removes(spark, sample_dir):
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
