@@ -135,7 +135,7 @@ def _variants(excerpts: DataFrame) -> DataFrame:
 
 
 def _traced(spans: DataFrame, variants: DataFrame, excerpts: DataFrame) -> DataFrame:
-    """Back in their source texts: all of a variant that has copies, and the `spans` of any other."""
+    """In the source texts: all of a variant that has copies, and the `spans` of any other."""
     has_copies = F.col("copies") > 1
     copied = variants.where(has_copies).select(F.col("text").alias("excerpt"), "count")
     whole = join_groups(excerpts, copied, "excerpt", salt=[*KEY, "start"]).select(_SPANS.names)
