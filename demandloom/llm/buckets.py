@@ -20,7 +20,7 @@ _PAIRS_PER_CHUNK = 200_000
 
 
 def dealt_into_tiles(entries: DataFrame, slice_size: int) -> DataFrame:
-    """Each `node` of a `bucket` with its `slice` and the number of `slices` there.
+    """Each `node` of a `bucket` with its `slice`, once per tile of slices `low` and `high`.
 
     A bucket is worth comparing only if it has two entries, of which one is a `resident`.
     """
@@ -31,8 +31,12 @@ def dealt_into_tiles(entries: DataFrame, slice_size: int) -> DataFrame:
     )
     slices = F.ceil(F.col("count") / slice_size).cast("int")
     own = F.pmod(F.xxhash64("bucket", "node"), slices).cast("int")
-    members = join_groups(entries, occupancy, "bucket", salt=["node"])
-    return members.select("bucket", "node", slices.alias("slices"), own.alias("slice"))
+    return (
+        join_groups(entries, occupancy, "bucket", salt=["node"])
+        .withColumns({"slice": own, "other": F.explode(F.sequence(F.lit(0), slices - 1))})
+        .withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
+        .select(*_TILE, "slice", "node")
+    )
 
 
 def compare_tiles(
@@ -51,14 +55,8 @@ def compare_tiles(
         for rows in unfinished:
             yield from compare(rows)
 
-    return (
-        members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-        .withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
-        .drop("other", "slices")
-        .repartition(*_TILE)
-        .sortWithinPartitions(*_TILE, "slice")
-        .mapInArrow(run, returns)
-    )
+    in_order = members.repartition(*_TILE).sortWithinPartitions(*_TILE, "slice")
+    return in_order.mapInArrow(run, returns)
 
 
 def close_pairs(
