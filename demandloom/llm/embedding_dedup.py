@@ -1,8 +1,9 @@
 """Near-duplicate vectors: cross-polytope buckets propose pairs, and exact cosines verify them.
 
-Equal vectors collapse first. A pair can meet in many buckets, but counts only in the first, which
-either vector's bucket list reveals. So tasks return a count and one link per vector, and a dense
-cluster never becomes a table of all its pairs.
+Equal vectors collapse first. Most members of a bucket meet by chance, so they are screened by small
+sketches, and a whole vector travels only to where it may have a partner. A pair can meet in many
+buckets, but counts only in the first, which either vector's bucket list reveals. So tasks return a
+count and one link per vector, and a dense cluster never becomes a table of all its pairs.
 """
 
 from collections.abc import Iterator
@@ -16,9 +17,13 @@ from demandloom.arrow_batches import list_column, map_batches
 from demandloom.llm.buckets import close_pairs, compare_tiles, dealt_into_tiles
 from demandloom.llm.components import spanning_links, with_components
 from demandloom.llm.cross_polytope import CrossPolytopeIndex, meetings
+from demandloom.llm.sign_sketches import differing_bits, distance_limit, sign_sketches
 from demandloom.llm.skew import join_groups
 from demandloom.scratch import checkpointed
 
+# The share of the pairs right at the limit that the sketches may turn away.
+SKETCH_MISS_RATE = 1e-6
+
 
 def embedding_groups(
     embeddings: DataFrame,
@@ -82,8 +87,9 @@ def _verified_links(
     """Links from `a` to `b` that connect all close pairs, with parts of each `a`'s `n_links`."""
 
     def hash_vectors(batch: pa.RecordBatch) -> list[pa.Array]:
-        buckets = index.buckets(_matrix(batch["embedding"], width))
-        return [list_column(buckets.reshape(len(batch), -1))]
+        matrix = _matrix(batch["embedding"], width)
+        buckets = index.buckets(matrix).reshape(len(batch), -1)
+        return [list_column(buckets), list_column(sign_sketches(matrix))]
 
     def verify(tiles: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         nodes, copies, bucket = (tiles[name].to_numpy() for name in ("node", "count", "bucket"))
@@ -111,14 +117,34 @@ def _verified_links(
             hash_vectors,
             inputs=["embedding"],
             keep=["node", "count", "embedding"],
-            adds="buckets array<bigint>",
+            adds="buckets array<bigint>, sketch array<bigint>",
         )
     )
     entries = hashed.select("node", F.posexplode("buckets").alias("probe", "bucket")).withColumn(
         "resident", F.col("probe") % index.probes == 0
     )
-    members = dealt_into_tiles(entries, slice_size).join(hashed, "node")
-    return compare_tiles(members, verify, "a bigint, b bigint, n_links bigint")
+    members = dealt_into_tiles(entries, slice_size)
+    candidates = _screened(members, hashed.select("node", "sketch"), min_cosine)
+    with_vectors = candidates.join(hashed.drop("sketch"), "node")
+    return compare_tiles(with_vectors, verify, "a bigint, b bigint, n_links bigint")
+
+
+def _screened(members: DataFrame, sketches: DataFrame, min_cosine: float) -> DataFrame:
+    """The members of each tile whose sketch is near that of another one there."""
+    limit, columns = distance_limit(min_cosine, SKETCH_MISS_RATE), members.columns
+
+    def screen(tiles: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        bits = tiles["sketch"].flatten().to_numpy().reshape(len(tiles), -1)
+        has_partner = np.zeros(len(tiles), bool)
+
+        def are_close(rows: slice, others: slice) -> np.ndarray:
+            return differing_bits(bits[rows], bits[others]) <= limit
+
+        for first, second in close_pairs(tiles, are_close):
+            has_partner[first] = has_partner[second] = True
+        yield tiles.select(columns).filter(has_partner)
+
+    return compare_tiles(members.join(sketches, "node"), screen, members.schema.simpleString())
 
 
 def _first_meeting(probes: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from demandloom.arrow_batches import small_table
 from demandloom.llm import jobs
 from demandloom.llm.cross_polytope import CrossPolytopeIndex, hadamard, meetings
-from demandloom.llm.embedding_dedup import embedding_groups
+from demandloom.llm.embedding_dedup import SKETCH_MISS_RATE, embedding_groups
+from demandloom.llm.sign_sketches import differing_bits, distance_limit, sign_sketches
 from tests.llm.corpus import in_any_order
 from tests.llm.graphs import smallest_reachable
 
@@ -41,6 +42,32 @@ def test_recall_at_the_limit_holds_for_any_size_of_index(n_vectors, dimensions):
     assert met.mean() > 1.5 * (first[:, :, 0] == second[:, :, 0]).mean()
 
 
+@pytest.mark.parametrize("dimensions, cosine", [(2, 0.95), (3, 0.5), (64, 0.95), (768, 0.99)])
+def test_sketches_let_pairs_at_the_limit_through(dimensions, cosine):
+    chance = np.random.default_rng(3)
+    vectors = unit(chance.normal(size=(2000, dimensions)))
+    first, second = sign_sketches(vectors), sign_sketches(turned(vectors, cosine, chance))
+    limit = distance_limit(cosine, SKETCH_MISS_RATE)
+    assert differing_bits(first, second).diagonal().max() <= limit
+
+
+def test_sketches_turn_unrelated_vectors_away():
+    first, second = map(sign_sketches, np.random.default_rng(4).normal(size=(2, 500, 64)))
+    assert (differing_bits(first, second) <= distance_limit(0.95, SKETCH_MISS_RATE)).mean() < 0.001
+    assert distance_limit(1.0, SKETCH_MISS_RATE) == 0
+
+
+def test_pairs_just_above_the_limit_are_found_among_strangers(spark):
+    chance = np.random.default_rng(5)
+    plain = unit(chance.normal(size=(3000, 64)))
+    vectors = np.concatenate([turned(plain[:1000], 0.9501, chance), plain])
+    embeddings = small_table(spark, enumerate(vectors.tolist()), SCHEMA)
+    linked = embedding_groups(embeddings).where("n_links > 0").collect()
+
+    assert len(linked) >= 0.99 * 2000
+    assert all(row.vec_id < 2000 and row[1:3] == (1, row.vec_id % 1000) for row in linked)
+
+
 @pytest.mark.parametrize("slice_size", [512, 7])
 def test_links_and_groups_match_brute_force(spark, slice_size):
     chance = np.random.default_rng(1)
