@@ -47,9 +47,9 @@ def embedding_groups(
     rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
     if rows.schema[1].dataType.simpleString() != "array<float>":
         rows = rows.withColumn("embedding", F.col("embedding").cast("array<double>"))
-    usable = rows.where(_has_direction())
+    usable = rows.where(_has_direction()).withColumn("digest", _digest())
     vectors = checkpointed(
-        usable.groupBy("embedding")
+        usable.groupBy("digest", "embedding")
         .agg(F.min("vec_id").alias("label"), F.count("*").alias("count"))
         .withColumn("node", F.monotonically_increasing_id())
     )
@@ -58,9 +58,10 @@ def embedding_groups(
     links = checkpointed(_verified_links(vectors, index, dimensions or 1, min_cosine, slice_size))
 
     degrees = links.groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("n_links"))
-    groups = checkpointed(with_components(vectors.join(degrees, "node", "left"), links))
+    nodes = vectors.drop("embedding").join(degrees, "node", "left")
+    groups = checkpointed(with_components(nodes, links))
     n_links = (F.coalesce("n_links", F.lit(0)) + F.col("count") - 1).alias("n_links")
-    linked = join_groups(usable, groups, "embedding", salt=["vec_id"]).select(
+    linked = join_groups(usable, groups, "digest", salt=["vec_id"]).select(
         "vec_id", n_links, F.col("component").alias("component_id")
     )
     alone = rows.where(~_has_direction()).select("vec_id", F.lit(0), "vec_id")
@@ -72,6 +73,11 @@ def _has_direction() -> Column:
     return F.coalesce(finite & F.exists("embedding", lambda value: value != 0), F.lit(False))
 
 
+def _digest() -> Column:
+    """128 bits by which a row finds the result of its vector, so that the vector can stay put."""
+    return F.struct(*(F.xxhash64(F.lit(half), "embedding").alias(half) for half in ("low", "high")))
+
+
 def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
     """Vectors as rows padded with zeros, scaled by powers of two so that no square overflows."""
     matrix = np.zeros((len(vectors), width))

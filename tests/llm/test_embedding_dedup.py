@@ -101,6 +101,13 @@ def test_unusable_vectors_link_with_nothing(spark):
     assert embedding_groups(embeddings.limit(0)).collect() == []
 
 
+def test_signed_zeros_are_copies_but_reordered_components_are_not(spark):
+    vectors = [[1.0, 0.0], [1.0, -0.0], [0.0, 1.0], [1.0, 0.0, 0.0], [-1.0, 0.0]]
+    found = embedding_groups(small_table(spark, enumerate(vectors), SCHEMA)).collect()
+    alone = [(vec_id, 0, vec_id, True) for vec_id in (2, 3, 4)]
+    assert sorted(found) == [(0, 1, 0, True), (1, 1, 0, False), *alone]
+
+
 def test_the_job_gives_every_vector_its_exact_number_of_links(spark, sample_dir):
     table = spark.read.parquet(f"{sample_dir}/embeddings.parquet").orderBy("vec_id").toPandas()
     vectors = unit(np.stack(table.embedding).astype(float))
