@@ -44,8 +44,8 @@ def scan_licenses(
     up to `max_drift` apart merge, but an exact copy always stands alone, with a score of 1. A
     template shorter than `gram_words` is a single gram.
 
-    A null or empty text has no words and no matches. Repeated rows each get a row, as do null
-    ids. Other columns are ignored; no rows give no rows.
+    A null or empty text has no words and no matches, and a very long one is scanned whole. Repeated
+    rows each get a row, as do null ids. Other columns are ignored; no rows give no rows.
     """
     grams, spellings, sizes = _template_tables(documents.sparkSession, templates, gram_words)
     document = [*KEY, "n_words"]

@@ -40,9 +40,10 @@ def remove_repeated_lines(
     nor interrupt a run, and go only from between deleted lines. `text` is rewritten; `removed_runs`
     lists each deleted run's first and last line, from 0, and `n_removed_lines` counts their lines.
 
-    Every row is returned, even if nothing of it is left. A null text stays null, and a null id is
-    later than any other. Repeated rows are one document, so neither deletes the other. Other
-    columns are kept unless they are named like a result. No rows give no rows.
+    Every row is returned, even if nothing of it is left. A null or empty text stays as it is, and a
+    very long one is compared whole. A null id is later than any other. Repeated rows are one
+    document, so neither deletes the other. Other columns are kept unless they are named like a
+    result. No rows give no rows.
     """
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")

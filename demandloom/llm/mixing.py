@@ -47,7 +47,7 @@ def mix_sources(
     A null text has size 0; documents without words get only the whole copies. A null source is a
     source of its own, one without a weight gets nothing, and a null priority is 0. Repeated rows
     each count, and are drawn together. Ties go to the smaller id. Other columns are kept unless
-    they are named like a result. No rows give no rows.
+    they are named like a result. A very long text is taken whole or not. No rows give no rows.
     """
     size = F.regexp_count(text_of(), F.lit(WORD)).cast("long").alias("size")
     given = F.lit(0.0) if priority is None else F.greatest(priority.cast("double"), F.lit(0.0))

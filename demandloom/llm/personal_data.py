@@ -118,7 +118,8 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     each span, or for several that overlap.
 
     Rows are judged one by one, so repeated rows and null ids need no rule. A null or empty text has
-    no spans and stays as it is. Other columns are kept unless they are named like a result.
+    no spans and stays as it is, and a very long one is searched whole. Other columns are kept
+    unless they are named like a result. No rows give no rows.
     """
     cascade = standard_cascade()
 

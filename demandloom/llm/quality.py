@@ -59,7 +59,8 @@ def assess_quality(
 
     A null or empty text has counts of 0, and a text without words doesn't shape a band. A null
     `lang` is a language of its own. Repeated rows each count and each get a row, as do null ids.
-    A perplexity on the edge of a band is inside. Other columns are ignored; no rows give no rows.
+    A very long text is counted and scored whole. A perplexity on the edge of a band is inside.
+    Other columns are ignored; no rows give no rows.
     """
     scored = score_documents(
         documents,

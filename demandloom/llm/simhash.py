@@ -77,9 +77,9 @@ def simhash_groups(
     `component_id` is the smallest id that links reach, and `kept` marks that document. More
     `key_blocks` give more and emptier buckets; neither they nor `slice_size` change the result.
 
-    A null text or one without words has the fingerprint 0 and links like any other. A null id is
-    larger than any other. Repeated rows each get the same row. Other columns are ignored; no rows
-    give no rows.
+    A null text or one without words has the fingerprint 0 and links like any other. All shingles of
+    a very long text vote, and a tied bit is 0. A null id is larger than any other. Repeated rows
+    each get the same row. Other columns are ignored; no rows give no rows.
     """
     groups = _groups(documents, shingle_words, max_distance, key_blocks, slice_size)
     return groups.select(

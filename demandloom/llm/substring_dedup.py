@@ -67,8 +67,9 @@ def remove_repeated_substrings(
     A route with more than `max_route_excerpts` is crowded, and is split by longer anchors. Neither
     this limit nor `shard_bytes` changes the result.
 
-    A null text is empty. Repeated rows are copies of each other like any others, and each gets a
-    row, as do null ids. Other columns are ignored; no rows give no rows.
+    A null text is empty, and a very long one is searched whole. Repeated rows are copies of each
+    other like any others, and each gets a row, as do null ids. Other columns are ignored; no rows
+    give no rows.
     """
     if not 8 <= min_bytes <= _BLOCK_WINDOWS or shard_bytes > MAX_SHARD_BYTES:
         raise ValueError(

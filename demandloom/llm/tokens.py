@@ -81,7 +81,8 @@ def token_pieces(
     and `ids` as little-endian unsigned 32-bit numbers. Only a last piece can be shorter.
 
     A null or empty text is one piece that holds `end_id` alone. Every row gives its own pieces,
-    also a repeated one or one with a null id. Other columns are ignored.
+    also a repeated one or one with a null id, and a very long text only gives more of them. Other
+    columns are ignored; no rows give no rows.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     shared = documents.sparkSession.sparkContext.broadcast({"definition": definition})
