@@ -25,9 +25,9 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later repeats of three lines or 50 words. Every row stays; `n_chars` follows it."""
+    """Delete every later repeat of a line. Every row stays; `n_chars` follows it."""
     n_chars = F.when(F.col("n_removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    trimmed = remove_repeated_lines(docs, min_lines=3, min_words=50)
+    trimmed = remove_repeated_lines(docs, min_lines=1)
     return trimmed.withColumn("n_chars", n_chars).select(COLUMNS)
 
 

@@ -85,8 +85,8 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return every text without the runs of three lines or 50 words that stand earlier as well."""
-    return remove_repeated_lines(read_documents(spark, data_dir), min_lines=3, min_words=50).select(
+    """Return every text without the lines that stand earlier as well, alone or in runs."""
+    return remove_repeated_lines(read_documents(spark, data_dir), min_lines=1).select(
         "doc_id",
         "text",
         F.size("removed_runs").cast("long").alias("n_removed_runs"),

@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+import corpus_pipeline
 from demandloom.llm import jobs
 from demandloom.llm.line_dedup import remove_repeated_lines, winnow
 from tests.llm.corpus import (
@@ -90,7 +91,23 @@ def test_winnowing_selects_from_every_window_but_far_from_every_line(spark):
 
 def test_the_job_matches_brute_force(spark, sample_dir):
     found = jobs.deduplicated_lines(spark, sample_dir).drop("n_removed_runs").collect()
-    assert in_any_order(found) == in_any_order(brute_force(sample_documents(sample_dir), 3))
+    assert in_any_order(found) == in_any_order(brute_force(sample_documents(sample_dir), 1))
+
+
+def test_the_job_and_the_stage_leave_no_repeat_however_short_or_rare(spark, tmp_path):
+    # The footer and the other lines are made up for the test.
+    rows = [document(n, f"story {n}\nShare this page") for n in range(30)]
+    rows += [document(n, f"Home\nContact\nstory {n}\nSeen twice") for n in (30, 31)]
+    rows += [document(32, "refrain\nstory 32\nrefrain")]
+    expected = {n: f"story {n}" for n in range(32)}
+    expected |= {0: rows[0]["text"], 30: rows[30]["text"], 32: "refrain\nstory 32"}
+    documents = documents_frame(spark, rows)
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+
+    by_job = jobs.deduplicated_lines(spark, str(tmp_path))
+    by_stage = corpus_pipeline.drop_repeated_lines(spark, documents, str(tmp_path))
+    for result in (by_job, by_stage):
+        assert dict(result.select("doc_id", "text").collect()) == expected
 
 
 def test_no_documents_give_no_rows(spark):
