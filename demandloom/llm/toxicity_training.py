@@ -1,19 +1,21 @@
 """Learning insults and the scoring curve of a toxicity model from labelled documents.
 
-Spark counts in how many toxic and clean examples each word and each stem occurs. From the most
-telling of those, terms are chosen one by one for the toxic examples that they newly explain, so
+Spark counts in how many toxic and clean examples each word and each stem occurs. From all that
+lean toxic, terms are chosen one by one for the toxic examples that they newly explain, so
 that words which merely keep company with an insult, as in copies of one toxic text, stay out. Where
 a chosen stem also begins harmless words, its abusive forms are weighed apart from the rest.
 """
 
 import math
+import operator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandloom.arrow_batches import list_rows
+from demandloom.arrow_batches import list_rows, small_table
 from demandloom.llm.clause_grammar import INSULT
 from demandloom.llm.documents import text_of
 from demandloom.llm.toxicity import (
@@ -23,6 +25,7 @@ from demandloom.llm.toxicity import (
     clause_findings,
     curve_inputs,
 )
+from demandloom.operators.joins import broadcast_if_small
 from demandloom.scratch import checkpointed
 
 STEM_LENGTHS = range(4, 9)
@@ -51,29 +54,28 @@ def fit_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,
     max_examples: int = 20_000,
-    max_candidates: int = 2_000,
+    page_terms: int = 2_000,
 ) -> ToxicityModel:
     """Fit a model to the documents whose `doc_id` has a `toxic` label of 0 or 1 in `labels`.
 
-    At most `max_examples` labelled documents, drawn by a hash of their id, are read, and at most
-    `max_candidates` terms are considered. Equal texts count once. Null labels and ids are skipped,
-    and of conflicting labels the toxic one wins. Unless there are examples of both kinds, the
-    result is the built-in model.
+    At most `max_examples` labelled documents, drawn by a hash of their id, are read. All of their
+    terms are considered; they are fetched `page_terms` at a time, which doesn't affect the model.
+    Equal texts count once. Null labels and ids are skipped, and of conflicting labels the toxic one
+    wins. Unless there are examples of both kinds, the result is the built-in model.
     """
+    if page_terms < 1:
+        raise ValueError("page_terms must be at least 1")
     examples = checkpointed(_examples(documents, labels, max_examples))
     known = examples.select("example", "toxic").toArrow().sort_by("example")
     ids, toxic = known["example"].to_numpy(), known["toxic"].to_numpy() == 1
     if toxic.all() or not toxic.any():
         return ToxicityModel()
 
-    found = _candidates(examples, float(toxic.mean()), max_candidates).toArrow().sort_by("term")
-    users, times = (list_rows(found[name].combine_chunks()) for name in ("examples", "times"))
-    usages = {
-        term: _Usage(np.searchsorted(ids, own), counts)
-        for term, own, counts in zip(found["term"].to_pylist(), users, times)
-    }
+    uses = checkpointed(_candidate_uses(examples, float(toxic.mean())))
+    chosen = _choose_terms(uses, ids, toxic, page_terms)
+    usages = _usages(uses.where(_overlaps_any(chosen)), ids)
     insults = {}
-    for term in _choose_terms(dict(usages), toxic):
+    for term in chosen:
         insults |= _weights(term, usages, toxic)
 
     weighed = examples.withColumn("found", clause_findings(insults))
@@ -110,62 +112,109 @@ def _terms_of(word: Column) -> Column:
     return F.array(word, *stems)
 
 
-def _candidates(examples: DataFrame, toxic_share: float, limit: int) -> DataFrame:
-    """The terms most bound to toxic examples, with the `examples` using each and how often."""
+def _candidate_uses(examples: DataFrame, toxic_share: float) -> DataFrame:
+    """How many `times` each `example` uses each `term` that is bound to toxic examples."""
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0)
     used = F.array_distinct(F.flatten(F.transform(F.array_distinct(words), _terms_of)))
     n_toxic, n_all = F.col("n_toxic"), F.col("n_all")
-    excess = (n_toxic - toxic_share * n_all) / F.sqrt(n_all)
+    excess = n_toxic - toxic_share * n_all
     telling = (
         examples.select("toxic", F.explode(used).alias("term"))
         .where(F.col("term").isNotNull())
         .groupBy("term")
         .agg(F.sum("toxic").alias("n_toxic"), F.count("*").alias("n_all"))
         .where((n_toxic >= MIN_SUPPORT) & (n_toxic >= MIN_PRECISION * n_all) & (excess > 0))
-        .orderBy(excess.desc(), "term")
-        .limit(limit)
+        .select("term")
     )
     return (
         examples.select("example", F.explode(words).alias("word"))
         .select("example", F.explode(_terms_of(F.col("word"))).alias("term"))
-        .join(F.broadcast(checkpointed(telling)), "term", "left_semi")
+        .join(broadcast_if_small(checkpointed(telling)), "term", "left_semi")
         .groupBy("example", "term")
-        .count()
-        .groupBy("term")
-        .agg(F.collect_list(F.struct("example", "count")).alias("uses"))
-        .select("term", F.col("uses.example").alias("examples"), F.col("uses.count").alias("times"))
+        .agg(F.count("*").alias("times"))
     )
 
 
-def _choose_terms(usages: dict[str, _Usage], toxic: np.ndarray) -> list[str]:
+def _usages(uses: DataFrame, ids: np.ndarray) -> dict[str, _Usage]:
+    """Fetch `uses` by term, with each example known by its place among the sorted `ids`."""
+    found = (
+        uses.groupBy("term")
+        .agg(F.collect_list(F.struct("example", "times")).alias("uses"))
+        .select("term", "uses.example", "uses.times")
+        .toArrow()
+        .sort_by("term")
+    )
+    users, times = (list_rows(found[name].combine_chunks()) for name in ("example", "times"))
+    return {
+        term: _Usage(np.searchsorted(ids, own), counts)
+        for term, own, counts in zip(found["term"].to_pylist(), users, times)
+    }
+
+
+def _choose_terms(
+    uses: DataFrame, ids: np.ndarray, toxic: np.ndarray, page_terms: int
+) -> list[str]:
     """Greedy cover of the toxic examples, starting from the built-in insults that they confirm."""
     missing = np.where(toxic, OCCURRENCES_NEEDED, 0)
     chosen = []
 
-    def gain(term: str) -> tuple[int, int]:
-        examples, times = usages[term]
+    def gain(term: str) -> int:
+        examples, times = page[term]
         supplied = np.minimum(times, missing[examples]).sum()
         stray = np.minimum(times[~toxic[examples]], OCCURRENCES_NEEDED).sum()
-        return int(supplied - stray), len(term)
+        return int(supplied - stray)
+
+    def rank(term: str) -> tuple[int, int, str]:
+        return -gain(term), -len(term), term
 
     def choose(term: str) -> None:
-        examples, times = usages.pop(term)
+        examples, times = page.pop(term)
         missing[examples] = np.maximum(missing[examples] - times, 0)
         chosen.append(term)
 
-    for term in SEED_WORDS[INSULT].split():
-        if term in usages:
+    seeds = SEED_WORDS[INSULT].split()
+    page = _usages(uses.where(F.col("term").isin(seeds)), ids)
+    for term in seeds:
+        if term in page:
             choose(term)
-    while usages := {term: usages[term] for term in usages if gain(term)[0] >= MIN_GAIN}:
-        best = max(usages, key=gain)
-        # The occurrences of a word would count again under each of its stems.
-        if any(_overlap(best, term) for term in chosen):
-            del usages[best]
-        else:
-            choose(best)
+
+    has_more = True
+    while has_more:
+        state = zip(ids.tolist(), toxic.tolist(), missing.tolist())
+        needs = small_table(uses.sparkSession, state, "example long, toxic boolean, missing long")
+        page = _usages(_best_uses(uses.where(~_overlaps_any(chosen)), needs, page_terms), ids)
+        has_more = len(page) == page_terms
+        # Gains only fall, so no term beyond this page can ever outrank the bar. A term that drops
+        # behind the bar waits for a later page, where it meets those others.
+        bar = max(map(rank, page), default=None)
+        while page := {
+            term: page[term]
+            for term in page
+            if (rank(term) <= bar if has_more else gain(term) >= MIN_GAIN)
+        }:
+            best = min(page, key=rank)
+            # The occurrences of a word would count again under each of its stems.
+            if any(_overlap(best, term) for term in chosen):
+                del page[best]
+            else:
+                choose(best)
     return chosen
 
 
+def _best_uses(uses: DataFrame, needs: DataFrame, n_terms: int) -> DataFrame:
+    """The uses of the terms that gain most, given the occurrences each example is `missing`."""
+    supplied, stray = F.least("times", "missing"), F.least("times", F.lit(OCCURRENCES_NEEDED))
+    best = (
+        uses.join(F.broadcast(needs), "example")
+        .groupBy("term")
+        .agg(F.sum(F.when(F.col("toxic"), supplied).otherwise(-stray)).alias("gain"))
+        .where(F.col("gain") >= MIN_GAIN)
+        .orderBy(F.desc("gain"), F.length("term").desc(), "term")
+        .limit(n_terms)
+    )
+    return uses.join(F.broadcast(best), "term", "left_semi")
+
+
 def _weights(term: str, usages: dict[str, _Usage], toxic: np.ndarray) -> dict[str, float]:
     """The surprise of meeting a term in a clean example; for an ambiguous stem, form by form."""
 
@@ -191,6 +240,14 @@ def _overlap(first: str, second: str) -> bool:
     )
 
 
+def _overlaps_any(terms: list[str]) -> Column:
+    """Whether some word matches both the column `term` and one of `terms`."""
+    their_stems = [term[:length] + STEM_MARK for term in terms for length in STEM_LENGTHS]
+    own_stems = [F.concat(F.left("term", F.lit(n)), F.lit(STEM_MARK)) for n in STEM_LENGTHS]
+    is_named = F.col("term").isin(sorted({*terms, *their_stems}))
+    return reduce(operator.or_, (stem.isin(terms) for stem in own_stems), is_named)
+
+
 def _logistic_fit(
     inputs: np.ndarray, outcomes: np.ndarray, prior: tuple[float, ...]
 ) -> tuple[float, ...]:

@@ -103,6 +103,31 @@ def test_the_abusive_forms_of_a_stem_are_told_from_its_harmless_ones(spark):
     assert dict(scored.select("text", "toxic").collect()) == asked
 
 
+def test_near_copies_of_one_long_toxic_text_crowd_out_no_other_insult(spark):
+    chance = random.Random(1)
+    copied = " ".join("".join(chance.choices("bcfgjklmpqsvw", k=9)) for _ in range(500))
+    rows = [document(n, f"{copied} idiot idiot idiot {n}") for n in range(300)]
+    rows += [document(n, f"{prose(n, 40)} zorka zorkb zorkc") for n in range(300, 320)]
+    rows += [document(n, prose(n, 40)) for n in range(320, 800)]
+    labels = small_table(spark, [(n, int(n < 320)) for n in range(800)], "doc_id bigint, toxic int")
+    model = fit_toxicity_model(documents_frame(spark, rows), labels)
+    asked = {"zorka zorkb zorkc": True, copied: False}
+    scored = score_toxicity(documents_frame(spark, [document(1, text) for text in asked]), model)
+
+    assert list(model.insults) == ["idiot", "zork*"]
+    assert dict(scored.select("text", "toxic").collect()) == asked
+
+
+def test_the_size_of_a_page_does_not_change_the_model(spark):
+    chance, words = random.Random(2), ["zorka", "zorkb", "blivet", "blivot", "quux", "wug"]
+    rows = [document(n, " ".join([*chance.choices(words, k=4), str(n)])) for n in range(60)]
+    rows += [document(n, prose(n, 20) + " zorkberry" * (n < 63)) for n in range(60, 150)]
+    labels = small_table(spark, [(n, int(n < 60)) for n in range(150)], "doc_id bigint, toxic int")
+    documents = documents_frame(spark, rows)
+    paged, whole = (fit_toxicity_model(documents, labels, page_terms=n) for n in (2, 10_000))
+    assert paged == whole and list(paged.insults) == list(whole.insults) and len(whole.insults) > 2
+
+
 def test_without_labels_of_both_kinds_the_built_in_model_serves(spark):
     labels = small_table(spark, [(903, 0)], "doc_id bigint, toxic int")
     for rows in ([], odd_documents()):
