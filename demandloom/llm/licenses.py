@@ -3,8 +3,9 @@
 Every rolling word k-gram of a document is hashed and joined to the positions at which templates
 have it. A hit votes for a *diagonal*, its position in the document minus that in the template. An
 exact copy puts all its votes on one diagonal; each added or missing word moves the later ones to a
-neighbour. So neighbouring diagonals are merged, and the span that they cover is verified by its
-edit distance in words to the template.
+neighbour. So neighbouring diagonals are merged into a band. Unless it is an exact copy, the band is
+joined back to the document's words, extended to both ends of the template, and verified by the edit
+distance of those words to the template.
 """
 
 import re
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from demandloom.arrow_batches import small_table
 from demandloom.llm.documents import KEY, doc_id_of, key_columns, text_of
 from demandloom.llm.license_templates import KEY_PHRASES, NOTICES, Template
+from demandloom.operators.joins import broadcast_if_small
+from demandloom.scratch import checkpointed
 
 # After A to Z are lowered, a word is a run of ASCII letters, digits and non-ASCII characters.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -41,8 +44,9 @@ def scan_licenses(
 
     A match has its `first_word` and `last_word` from 0, the number and `label` of its `template`,
     and a `score` above `min_score`: 1 minus the edit distance per word of the template. Diagonals
-    up to `max_drift` apart merge, but an exact copy always stands alone, with a score of 1. A
-    template shorter than `gram_words` is a single gram.
+    up to `max_drift` apart merge, but an exact copy always stands alone, with a score of 1. Any
+    other match yields to a better one of its template that overlaps it. A template shorter than
+    `gram_words` is a single gram.
 
     A null or empty text has no words and no matches, and a very long one is scanned whole. Repeated
     rows each get a row, as do null ids. Other columns are ignored; no rows give no rows.
@@ -62,31 +66,58 @@ def scan_licenses(
     in_order = Window.partitionBy(*KEY, "template").orderBy("exact", "diagonal")
     drift = F.col("diagonal") - F.lag("diagonal").over(in_order)
     n_rows = F.sum("n_rows").alias("n_rows")
-    bands = (
+    bands = checkpointed(
         diagonals.withColumn("opens_band", F.col("exact") | (drift > max_drift))
         .withColumn("band", F.count_if("opens_band").over(in_order))
-        .groupBy(*document, "template", "band")
-        .agg(F.sort_array(F.flatten(F.collect_list("votes"))).alias("votes"), n_rows)
-        .join(F.broadcast(spellings), "template", "left")
-    )
-    distance = F.levenshtein(_spelled_span(), F.col("spelling"))
-    match = F.struct(
-        F.array_min("votes.at").cast("long").alias("first_word"),
-        (F.array_max("votes.at") + F.col("gram_size") - 1).cast("long").alias("last_word"),
-        "template",
-        "label",
-        "score",
-    )
-    verified = F.when((F.col("score") > min_score) | (F.col("score") == 1), match)
+        .withColumn("n_votes", F.sum(F.size("votes")).over(Window.partitionBy(*KEY, "template")))
+        .groupBy(*document, "template", "n_votes", "band", "exact")
+        .agg(
+            F.min(F.array_min("votes")).alias("first"),
+            F.max(F.array_max("votes")).alias("last"),
+            n_rows,
+        )
+    ).join(F.broadcast(spellings), "template", "left")
+    copy = _match(F.col("first.at"), F.col("last.at") + F.col("gram_size") - 1, F.lit(1.0))
+    reworded = _verified(documents, bands.where(~F.col("exact")), spellings, min_score)
     return (
-        bands.withColumn("score", (F.length("spelling") - distance) / F.length("spelling"))
+        bands.select(*document, "n_rows", F.when(F.col("exact"), copy).alias("match"))
+        .unionByName(reworded, allowMissingColumns=True)
         .groupBy(document)
-        .agg(F.sort_array(F.collect_list(verified)).alias("matches"), n_rows)
+        .agg(F.sort_array(F.collect_set("match")).alias("matches"), n_rows)
+        .withColumn("matches", _unrivalled(F.col("matches")))
         .transform(_once_per_row)
         .select(doc_id_of(), "n_words", "matches")
     )
 
 
+def _match(first_word: Column, last_word: Column, score: Column) -> Column:
+    return F.struct(
+        first_word.cast("long").alias("first_word"),
+        last_word.cast("long").alias("last_word"),
+        "template",
+        "label",
+        score.alias("score"),
+    )
+
+
+def _unrivalled(matches: Column) -> Column:
+    """Several bands can extend over one notice, and only the best of them should report it."""
+
+    def merit(match: Column) -> Column:
+        return F.array(match["score"], -match["first_word"], -match["last_word"])
+
+    def is_beaten(own: Column) -> Column:
+        return F.exists(
+            matches,
+            lambda other: (other["template"] == own["template"])
+            & (other["first_word"] <= own["last_word"])
+            & (other["last_word"] >= own["first_word"])
+            & (merit(other) > merit(own)),
+        )
+
+    return F.filter(matches, lambda match: (match["score"] == 1) | ~is_beaten(match))
+
+
 def _once_per_row(results: DataFrame) -> DataFrame:
     """Each result `n_rows` times, counted off in blocks so that no array grows with that number."""
     starts = F.sequence(F.lit(0), F.col("n_rows") - 1, F.lit(_BLOCK_ROWS))
@@ -110,14 +141,20 @@ def _template_tables(
         n_grams = len(words) - size + 1
         grams += [(number, n_grams, at, " ".join(words[at : at + size])) for at in range(n_grams)]
         symbols = {word: chr(ord(_FIRST_SYMBOL) + at) for at, word in enumerate(words)}
-        spellings.append((number, template.label, size, "".join(map(symbols.get, words))))
+        spellings.append((number, template.label, size, words, "".join(map(symbols.get, words))))
+    columns = "template int, label string, gram_size int, wording array<string>, spelling string"
     return (
         small_table(spark, grams, "template int, n_grams int, place int, gram string"),
-        small_table(spark, spellings, "template int, label string, gram_size int, spelling string"),
+        small_table(spark, spellings, columns),
         sorted({min(gram_words, length) for length in lengths}),
     )
 
 
+def _words() -> Column:
+    lowered = F.translate(text_of(), string.ascii_uppercase, string.ascii_lowercase)
+    return F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words")
+
+
 def _votes(documents: DataFrame, grams: DataFrame, sizes: list[int]) -> DataFrame:
     """The grams `at` each word that a template has in some `place`, and a row for each document."""
 
@@ -128,15 +165,13 @@ def _votes(documents: DataFrame, grams: DataFrame, sizes: list[int]) -> DataFram
     own = [F.get(parts, index) for index in range(max(sizes))]
     template_hash = F.coalesce(*(F.when(F.size(parts) == n, hashed(own, n)) for n in sizes))
 
-    lowered = F.translate(text_of(), string.ascii_uppercase, string.ascii_lowercase)
-    words = F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words")
     shifted = [F.slice("words", 1 + shift, F.size("words")) for shift in range(max(sizes))]
     following = [F.col("next")[str(shift)] for shift in range(max(sizes))]
     hashes = [hashed(following, size) for size in sizes]
     # A null hash meets no template, and stands for the document itself.
     wanted = F.when(F.col("at") > 0, F.array(hashes)).otherwise(F.array(*hashes, F.lit(None)))
     rolling = (
-        documents.select(*key_columns(), words)
+        documents.select(*key_columns(), _words())
         .withColumn("n_words", F.size("words").cast("long"))
         .select(*KEY, "n_words", F.posexplode_outer(F.arrays_zip(*shifted)).alias("at", "next"))
         .withColumn("hash", F.explode(wanted))
@@ -148,13 +183,69 @@ def _votes(documents: DataFrame, grams: DataFrame, sizes: list[int]) -> DataFram
     return met.where(is_hit | F.col("hash").isNull())
 
 
-def _spelled_span() -> Column:
-    """The span of a band's sorted votes in its template's symbols, with a mark for other words."""
-    size = F.col("gram_size")
-    ends = F.array_append(F.slice("votes.at", 2, F.size("votes")), F.array_max("votes.at") + size)
+def _verified(
+    documents: DataFrame, bands: DataFrame, spellings: DataFrame, min_score: float
+) -> DataFrame:
+    """A `match` for each band whose words in the document score above `min_score`."""
+    length, size = F.length("spelling"), F.col("gram_size")
+    max_edits = F.floor(length * max(1 - min_score, 0)).cast("int")
+    # An edit spoils at most `size` grams, so a document with fewer votes can't hold a match.
+    possible = bands.where(F.col("n_votes") >= length - size + 1 - size * max_edits).withColumns(
+        {
+            "start": F.greatest(F.col("first.at") - F.col("first.place") - max_edits, F.lit(0)),
+            "stop": F.col("last.at") - F.col("last.place") + length + max_edits,
+        }
+    )
+
+    def symbol(word: Column) -> Column:
+        place = F.array_position("wording", word)
+        return F.substr(F.concat(F.lit(_UNMATCHED), "spelling"), place + 1, F.lit(1))
+
+    voted_from = F.col("first.at") - F.col("start")
+    voted_to = F.col("last.at") + size - F.col("start")
+    before, head = F.left("spelled", voted_from), F.left("spelling", "first.place")
+    after = F.substr("spelled", voted_to + 1)
+    tail = F.substr("spelling", F.col("last.place") + size + 1)
+    begin, end = F.col("begin"), F.col("end")
+    distance = F.levenshtein(F.substr("spelled", begin + 1, end - begin), F.col("spelling"))
+    match = _match(F.col("start") + begin, F.col("start") + end - 1, F.col("score"))
+    return (
+        _excerpts(documents, possible)
+        .join(F.broadcast(spellings), "template")
+        .withColumn("spelled", F.array_join(F.transform("excerpt", symbol), ""))
+        .withColumn("begin", voted_from - _reach(F.reverse(before), F.reverse(head), max_edits))
+        .withColumn("end", voted_to + _reach(after, tail, max_edits))
+        .withColumn("score", (length - distance) / length)
+        .select(*KEY, "n_words", F.when(F.col("score") > min_score, match).alias("match"))
+    )
+
+
+def _excerpts(documents: DataFrame, bands: DataFrame) -> DataFrame:
+    """Each band with the `excerpt` of its document's words from `start` up to `stop`."""
+    band = F.struct("template", "first", "last", "start", "stop")
+    wanted = checkpointed(bands.groupBy(*KEY, "n_words").agg(F.collect_list(band).alias("bands")))
+
+    def with_excerpt(band: Column) -> Column:
+        excerpt = F.slice("words", band["start"] + 1, band["stop"] - band["start"])
+        return band.withField("excerpt", excerpt)
+
+    return (
+        documents.select(*key_columns(), text_of().alias("text"))
+        .join(broadcast_if_small(wanted), KEY)
+        .select(*KEY, "n_words", "bands", _words())
+        .select(*KEY, "n_words", F.inline(F.transform("bands", with_excerpt)))
+    )
+
+
+def _reach(spelled: Column, rest: Column, max_edits: Column) -> Column:
+    """How many leading symbols of `spelled` come closest to `rest`; among equals, the fewest."""
+    most = F.least(F.length(rest) + max_edits, 2 * F.length(rest), F.length(spelled))
+    fewest = F.least(F.greatest(F.length(rest) - max_edits, F.lit(0)), most)
 
-    def up_to_next(vote: Column, end: Column) -> Column:
-        gram = F.substr("spelling", vote["place"] + 1, size)
-        return F.rpad(gram, end - vote["at"], _UNMATCHED)
+    def tried(n: Column) -> Column:
+        return F.struct(F.levenshtein(F.left(spelled, n), rest).alias("edits"), n.alias("n"))
 
-    return F.array_join(F.zip_with("votes", ends, up_to_next), "")
+    # Moving the end by a word saves one edit at most, so a hopeless band needs no search.
+    straight = tried(F.least(F.length(rest), most))
+    best = F.array_min(F.transform(F.sequence(fewest, most), tried))
+    return F.when(straight["edits"] > 2 * max_edits, straight["n"]).otherwise(best["n"])

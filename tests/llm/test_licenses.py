@@ -74,6 +74,42 @@ def test_the_job_finds_every_phrase_and_names_reworded_notices(spark, sample_dir
     assert by_id[900] == by_id[909] == ("", 0.0)
 
 
+def test_right_words_outside_any_matched_trigram_are_no_edits(spark):
+    # This rewording of the notice is made up for the test.
+    text = (
+        "Redistribution and usage in source and binary forms, with or without modification, are "
+        "permitted provided that the following terms are met"
+    )
+    scanned = scan_licenses(documents_frame(spark, [document(1, text)] * 2)).collect()
+    assert [list(map(tuple, row.matches)) for row in scanned] == [[(0, 20, 7, "bsd", 19 / 21)]] * 2
+
+
+def test_a_reworded_notice_scores_once_and_as_its_closest_span_does(spark):
+    chance, words = random.Random(5), [f"w{n}" for n in range(31)]
+
+    def reworded():
+        text = list(words)
+        for _ in range(chance.randint(1, 8)):
+            at = chance.randrange(len(text))
+            text[at : at + chance.randint(0, 1)] = ["other"] * chance.randint(0, 2)
+        return ["head"] * chance.randint(0, 3) + text + ["tail"] * chance.randint(0, 3)
+
+    def scores(text):
+        edits = [0] * (len(text) + 1)
+        for n, word in enumerate(words, 1):
+            above, edits = edits, [n]
+            for at, own in enumerate(text):
+                edits.append(min(above[at] + (own != word), above[at + 1] + 1, edits[at] + 1))
+        score = (len(words) - min(edits)) / len(words)
+        return [score] if score > 0.8 else []
+
+    texts = [reworded() for _ in range(300)] + [words[:15] + ["other"] * 6 + words[15:]]
+    rows = [document(n, " ".join(text)) for n, text in enumerate(texts)]
+    scanned = scan_licenses(documents_frame(spark, rows), [Template("terms", " ".join(words))])
+    found = dict(scanned.select("doc_id", "matches.score").collect())
+    assert found == dict(enumerate(map(scores, texts)))
+
+
 def test_every_copy_of_a_row_gets_the_same_findings(spark):
     rows = [document(1, "CC BY-SA")] * 10_001 + [document(None, None)] * 2
     scanned = scan_licenses(documents_frame(spark, rows))
