@@ -7,8 +7,8 @@ from demandloom.columns import SERIES, SERIES_DAY
 from demandloom.functions.dates import date_literal
 from demandloom.models.saved_model import SavedModel
 from demandloom.models.scoring import score_days
-from demandloom.operators.corrections import days_near_changes
-from demandloom.operators.features import with_features, with_warm_up
+from demandloom.operators.corrections import days_near_changes, feature_changes
+from demandloom.operators.features import with_warm_up
 from demandloom.operators.joins import latest_per_key, with_keys_in
 from demandloom.operators.series import date_range
 from demandloom.scratch import checkpointed
@@ -44,9 +44,10 @@ class NewDayForecasts(LiveTable):
         series = checkpointed(touched.select(SERIES).distinct())
         streamed = self.loaded.result.read(matching=series)
         both = with_keys_in(self.panel, series).unionByName(streamed, allowMissingColumns=True)
-        days = latest_per_key(with_warm_up(both, date_literal(first_day)), SERIES_DAY, ["line_id"])
-        features = with_features(days_near_changes(days, touched))
-        affected = features.where(F.col("is_affected") & F.isnotnull("line_id"))
+        recent = with_warm_up(both, date_literal(first_day))
+        days = checkpointed(latest_per_key(recent, SERIES_DAY, ["line_id"]))
+        features = feature_changes(days, days_near_changes(days, touched), "line_id")
+        affected = features.where(F.isnotnull("line_id"))
         scored = score_days(self.model, affected, "line_id", "is_warm")
         self.result.upsert(batch_no, scored, delete_where="NOT is_warm")
 
