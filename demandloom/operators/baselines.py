@@ -2,15 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandloom.columns import DATE, SERIES, SERIES_DAY
+from demandloom.columns import DATE, SERIES_DAY
 from demandloom.functions import metrics
-from demandloom.functions.arithmetic import array_mean
+from demandloom.functions.arithmetic import add_up, array_mean, flag
 from demandloom.functions.dates import WEEK, date_literal, days_before
 from demandloom.operators.accuracy import accuracy_by
-from demandloom.operators.series import series_order
+from demandloom.operators.series import series_histories
 from demandloom.operators.splits import HOLDOUT_DAYS, MIN_HISTORY, cut_at_origins, future_days
 
 LONG_MEAN_ROWS = 28
@@ -64,40 +64,45 @@ def one_step_accuracy(features: DataFrame) -> DataFrame:
     return accuracy_by(scored, "forecast", "model", "category")
 
 
-def backtest_weekly(days: DataFrame, latest: date | None) -> DataFrame:
+def backtest_weekly(panel: DataFrame, latest: date | None) -> DataFrame:
     """The accuracy of one-week forecasts from every weekly origin before `latest`.
 
     The weeks don't overlap, so each row is scored from exactly one origin, and what was known at
     that origin is what precedes the week's first row. One pass over a series serves all origins.
     """
-    order = series_order()
-    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
-    same_weekday = Window.partitionBy(*SERIES, "step").orderBy(DATE)
-    step = WEEK - F.pmod(F.datediff(date_literal(latest), DATE), F.lit(WEEK))
+    place, origin = F.col("place"), F.col("origin_date")
 
-    placed = days.where(F.isnotnull("demand_units")).select(
-        *SERIES_DAY,
-        F.col("demand_units").alias("actual"),
-        step.alias("step"),
-        F.date_sub(DATE, step).alias("origin_date"),
-        (F.row_number().over(order) - 1).alias("rows_before"),
-        (F.sum("demand_units").over(so_far) - F.col("demand_units")).alias("demand_before"),
+    def step_of(day: Column) -> Column:
+        return WEEK - F.pmod(F.datediff(date_literal(latest), day), F.lit(WEEK))
+
+    # Rows look their history up by place, which needs no sort and holds one series at a time.
+    histories = series_histories(panel.where(F.isnotnull("demand_units")), "demand_units").select(
+        F.col(f"days.{DATE}").alias("dates"),
+        F.col("days.demand_units").alias("demands"),
+        F.transform(f"days.{DATE}", step_of).alias("steps"),
     )
-    recent_demand = F.col("demand_before") - F.lag("demand_before", LONG_MEAN_ROWS).over(order)
-    marked = placed.withColumns(
-        {
-            "opens_week": ~F.lag("origin_date").over(order).eqNullSafe(F.col("origin_date")),
-            "recent_mean": recent_demand / LONG_MEAN_ROWS,
-        }
+    places = F.sequence(F.lit(0), F.size("steps") - 1)
+    by_weekday = F.transform(
+        F.sequence(F.lit(1), F.lit(WEEK)),
+        lambda step: F.filter(places, lambda at: F.get("steps", at) == step),
     )
-
-    def at_origin(name: str) -> Column:
-        return F.last(F.when(F.col("opens_week"), F.col(name)), ignorenulls=True).over(so_far)
-
+    in_same_week = [(F.get("dates", place - back) > origin) for back in range(1, WEEK)]
+    known = place - add_up(flag(is_in.eqNullSafe(True)) for is_in in in_same_week)
+    recent = [F.get("demands", F.col("known") - back) for back in range(1, LONG_MEAN_ROWS + 1)]
+    naive = F.get("demands", F.get("same_weekday", F.col("turn") - 1))
     return (
-        marked.withColumns({"known": at_origin("rows_before"), "mean_28": at_origin("recent_mean")})
-        .withColumn("naive", F.lag("actual", 1, 0).over(same_weekday).cast("double"))
-        .where(F.col("known") >= MIN_HISTORY)
+        histories.withColumn("same_weekday", F.explode(by_weekday))
+        .select("*", F.posexplode("same_weekday").alias("turn", "place"))
+        .withColumn("origin_date", F.date_sub(F.get("dates", place), F.get("steps", place)))
+        .withColumn("known", known)
+        .where(F.get("dates", MIN_HISTORY - 1) <= origin)
+        .select(
+            "origin_date",
+            (F.col("known") == place).alias("opens_week"),
+            F.get("demands", place).alias("actual"),
+            F.coalesce(naive, F.lit(0)).cast("double").alias("naive"),
+            (add_up(recent) / LONG_MEAN_ROWS).alias("mean_28"),
+        )
         .unpivot(["origin_date", "opens_week", "actual"], ["naive", "mean_28"], "model", "forecast")
         .groupBy("origin_date", "model")
         .agg(

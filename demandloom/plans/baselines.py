@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from demandloom.operators import baselines
 from demandloom.operators.features import holdout_features
-from demandloom.operators.series import distinct_days, latest_date, series_histories
+from demandloom.operators.series import latest_date, series_histories
 from demandloom.sources.tables import read_panel
 
 
@@ -23,4 +23,4 @@ def lag_baseline_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accuracy of one-week baselines from every weekly origin in the history."""
     panel = read_panel(spark, data_dir)
-    return baselines.backtest_weekly(distinct_days(panel, "demand_units"), latest_date(panel))
+    return baselines.backtest_weekly(panel, latest_date(panel))

@@ -12,3 +12,11 @@ def test_spells_are_found_without_gathering_histories(spark, capsys):
     spells = attribute_spells(frame(spark, "inventory_days", series([1] * 173, unit_cost=costs)))
     assert "collect_set" not in plan_of(spells, capsys)
     assert [spell.since for spell in spells.first().spells] == [day(172), day(72), day(69)]
+
+
+def test_the_backtest_reaches_across_a_gap_without_sorting_days(spark, tmp_path, capsys):
+    panel = series([2] * 30, age=70) + series([5] * 3)
+    accuracy = rolling_origin_backtest(spark, land(tmp_path, inventory_days=panel * 2))
+    assert "Sort " not in plan_of(accuracy, capsys)
+    expected = [(day(7), model, 1, 3, 60.0, 3.0, 3.0) for model in ("mean_28", "naive")]
+    assert sorted(accuracy.collect()) == expected
