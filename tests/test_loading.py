@@ -64,3 +64,10 @@ def test_any_text_survives_the_csv_round_trip(spark, tmp_path):
     texts = sorted({"".join(combination) for combination in product(pieces, repeat=3)})
     rows = small_table(spark, enumerate(texts), "no int, text string").selectExpr("*", "1 AS last")
     assert [row.text for row in publish_csv(rows, str(tmp_path)).orderBy("no").collect()] == texts
+
+
+def test_the_panel_can_be_published_compressed(spark, tmp_path):
+    data_dir = land(tmp_path, inventory_days=series([1, 2, 3]))
+    published = loading.publish_raw_panel(spark, data_dir, tmp_path, compression="gzip")
+    assert {part.suffix for part in tmp_path.glob("raw_panel/part-*")} == {".gz"}
+    assert sorted(row.demand_units for row in published.collect()) == [1, 2, 3]
