@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandloom.columns import ATTRIBUTES, DATE, READINGS, SERIES
+from demandloom.functions.arithmetic import clip_at_zero
 from demandloom.functions.dates import basic_calendar, date_literal, days_before, extended_calendar
 from demandloom.functions.stock import days_of_stock, stockout_flag
 from demandloom.operators.joins import with_keys_in
@@ -19,10 +20,10 @@ from demandloom.operators.rolling import (
 )
 from demandloom.operators.series import (
     date_range,
-    distinct_days,
+    day_runs,
     latest_date,
     series_histories,
-    series_order,
+    whole_series,
 )
 from demandloom.operators.splits import HOLDOUT, Ages
 from demandloom.schemas import PANEL_COLUMNS
@@ -82,13 +83,22 @@ def build_features(panel: DataFrame, needed: Sequence[str] = ATTRIBUTES) -> Data
 
 
 def feature_days(panel: DataFrame, *columns: str) -> DataFrame:
-    """The series days that have a feature row, without computing the features."""
-    warm_up = series_order().rowsBetween(-WARM_UP_ROWS, -1)
+    """The series days that have a feature row, found from runs of days rather than single ones."""
+    earlier = whole_series().orderBy("first_date").rowsBetween(Window.unboundedPreceding, -1)
+    is_known, rows_before = F.col("is_known"), F.col("rows_before")
+    n_days = F.datediff("last_date", "first_date") + 1
+    last_unknown = F.max(F.when(~is_known, rows_before + n_days)).over(earlier)
+    lacking = WARM_UP_ROWS - (rows_before - F.coalesce(last_unknown, F.lit(0)))
+    warm = {
+        "first_warm": F.date_add("first_date", clip_at_zero(lacking).cast("int")),
+        "last_warm": F.when(is_known, F.col("last_date")).otherwise(F.col("first_date")),
+    }
     return (
-        distinct_days(panel, "demand_units", *columns)
-        .withColumn("known", F.count("demand_units").over(warm_up))
-        .where(F.col("known") == WARM_UP_ROWS)
-        .drop("known")
+        day_runs(panel.withColumn("is_known", F.isnotnull("demand_units")), "is_known", *columns)
+        .withColumn("rows_before", F.coalesce(F.sum(n_days).over(earlier), F.lit(0)))
+        .withColumns(warm)
+        .where(F.col("first_warm") <= F.col("last_warm"))
+        .select(F.explode(F.sequence("first_warm", "last_warm")).alias(DATE), *SERIES, *columns)
     )
 
 

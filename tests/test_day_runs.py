@@ -20,3 +20,12 @@ def test_the_backtest_reaches_across_a_gap_without_sorting_days(spark, tmp_path,
     assert "Sort " not in plan_of(accuracy, capsys)
     expected = [(day(7), model, 1, 3, 60.0, 3.0, 3.0) for model in ("mean_28", "naive")]
     assert sorted(accuracy.collect()) == expected
+
+
+def test_feature_days_are_found_without_gathering_histories(spark, capsys):
+    demands = [1] * 28 + [None, None] + [1] * 27 + [None] + [1] * 140 + [None] + [1] * 20
+    panel = frame(spark, "inventory_days", series(demands, age=50) + series([1] * 12) * 2)
+    days = feature_days(panel, "category")
+    assert "collect_set" not in plan_of(days, capsys)
+    assert_same_rows(days, build_features(panel).select(days.columns))
+    assert days.count() == 1 + 113 + 4
