@@ -129,15 +129,16 @@ def calendar_coverage(panel: DataFrame) -> DataFrame:
     )
 
 
-def missing_day_runs(days: DataFrame) -> DataFrame:
-    """Every run of absent days between two rows of a series."""
+def missing_day_runs(panel: DataFrame) -> DataFrame:
+    """Every run of absent days between two rows of a series. Repeated rows count once."""
     return (
-        days.withColumn("previous", F.lag(DATE).over(series_order()))
+        day_runs(panel)
+        .withColumn("previous", F.lag("last_date").over(whole_series().orderBy("first_date")))
         .select(
             *SERIES,
             F.date_add("previous", 1).alias("gap_start"),
-            F.date_sub(DATE, 1).alias("gap_end"),
-            (F.datediff(DATE, "previous") - 1).alias("missing_days"),
+            F.date_sub("first_date", 1).alias("gap_end"),
+            (F.datediff("first_date", "previous") - 1).alias("missing_days"),
         )
         .where(F.col("missing_days") > 0)
     )

@@ -39,7 +39,7 @@ def densify_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run of missing days inside a series, across which a lag is not a number of days."""
-    return missing_day_runs(distinct_days(read_panel(spark, data_dir)))
+    return missing_day_runs(read_panel(spark, data_dir))
 
 
 def series_history_gate(spark: SparkSession, data_dir: str) -> DataFrame:

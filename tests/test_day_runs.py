@@ -29,3 +29,12 @@ def test_feature_days_are_found_without_gathering_histories(spark, capsys):
     assert "collect_set" not in plan_of(days, capsys)
     assert_same_rows(days, build_features(panel).select(days.columns))
     assert days.count() == 1 + 113 + 4
+
+
+def test_gaps_are_found_without_gathering_histories(spark, tmp_path, capsys):
+    every_other = [row for age in range(0, 140, 2) for row in series([1], age=age)]
+    panel = series([1] * 200, age=300) + every_other * 2
+    gaps = series_gaps(spark, land(tmp_path, inventory_days=panel))
+    assert "collect_set" not in plan_of(gaps, capsys)
+    expected = [(day(299), day(139), 161)] + [(day(age), day(age), 1) for age in range(137, 0, -2)]
+    assert sorted(gaps.drop("sku_id", "warehouse").collect()) == expected
