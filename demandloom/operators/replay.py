@@ -4,6 +4,8 @@ A policy orders a fixed quantity whenever stock is at or below its reorder point
 its way. Demand that stock can't serve is lost.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -81,46 +83,53 @@ def _runs(policies: DataFrame, histories: DataFrame, scenarios: tuple[str, ...])
 
 
 def _daily_lists(batch: pa.RecordBatch) -> list[pa.Array]:
-    ledger, n_days = _run_policies(batch)
-    return [list_column(values.T, n_days) for values in ledger]
+    demand, n_days = _daily_demand(batch)
+    one_day = np.dtype((np.int64, (len(_LEDGER), batch.num_rows)))
+    ledger = np.fromiter(_run_policies(batch, demand), one_day, len(demand))
+    return [list_column(values, n_days) for values in ledger.transpose(1, 2, 0)]
 
 
 def _totals(batch: pa.RecordBatch) -> list[pa.Array]:
-    ledger, n_days = _run_policies(batch)
-    ledger *= np.arange(n_days.max())[:, None] < n_days
-    daily = dict(zip(_LEDGER, ledger))
-    end_stock = daily["stock"][n_days - 1, np.arange(batch.num_rows)]
-    totals = [*ledger.sum(axis=1), n_days, np.count_nonzero(daily["lost"], axis=0), end_stock]
-    return list(map(pa.array, totals))
+    demand, n_days = _daily_demand(batch)
+    sums = np.zeros((len(_LEDGER), batch.num_rows), dtype=np.int64)
+    stockout_days, end_stock = np.zeros_like(sums[:2])
+    for day, entries in enumerate(_run_policies(batch, demand)):
+        is_running = day < n_days
+        sums += entries * is_running
+        stockout_days += is_running & (entries[_LEDGER.index("lost")] > 0)
+        np.copyto(end_stock, entries[_LEDGER.index("stock")], where=is_running)
+    return list(map(pa.array, [*sums, n_days, stockout_days, end_stock]))
+
+
+def _daily_demand(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The demand by calendar day and policy, and each policy's days."""
+    day_nos = [(dates - dates[0]).astype(np.int32) for dates in list_rows(batch["dates"])]
+    n_days = np.array([days[-1] + 1 for days in day_nos], dtype=np.int64)
+    demand = np.zeros((n_days.max(), batch.num_rows), dtype=np.int64)
+    for policy, (days, units) in enumerate(zip(day_nos, list_rows(batch["units"]))):
+        demand[days, policy] = np.maximum(units, 0)
+    return demand, n_days
 
 
-def _run_policies(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """A ledger by column, day and policy, and each policy's days. All advance together."""
+def _run_policies(batch: pa.RecordBatch, demand: np.ndarray) -> Iterator[np.ndarray]:
+    """Day after day, the ledger's entries by column and policy. All policies advance together."""
     point, quantity, lead_time = (batch[name].to_numpy() for name in _PARAMETERS)
-    day_nos = [(dates - dates[0]).astype(int) for dates in list_rows(batch["dates"])]
-    n_days = np.array([days[-1] + 1 for days in day_nos])
-    ledger = np.zeros((len(_LEDGER), n_days.max(), batch.num_rows), dtype=np.int64)
-    demand, received, served, lost, stock, ordered = ledger
-    for policy, (days, units) in enumerate(zip(day_nos, list_rows(batch["units"]))):
-        demand[days, policy] = np.maximum(units, 0)
+    stock = quantity.astype(np.int64)
+    is_waiting = np.zeros(batch.num_rows, dtype=bool)
+    ordered_on, nothing = np.zeros_like(stock), np.zeros_like(stock)
 
     # The first day only sets the opening stock.
-    stock[0] = quantity
-    is_waiting = np.zeros(batch.num_rows, dtype=bool)
-    ordered_on = np.zeros(batch.num_rows, dtype=np.int64)
+    yield np.array([demand[0], nothing, nothing, nothing, stock, nothing])
     for day in range(1, len(demand)):
         arrives = is_waiting & (day - ordered_on == lead_time)
         is_waiting ^= arrives
-        received[day] = quantity * arrives
-        available = stock[day - 1] + received[day]
-        served[day] = np.minimum(available, demand[day])
-        stock[day] = available - served[day]
-        orders = ~is_waiting & (stock[day] <= point)
-        ordered[day] = orders
+        received = quantity * arrives
+        served = np.minimum(stock + received, demand[day])
+        stock += received - served
+        orders = ~is_waiting & (stock <= point)
         ordered_on[orders] = day
         is_waiting |= orders
-    lost[1:] = demand[1:] - served[1:]
-    return ledger, n_days
+        yield np.array([demand[day], received, served, demand[day] - served, stock, orders])
 
 
 def policy_figures(totals: DataFrame) -> DataFrame:

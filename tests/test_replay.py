@@ -1,8 +1,11 @@
+import tracemalloc
+
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from demandloom.operators.replay import replay
+from demandloom.operators.replay import _totals, replay
 from demandloom.operators.series import series_histories
-from tests.rows import frame, series
+from tests.rows import day, frame, series
 
 
 def replayed(spark, demands, n_policies=1):
@@ -34,3 +37,18 @@ def test_the_policies_of_one_series_are_spread_over_tasks(spark):
 
     assert sum(n_rows for _, n_rows in per_task) == 12_000
     assert max(n_rows for _, n_rows in per_task) < 12_000
+
+
+def test_totals_are_summed_without_holding_the_whole_ledger():
+    dates = [day(age) for age in reversed(range(1000))]
+    rule = {"reorder_point": 6, "reorder_qty": 10, "lead_time_days": 2}
+    batch = pa.RecordBatch.from_pylist([{**rule, "dates": dates, "units": [3] * 1000}] * 200)
+    tracemalloc.start()
+    try:
+        demand, *_ = _totals(batch)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+
+    assert demand.to_pylist() == [3000] * 200
+    assert peak < 2 * batch.nbytes
