@@ -2,8 +2,10 @@
 
 from pyspark.sql import functions as F
 
+from demandloom.operators import corrections
 from demandloom.operators.features import build_features
 from demandloom.operators.joins import with_keys_in, without_keys
+from demandloom.operators.series import distinct_days
 from demandloom.sources.outputs import OutputFolder
 from tests.comparison import assert_same_rows
 from tests.rows import frame, series
@@ -35,3 +37,17 @@ def test_joins_stay_exact_when_their_screen_is_crowded(spark, monkeypatch):
     rows, keys = spark.range(3000), spark.range(0, 3000, 3)
     assert_same_rows(with_keys_in(rows, keys), keys)
     assert_same_rows(without_keys(rows, keys), rows.where("id % 3 > 0"))
+
+
+def test_only_days_near_a_copy_are_gathered_to_drop_it(spark, monkeypatch):
+    n_gathered = []
+
+    def counting(days, *columns):
+        n_gathered.append(days.count())
+        return distinct_days(days, *columns)
+
+    monkeypatch.setattr(corrections, "distinct_days", counting)
+    rows = series(range(200)) + series(range(200), "B")
+    panel = frame(spark, "inventory_days", rows + [rows[100]] * 2)
+    assert_same_rows(corrections.unreported_panel(panel).select(panel.columns), panel.distinct())
+    assert n_gathered == [16 + 2]
