@@ -65,21 +65,37 @@ def demand_if_promotion_is(promotion: int) -> Column:
 
 def series_figures(days: DataFrame) -> DataFrame:
     """Demand, promotion and stockout figures per series."""
-    n_days = F.count("*")
-    promo_days = F.count_if(F.col("promotion") == 1)
-    stockout_days = F.count_if(F.col("stockout_units") > 0)
-    return days.groupBy(SERIES).agg(
+    demands = {
+        "demand": F.col("demand_units"),
+        "promo_demand": demand_if_promotion_is(1),
+        "normal_demand": demand_if_promotion_is(0),
+    }
+    # To aggregate a name, Spark sorts the rows. As a key, it lets the days collapse before that.
+    spells = days.groupBy(*SERIES, "product_name", "reorder_point").agg(
+        F.min(DATE).alias(DATE),
+        F.count("*").alias("n_days"),
+        F.count_if(F.col("promotion") == 1).alias("promo_days"),
+        F.count_if(F.col("stockout_units") > 0).alias("stockout_days"),
+        *[F.sum(demand).alias(name) for name, demand in demands.items()],
+        *[F.count(demand).alias(f"n_{name}") for name, demand in demands.items()],
+    )
+
+    def mean(name: str) -> Column:
+        return F.try_divide(F.sum(name), F.sum(f"n_{name}"))
+
+    n_days, promo_days, stockout_days = map(F.sum, ["n_days", "promo_days", "stockout_days"])
+    return spells.groupBy(SERIES).agg(
         F.min_by("product_name", DATE).alias("product_name"),
         F.min_by("reorder_point", DATE).alias("reorder_point"),
         n_days.alias("n_days"),
-        total("demand_units").alias("total_demand"),
-        F.avg("demand_units").alias("avg_demand"),
+        total("demand").alias("total_demand"),
+        mean("demand").alias("avg_demand"),
         promo_days.alias("promo_days"),
         (100.0 * promo_days / n_days).alias("promo_pct"),
         stockout_days.alias("stockout_days"),
         (100.0 * stockout_days / n_days).alias("stockout_pct"),
-        F.avg(demand_if_promotion_is(1)).alias("promo_mean"),
-        F.avg(demand_if_promotion_is(0)).alias("normal_mean"),
+        mean("promo_demand").alias("promo_mean"),
+        mean("normal_demand").alias("normal_mean"),
     )
 
 

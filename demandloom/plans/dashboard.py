@@ -21,6 +21,7 @@ from demandloom.operators.series import distinct_days, latest_date
 from demandloom.operators.splits import HOLDOUT
 from demandloom.plans.blending import fresh_ensemble
 from demandloom.plans.features import store_features
+from demandloom.session import shuffles_sized_for
 from demandloom.sources.outputs import OutputFolder, job_folder
 from demandloom.sources.tables import read_panel, read_table
 
@@ -99,17 +100,17 @@ def refresh_dashboard_tables(
     week = distinct_days(read_table(spark, data_dir, "week_forecasts"), "multi_pred")
 
     panel = read_panel(spark, data_dir)
-    features = store_features(build_features(panel), folder)
-    latest = latest_date(features)
-    scored = _scored_holdout(model, features_within(features, latest, HOLDOUT), folder)
-
-    pages = folder.write_all(
-        overview_page(features)
-        | explorer_page(features)
-        | performance_page(scored, fresh_ensemble(panel, scored, latest, week))
-        | forecast_page(scored, week)
-        | explainability_page(spark, model_dir)
-    )
+    with shuffles_sized_for(panel):
+        features = store_features(build_features(panel), folder)
+        latest = latest_date(features)
+        scored = _scored_holdout(model, features_within(features, latest, HOLDOUT), folder)
+        pages = folder.write_all(
+            overview_page(features)
+            | explorer_page(features)
+            | performance_page(scored, fresh_ensemble(panel, scored, latest, week))
+            | forecast_page(scored, week)
+            | explainability_page(spark, model_dir)
+        )
     from_pages = {
         "model_mape": pages["forecast/errors"].agg(metrics.mape("predicted")).scalar(),
         "overlay_rows": pages["forecast/overlay"].agg(F.count("*")).scalar(),
