@@ -115,3 +115,14 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         shared_dir(SimpleNamespace(sparkContext=context, conf={}))
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
     assert shared_dir(named) == "hdfs:///shared"
+
+
+def test_features_stored_by_month_are_read_from_their_own_months(spark, tmp_path, capsys):
+    data_dir = land(tmp_path, inventory_days=series(range(500)))
+    features = build_features(read_panel(spark, data_dir))
+    stored = OutputFolder(spark, data_dir).write("features", features, ["year", "month"])
+    across_new_year = date(2024, 2, 10)
+    holdout = features_within(stored, across_new_year, HOLDOUT)
+
+    assert re.search(r"PartitionFilters: \[.*year.*month", plan_of(holdout, capsys))
+    assert holdout.count() == 90
