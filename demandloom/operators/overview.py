refresh_dashboard_tables: let the pages share their totals

Symptom: Every page table went back to the stored features or the scored holdout, even where another table had just summed the same rows.
Evidence: On 11 million panel rows a refresh read 149,141,121 rows, with 11 passes over the features, 9 over the scored holdout and 2 over the prediction file.
Fix: Sum the features once by day and category and once by series and month (stored as monthly_totals), and hand those sums to the same operators; compute series accuracy, product names and the distinct week forecasts once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4493 -> 3627 s, shuffle 7.74 -> 7.93 GB, spill 0.00 -> 0.00 GB, read 10.05 -> 6.75 GB, longest task 47 -> 30 s, peak JVM execution memory of a task 562 -> 562 MB; at 6 GB of input CPU 23428 -> 20789 s, shuffle 48.05 -> 49.32 GB, spill 0.93 -> 0.93 GB, read 60.17 -> 40.64 GB, longest task 51 -> 44 s, peak JVM execution memory of a task 1242 -> 1242 MB; with hot keys, at 1 GB of input CPU 4362 -> 4496 s, shuffle 8.31 -> 8.67 GB, spill 0.00 -> 0.00 GB, read 10.43 -> 7.17 GB, longest task 26 -> 36 s, peak JVM execution memory of a task 520 -> 520 MB.

@@ -1,6 +1,6 @@
 """Demand totals across the whole assortment."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandloom.columns import DATE, SERIES
@@ -17,9 +17,21 @@ MAX_MONTHS = 2400
 HLL_LOG_REGISTERS = 14
 
 
-def headline_figures(features: DataFrame) -> DataFrame:
-    per_series = features.groupBy(SERIES).agg(
+def monthly_totals(features: DataFrame) -> DataFrame:
+    """The sums of a series' `n_days` under one name in one month, dated to the month's first day.
+
+    The columns keep their names, so coarser totals can read these rows in place of the days.
+    """
+    return features.groupBy(*SERIES, "product_name", F.trunc(DATE, "month").alias(DATE)).agg(
         F.count("*").alias("n_days"),
+        F.sum("demand_units").alias("demand_units"),
+        F.sum("stockout_flag").alias("stockout_flag"),
+    )
+
+
+def headline_figures(features: DataFrame, days_per_row: Column | int = 1) -> DataFrame:
+    per_series = features.groupBy(SERIES).agg(
+        F.sum(F.lit(days_per_row)).alias("n_days"),
         F.sum("demand_units").alias("demand"),
         F.sum("stockout_flag").alias("stockout_days"),
     )

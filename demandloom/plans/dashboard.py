@@ -21,25 +21,28 @@ from demandloom.operators.series import distinct_days, latest_date
 from demandloom.operators.splits import HOLDOUT
 from demandloom.plans.blending import fresh_ensemble
 from demandloom.plans.features import store_features
+from demandloom.scratch import checkpointed
 from demandloom.session import shuffles_sized_for
 from demandloom.sources.outputs import OutputFolder, job_folder
 from demandloom.sources.tables import read_panel, read_table
 
 
-def overview_page(features: DataFrame) -> dict[str, DataFrame]:
+def overview_page(daily: DataFrame, monthly: DataFrame) -> dict[str, DataFrame]:
+    """Categories from the demand by day and category, and products from the monthly totals."""
+    category_days = daily.withColumnRenamed("total_demand", "demand_units")
     return {
-        "overview/daily_category_demand": overview.demand_by_day_and_category(features),
-        "overview/category_shares": overview.category_shares(features),
-        "overview/product_months": overview.product_month_matrix(features),
-        "overview/product_ranking": overview.rank_products(features),
+        "overview/daily_category_demand": daily,
+        "overview/category_shares": overview.category_shares(category_days),
+        "overview/product_months": overview.product_month_matrix(monthly),
+        "overview/product_ranking": overview.rank_products(monthly),
     }
 
 
-def explorer_page(features: DataFrame) -> dict[str, DataFrame]:
+def explorer_page(features: DataFrame, monthly: DataFrame) -> dict[str, DataFrame]:
     """The whole history of each series, and its figures over the default date range."""
     viewed = explorer.in_view(features)
     return {
-        "explorer/choices": explorer.view_choices(features),
+        "explorer/choices": explorer.view_choices(monthly),
         "explorer/history": explorer.daily_readings(features),
         "explorer/promotion_bands": explorer.promotion_bands(features),
         "explorer/series_figures": explorer.series_figures(viewed),
@@ -52,10 +55,11 @@ def performance_page(scored: DataFrame, ensemble: Ensemble) -> dict[str, DataFra
 
     The cells of the matrix follow the names in `warehouses`, sorted.
     """
-    series = accuracy.series_accuracy(scored, "gbt_pred")
+    series = checkpointed(accuracy.series_accuracy(scored, "gbt_pred"))
     known = scored.dropna(subset="actual")
+    names = checkpointed(known.groupBy(*SERIES, "product_name").agg(F.min(DATE).alias(DATE)))
     first_name = F.min_by("product_name", F.struct(DATE, "warehouse")).alias("product_name")
-    products, warehouses = known.groupBy("sku_id").agg(first_name), known.select("warehouse")
+    products, warehouses = names.groupBy("sku_id").agg(first_name), names.select("warehouse")
     return {
         "performance/models": accuracy.overall_accuracy(_test_week(ensemble), list(SCORECARD)),
         "performance/scorecard": ensemble.scorecard(),
@@ -102,11 +106,14 @@ def refresh_dashboard_tables(
     panel = read_panel(spark, data_dir)
     with shuffles_sized_for(panel):
         features = store_features(build_features(panel), folder)
-        latest = latest_date(features)
+        daily = checkpointed(overview.demand_by_day_and_category(features))
+        monthly = folder.write("monthly_totals", overview.monthly_totals(features))
+        latest = latest_date(daily)
         scored = _scored_holdout(model, features_within(features, latest, HOLDOUT), folder)
+        week = checkpointed(week)
         pages = folder.write_all(
-            overview_page(features)
-            | explorer_page(features)
+            overview_page(daily, monthly)
+            | explorer_page(features, monthly)
             | performance_page(scored, fresh_ensemble(panel, scored, latest, week))
             | forecast_page(scored, week)
             | explainability_page(spark, model_dir)
@@ -115,7 +122,7 @@ def refresh_dashboard_tables(
         "model_mape": pages["forecast/errors"].agg(metrics.mape("predicted")).scalar(),
         "overlay_rows": pages["forecast/overlay"].agg(F.count("*")).scalar(),
     }
-    headline = overview.headline_figures(features).withColumns(from_pages)
+    headline = overview.headline_figures(monthly, F.col("n_days")).withColumns(from_pages)
     return folder.write("overview/headline", headline)
 
 
