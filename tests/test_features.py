@@ -12,6 +12,7 @@ from demandloom.sources.outputs import OutputFolder
 from demandloom.sources.tables import read_panel
 from tests.comparison import assert_same_rows
 from tests.rows import LAST_DAY, day, frame, land, series
+from tests.scans import record_scans
 
 
 def feature_rows(spark, rows):
@@ -77,3 +78,43 @@ def test_the_feature_job_reports_shape_gaps_and_first_rows(spark, tmp_path):
     assert [row.sku_id for row in reports.read("first_rows").collect()] == list("AAABB")
     grouped = [name for row in reports.read("column_groups").collect() for name in row["columns"]]
     assert sorted(grouped) == sorted(features.FEATURE_COLUMNS)
+
+
+def test_the_reports_read_back_only_the_first_series(spark, tmp_path, monkeypatch, capsys):
+    data_dir = land(tmp_path / "in", inventory_days=series(range(40)) + series(range(40), "B"))
+    scans_of = record_scans(monkeypatch)
+    build_feature_table(spark, data_dir, tmp_path)
+
+    assert len(scans_of("features")) == 2
+    for rows in scans_of("features"):
+        rows.explain("formatted")
+        assert "EqualTo(sku_id,A), EqualTo(warehouse,North)" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    "panel, shape, first",
+    [
+        ([], (0, 49, None, None, 0), []),
+        (series([1] * 28), (0, 49, None, None, 28), []),
+        (
+            series([1] * 40, "A", "South") + series([1] * 33 + [None, 1], age=20) * 2,
+            (18, 49, day(26), day(0), 57),
+            [("A", "North", day(age)) for age in (26, 25, 24, 23, 22)],
+        ),
+        (
+            series([1] * 30, None) + series([1] * 29, "B") + series([1] * 40, "C", None),
+            (15, 49, day(11), day(0), 84),
+            [("B", "North", day(0))],
+        ),
+    ],
+    ids=["empty", "only warm-up", "repeats and a null demand", "null keys"],
+)
+def test_the_reports_on_odd_panels(spark, tmp_path, panel, shape, first):
+    build_feature_table(spark, land(tmp_path / "in", inventory_days=panel), tmp_path)
+    reports = OutputFolder(spark, f"{tmp_path}/reports")
+
+    assert reports.read("shape").collect() == [shape]
+    types = [data_type for _, data_type in reports.read("shape").dtypes]
+    assert types == ["bigint", "int", "date", "date", "bigint"]
+    keys = reports.read("first_rows").select("sku_id", "warehouse", "demand_date")
+    assert keys.collect() == first
